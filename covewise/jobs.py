@@ -8,6 +8,7 @@ folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covewise.operators import dedup as dd
 from covewise.operators import dimensions as dims
@@ -125,3 +126,70 @@ def contracts_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 def claim_profile_direct(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return marts.claim_profile_direct(t.claims, t.contract_headers, t.person_objects)
+
+
+# -- change capture ---------------------------------------------------------------
+
+from covewise.operators import changes as ch  # noqa: E402
+from covewise.plans import sync  # noqa: E402
+
+
+def route_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each routed change message with its landing table and key column."""
+    return ch.route_topics(Tables(spark, base_dir).change_events, spark)
+
+
+def _parsed_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    msgs = ch.with_routes(ch.distinct_messages(Tables(spark, base_dir).change_events), spark)
+    return ch.parse_envelopes(msgs.where(F.col("target_table").isNotNull()))
+
+
+def unwrap_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable routed message as one operation with key and image."""
+    return ch.unwrap_envelopes(_parsed_distinct(spark, base_dir))
+
+
+def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routed messages that cannot be applied, with the reason."""
+    return ch.dead_letters(_parsed_distinct(spark, base_dir))
+
+
+def change_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of change messages per topic by operation and failure."""
+    msgs = ch.with_routes(ch.distinct_messages(Tables(spark, base_dir).change_events), spark)
+    parsed = ch.parse_envelopes(msgs.where(F.col("target_table").isNotNull()))
+    return ch.change_stats(msgs, parsed)
+
+
+def decode_event_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every time field of usable images decoded to a timestamp or date."""
+    return ch.decode_event_times(_parsed_distinct(spark, base_dir))
+
+
+def enforce_landing_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contract images checked against the landing table's types and NOT NULL rules."""
+    landing = ch.LANDINGS["contract_headers"]
+    typed = ch.typed_changes(_parsed_distinct(spark, base_dir), landing)
+    checked = ch.refusal_reasons(typed, landing, {"contractId": 255, "name": 255})
+    return checked.select(
+        "partition", "offset", "op", F.col("contractId").alias("contract_id"),
+        F.col("reason").isNotNull().alias("refused"), "reason",
+    )
+
+
+def claim_landing_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The claim landing table after applying every claim change message."""
+    t = Tables(spark, base_dir)
+    return sync.apply_family(spark, t.change_events, t.claims, "claims")
+
+
+def object_landing_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HEALTH, VEHICLE, SOCIAL and MEDICAL object tables after applying their messages."""
+    t = Tables(spark, base_dir)
+    return sync.apply_family(spark, t.change_events, t.person_objects, "person_objects")
+
+
+def plain_object_landing_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TRAVEL, MOTO and HOUSE object tables after applying their messages."""
+    t = Tables(spark, base_dir)
+    return sync.apply_family(spark, t.change_events, t.plain_objects, "plain_objects")
