@@ -193,3 +193,92 @@ def plain_object_landing_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     """TRAVEL, MOTO and HOUSE object tables after applying their messages."""
     t = Tables(spark, base_dir)
     return sync.apply_family(spark, t.change_events, t.plain_objects, "plain_objects")
+
+
+# -- streaming ----------------------------------------------------------------------
+
+from covewise.session import new_run_dir  # noqa: E402
+from covewise.sources.tables import table_path  # noqa: E402
+from covewise.streaming import change_stream as cs  # noqa: E402
+
+
+def change_stream_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the whole change log as a stream; returns the final contract header table.
+
+    All nine landing tables, the dead-letter store and per-topic counts are
+    written under a fresh folder in the session's shared folder.
+    """
+    t = Tables(spark, base_dir)
+    root = new_run_dir(spark, "landing")
+    start = {f: getattr(t, f) for f in cs.FAMILIES}
+    sink = cs.LandingSink(spark, root, start)
+    stream = cs.read_change_stream(spark, table_path(base_dir, "change_events").replace(".parquet", "*.parquet"))
+    query = cs.run_change_stream(spark, stream, sink, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return sink.current("contract_headers")
+
+
+# -- checks, refreshes, monitoring -------------------------------------------------
+
+from covewise.operators import checks as chk  # noqa: E402
+from covewise.operators import monitoring as mon  # noqa: E402
+from covewise.plans import warehouse as wh  # noqa: E402
+from covewise.streaming import counts as sc  # noqa: E402
+
+LANDING_TABLES = ["contract_headers", "claims", "person_objects", "plain_objects", "offline_objects"]
+
+
+def landing_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, base_dir)
+    return {name: getattr(t, name) for name in LANDING_TABLES}
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landing keys that occur more than once."""
+    return chk.landing_unique(Tables(spark, base_dir))
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landing rows missing a required value."""
+    return chk.landing_not_null(Tables(spark, base_dir))
+
+
+def check_accepted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landing values outside their accepted lists."""
+    return chk.landing_accepted(Tables(spark, base_dir))
+
+
+def check_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landing rows whose reference has no parent row."""
+    return chk.landing_references(Tables(spark, base_dir))
+
+
+def warehouse_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild staging, dedup, dimensions, facts and marts; run the checks; report row counts."""
+    return wh.full_refresh(spark, landing_tables(spark, base_dir), new_run_dir(spark, "warehouse"))
+
+
+def run_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the warehouse, then run the declared check suite over it."""
+    root = new_run_dir(spark, "warehouse")
+    wh.full_refresh(spark, landing_tables(spark, base_dir), root)
+    return wh.Warehouse(spark, root).read("run_checks")
+
+
+def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest lag per consumer topic partition, banded, with topic totals."""
+    return mon.consumer_lag(Tables(spark, base_dir).offset_samples)
+
+
+def ingest_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Produce and commit rates between consecutive offset samples."""
+    return mon.ingest_rate(Tables(spark, base_dir).offset_samples)
+
+
+def stream_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly change-message counts per topic, computed as a checkpointed stream."""
+    root = new_run_dir(spark, "counts")
+    stream = cs.read_change_stream(spark, table_path(base_dir, "change_events").replace(".parquet", "*.parquet"))
+    sink = sc.WindowCountSink(root)
+    sc.run_counts(stream, sink, f"{root}/_checkpoint").awaitTermination()
+    return sink.result(spark)
