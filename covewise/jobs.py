@@ -16,6 +16,15 @@ from covewise.operators import facts
 from covewise.operators import marts
 from covewise.operators import staging
 from covewise.sources.tables import Tables
+from covewise.operators import changes as ch
+from covewise.plans import sync
+from covewise.session import new_run_dir
+from covewise.sources.tables import table_path
+from covewise.streaming import change_stream as cs
+from covewise.operators import checks as chk
+from covewise.operators import monitoring as mon
+from covewise.plans import warehouse as wh
+from covewise.streaming import counts as sc
 
 
 def _stg_objects(t: Tables) -> DataFrame:
@@ -130,8 +139,6 @@ def claim_profile_direct(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- change capture ---------------------------------------------------------------
 
-from covewise.operators import changes as ch  # noqa: E402
-from covewise.plans import sync  # noqa: E402
 
 
 def route_topics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,9 +204,6 @@ def plain_object_landing_sync(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- streaming ----------------------------------------------------------------------
 
-from covewise.session import new_run_dir  # noqa: E402
-from covewise.sources.tables import table_path  # noqa: E402
-from covewise.streaming import change_stream as cs  # noqa: E402
 
 
 def change_stream_sync(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,10 +224,6 @@ def change_stream_sync(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- checks, refreshes, monitoring -------------------------------------------------
 
-from covewise.operators import checks as chk  # noqa: E402
-from covewise.operators import monitoring as mon  # noqa: E402
-from covewise.plans import warehouse as wh  # noqa: E402
-from covewise.streaming import counts as sc  # noqa: E402
 
 LANDING_TABLES = ["contract_headers", "claims", "person_objects", "plain_objects", "offline_objects"]
 
