@@ -25,6 +25,11 @@ from covewise.operators import checks as chk
 from covewise.operators import monitoring as mon
 from covewise.plans import warehouse as wh
 from covewise.streaming import counts as sc
+from covewise.functions import cells as cl
+from covewise.functions import codes
+from covewise.functions.text import strip_all
+from covewise.operators import sheets as sh
+from covewise.operators.vocabulary import Vocabulary
 
 
 def _stg_objects(t: Tables) -> DataFrame:
@@ -282,3 +287,187 @@ def stream_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     sink = sc.WindowCountSink(root)
     sc.run_counts(stream, sink, f"{root}/_checkpoint").awaitTermination()
     return sink.result(spark)
+
+
+# -- spreadsheet cells ----------------------------------------------------------------
+
+def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sh.with_layout(Tables(spark, base_dir).sheet_rows)
+
+
+def _cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sh.cells_long(_rows(spark, base_dir))
+
+
+def _vocab(spark: SparkSession, base_dir: str) -> Vocabulary:
+    return Vocabulary.from_table(Tables(spark, base_dir).vocab_terms)
+
+
+MONEY_HEADERS = ["Phí bảo hiểm", "Phí Bảo hiểm", "Số tiền\nthanh toán", "Phí điều chỉnh", "TỔNG PHÍ BẢO HIỂM",
+                 "PHÍ BẢO HIỂM TNDS BẮT BUỘC", "PHÍ BẢO HIỂM TAI NẠN NNTX", "Số tiền", "Giá trị xe"]
+PHONE_HEADER_PARTS = ["điện thoại", "ĐIỆN THOẠI", "ĐIẸN THOẠI", "Điện thoại", "SĐT", "Phone"]
+IDENTIFIER_HEADERS = {
+    "BIỂN SỐ XE": "plate", "Biển số": "plate", "SỐ KHUNG": "chassis", "Số Khung": "chassis",
+    "SỐ MÁY": "engine", "Số Máy": "engine", "CCCD": "identity", "CCCD.1": "identity",
+    "CCCD/Passport": "identity", "Passport": "identity", "Mã BHXH": "identity",
+}
+VEHICLE_DATE_HEADERS = ["Ngày thanh toán", "Ngày bắt đầu hiệu lực", "Ngày kết thúc hiệu lực", " "]
+COUNT_HEADERS = [("Số chỗ ngồi", "VEHICLE"), ("SỐ NĂM", "MOTO"), ("Số ngày", "TRAVEL")]
+PROGRAM_HEADERS = [("Chương trình\nbảo hiểm", "HEALTH"), ("Sản phẩm", "TRAVEL"), ("Sản phẩm", "MEDICAL_SOCIAL"),
+                   ("Chương trình", "MOTO"), ("Chương trình", "VEHICLE")]
+
+
+def _pairs(pairs):
+    cond = None
+    for header, layout in pairs:
+        c = (F.col("header") == header) & (F.col("layout") == layout)
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def standardize_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Money cells as decimal amounts, with the thousands rule applied by cell kind."""
+    c = _cells(spark, base_dir).where(F.col("layout").isNotNull() & F.col("header").isin(*MONEY_HEADERS))
+    return c.select("upload_id", "sheet_row", "header", "kind", F.col("text").alias("raw"),
+                    cl.amount(F.col("kind"), F.col("text"), F.col("layout")).alias("amount"))
+
+
+def standardize_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date cells of non-vehicle sheets parsed day first."""
+    h = F.col("header")
+    c = _cells(spark, base_dir).where(
+        F.col("layout").isin("HEALTH", "TRAVEL", "MOTO", "MEDICAL_SOCIAL")
+        & (h.contains("Ngày") | h.contains("NGÀY") | h.contains("ngày")))
+    return c.select("upload_id", "sheet_row", "header", F.col("text").alias("raw"),
+                    cl.sheet_date(F.col("kind"), F.col("text")).alias("value"))
+
+
+def salvage_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicle-sheet dates recovered from the extra formats partners type."""
+    c = _cells(spark, base_dir).where((F.col("layout") == "VEHICLE") & F.col("header").isin(*VEHICLE_DATE_HEADERS))
+    return c.select("upload_id", "sheet_row", "header", F.col("text").alias("raw"),
+                    cl.salvage_date(F.col("kind"), F.col("text")).alias("value"))
+
+
+def combine_date_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicle cover start and end timestamps from a date cell and a time cell."""
+    raw = sh.map_headers(_rows(spark, base_dir)).where(F.col("layout") == "VEHICLE")
+
+    def ts(date_field, time_field):
+        d = cl.salvage_date(F.col(date_field)["kind"], F.col(date_field)["text"])
+        return cl.date_at_time(d, F.col(time_field)["text"])
+
+    return raw.select("upload_id", "sheet_row",
+                      ts("contractObjectStartDate", "start_time").alias("start_ts"),
+                      ts("contractObjectEndDate", "end_time").alias("end_ts"))
+
+
+def repair_phones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Phone cells as digit strings with the leading zero restored."""
+    h = F.col("header")
+    cond = None
+    for part in PHONE_HEADER_PARTS:
+        cond = h.contains(part) if cond is None else cond | h.contains(part)
+    c = _cells(spark, base_dir).where(cond)
+    return c.select("upload_id", "sheet_row", "header", F.col("text").alias("raw"),
+                    cl.phone_digits(F.col("text")).alias("phone"))
+
+
+def clean_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plates, chassis and engine numbers and identity numbers, cleaned."""
+    kinds = F.create_map(*[x for k, v in IDENTIFIER_HEADERS.items() for x in (F.lit(k), F.lit(v))])
+    kind_of_id = F.when(F.col("header").startswith("CCCD/CMND/"), F.lit("identity")).otherwise(
+        F.try_element_at(kinds, F.col("header")))
+    c = _cells(spark, base_dir).withColumn("kind_of_id", kind_of_id).where(F.col("kind_of_id").isNotNull())
+    return c.select("upload_id", "sheet_row", "header", "kind_of_id", F.col("text").alias("raw"),
+                    cl.identifier(F.col("kind"), F.col("text"), F.col("kind_of_id")).alias("cleaned"))
+
+
+def extract_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seat, period and journey-day counts read from free text."""
+    c = _cells(spark, base_dir).where(_pairs(COUNT_HEADERS))
+    return c.select("upload_id", "sheet_row", "header", F.col("text").alias("raw"),
+                    cl.positive_count(F.col("text")).alias("count"))
+
+
+def durations_to_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicle insurance durations with units converted to days."""
+    c = _cells(spark, base_dir).where((F.col("layout") == "VEHICLE") & (F.col("header") == "Số ngày bảo hiểm"))
+    return c.select("upload_id", "sheet_row", F.col("text").alias("raw"), cl.duration_days(F.col("text")).alias("days"))
+
+
+def encode_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gender cells of health and medical-social sheets as 1 (male) or 0 (female)."""
+    c = _cells(spark, base_dir).where(F.col("layout").isin("HEALTH", "MEDICAL_SOCIAL") & (F.col("header") == "Giới tính"))
+    return c.select("upload_id", "sheet_row", F.col("text").alias("raw"),
+                    codes.gender_code(F.col("text"), F.col("layout")).alias("gender"))
+
+
+def encode_relationship(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relationship-to-buyer cells as codes by the layout's rules."""
+    raw = sh.map_headers(_rows(spark, base_dir)).where(F.col("peopleRelationship").isNotNull())
+    t = F.col("peopleRelationship")["text"]
+    return raw.select("upload_id", "sheet_row", "layout", t.alias("raw"),
+                      codes.relationship_code(t, F.col("layout")).alias("relationship"))
+
+
+def encode_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Medical-social renewal and status labels as codes."""
+    raw = sh.map_headers(_rows(spark, base_dir)).where(F.col("layout") == "MEDICAL_SOCIAL")
+    return raw.select("upload_id", "sheet_row",
+                      codes.renewal_code(F.col("renewal")["text"]).alias("renewal"),
+                      codes.status_code(F.col("contractStatus")["text"]).alias("status"))
+
+
+def detect_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each upload's layout, from its override or a keyword in its file name."""
+    return sh.detect_layout(Tables(spark, base_dir).sheet_rows)
+
+
+def map_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide raw record per sheet row under its layout's field names."""
+    return sh.map_headers(_rows(spark, base_dir))
+
+
+def _filled(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sh.fill_merged_cells(sh.map_headers(_rows(spark, base_dir)).where(F.col("layout").isNotNull()))
+
+
+def fill_merged_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line, provider, payment and channel filled down then up within each file."""
+    return _filled(spark, base_dir).select("upload_id", "sheet_row", "major_name", "provider", "payment", "channel")
+
+
+def drop_incomplete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per upload: rows, rows kept for processing and rows dropped."""
+    return sh.drop_incomplete_rows(sh.map_headers(_rows(spark, base_dir)))
+
+
+def canonicalize_payment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment-method values mapped to the vocabulary's payment terms."""
+    v = _vocab(spark, base_dir)
+    f = _filled(spark, base_dir).where(F.col("payment").isNotNull())
+    return f.select("upload_id", "sheet_row", F.col("payment").alias("raw"), v.payment(F.col("payment")).alias("payment_method"))
+
+
+def canonicalize_provider(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Provider values mapped to the provider terms of the file's layout."""
+    v = _vocab(spark, base_dir)
+    f = _filled(spark, base_dir).where(F.col("provider").isNotNull())
+    return f.select("upload_id", "sheet_row", F.col("provider").alias("raw"),
+                    v.provider(F.col("provider"), F.col("layout")).alias("provider"))
+
+
+def canonicalize_program(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Program cells mapped to the program terms of the file's layout."""
+    v = _vocab(spark, base_dir)
+    c = _cells(spark, base_dir).where(_pairs(PROGRAM_HEADERS) & (strip_all(F.col("text")) != ""))
+    return c.select("upload_id", "sheet_row", F.col("text").alias("raw"),
+                    v.program(F.col("text"), F.col("layout")).alias("program"))
+
+
+def canonicalize_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales channel values mapped to the channel terms by folded matching."""
+    v = _vocab(spark, base_dir)
+    f = _filled(spark, base_dir).where(F.col("channel").isNotNull())
+    return f.select("upload_id", "sheet_row", F.col("channel").alias("raw"), v.channel(F.col("channel")).alias("channel"))
