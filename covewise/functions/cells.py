@@ -30,15 +30,14 @@ def drop_point_zero(text: Column) -> Column:
     return F.regexp_replace(text, r"\.0$", "")
 
 
-def amount(kind: Column, text: Column, layout: Column) -> Column:
-    """Money cell to decimal(20,2), rounded half up.
+def amount_text(text: Column) -> Column:
+    """Money text with ``.`` thousand groups removed and ``,`` read as the decimal mark."""
+    return F.regexp_replace(F.regexp_replace(strip_all(text), r"\.", ""), ",", ".")
 
-    A number cell strictly between 0 and 1000 is read as thousands. Text uses
-    ``.`` to group thousands and ``,`` as the decimal mark; it is read as
-    thousands only in MEDICAL_SOCIAL sheets.
-    """
+
+def amount_from(kind: Column, text: Column, t: Column, layout: Column) -> Column:
+    """:func:`amount` from its precomputed normalized text ``t``."""
     num = F.coalesce(text.try_cast("decimal(38,10)"), text.try_cast("double").try_cast("decimal(38,10)"))
-    t = F.regexp_replace(F.regexp_replace(strip_all(text), r"\.", ""), ",", ".")
     txt = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("decimal(38,10)"))
     value = (
         F.when(kind == "number", F.when(small(num), num * 1000).otherwise(num))
@@ -48,6 +47,16 @@ def amount(kind: Column, text: Column, layout: Column) -> Column:
     return F.round(value, 2).try_cast("decimal(20,2)")
 
 
+def amount(kind: Column, text: Column, layout: Column) -> Column:
+    """Money cell to decimal(20,2), rounded half up.
+
+    A number cell strictly between 0 and 1000 is read as thousands. Text uses
+    ``.`` to group thousands and ``,`` as the decimal mark; it is read as
+    thousands only in MEDICAL_SOCIAL sheets.
+    """
+    return amount_from(kind, text, amount_text(text), layout)
+
+
 def _date_cell(text: Column) -> Column:
     return F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
@@ -62,14 +71,14 @@ def sheet_date(kind: Column, text: Column) -> Column:
     return F.when(kind == "date", F.coalesce(_date_cell(text), parsed)).otherwise(parsed)
 
 
-def salvage_date(kind: Column, text: Column) -> Column:
-    """Vehicle-sheet dates: also ``d-M-y``, 2-digit years (20yy) and ``d/a/b/yyyy`` (month ``ab``).
+def salvage_text(text: Column) -> Column:
+    """Vehicle date text with a trailing time cut and ``-`` read as ``/``."""
+    return F.regexp_replace(F.regexp_replace(strip_all(text), r"\s+[\d:]+$", ""), "-", "/")
 
-    Each value is parsed exactly once, so ``21/12/24`` is 21 December 2024.
-    """
-    t = F.regexp_replace(strip_all(text), r"\s+[\d:]+$", "")
-    t = F.regexp_replace(t, "-", "/")
-    parts = F.split(t, "/")
+
+def salvage_from(kind: Column, text: Column, t: Column, parts: Column) -> Column:
+    """:func:`salvage_date` from its precomputed pieces (``t`` = :func:`salvage_text`,
+    ``parts`` = ``split(t, '/')``)."""
     n = F.size(parts)
     p = [F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3, 4)]
     digits = t.rlike(r"^\d+(/\d+)*$")
@@ -84,6 +93,15 @@ def salvage_date(kind: Column, text: Column) -> Column:
     return F.when(kind == "date", F.coalesce(_date_cell(text), parsed)).otherwise(parsed)
 
 
+def salvage_date(kind: Column, text: Column) -> Column:
+    """Vehicle-sheet dates: also ``d-M-y``, 2-digit years (20yy) and ``d/a/b/yyyy`` (month ``ab``).
+
+    Each value is parsed exactly once, so ``21/12/24`` is 21 December 2024.
+    """
+    t = salvage_text(text)
+    return salvage_from(kind, text, t, F.split(t, "/"))
+
+
 def time_of_day(text: Column) -> Column:
     """Seconds after midnight for ``H:MM``/``HH:MM`` with a valid hour and minute, else 0."""
     t = strip_all(text)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from covewise.functions.literals import literal_map
 from covewise.functions.text import nfc, strip_all
 
 # Relationship labels of the HEALTH layout and their codes.
@@ -35,7 +36,7 @@ def label_text(text: Column) -> Column:
 
 
 def _map(d: dict) -> Column:
-    return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
+    return literal_map(d)
 
 
 def gender_code(text: Column, layout: Column) -> Column:

@@ -27,9 +27,14 @@ from covewise.plans import warehouse as wh
 from covewise.streaming import counts as sc
 from covewise.functions import cells as cl
 from covewise.functions import codes
+from covewise.functions.literals import literal_map
 from covewise.functions.text import strip_all
 from covewise.operators import sheets as sh
 from covewise.operators.vocabulary import Vocabulary
+from covewise.operators import ingest
+from covewise.operators.cleaning import CLEAN_COLUMNS
+from covewise.operators.validation import validation_errors
+from covewise.plans import workbook as wb
 
 
 def _stg_objects(t: Tables) -> DataFrame:
@@ -375,7 +380,7 @@ def repair_phones(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plates, chassis and engine numbers and identity numbers, cleaned."""
-    kinds = F.create_map(*[x for k, v in IDENTIFIER_HEADERS.items() for x in (F.lit(k), F.lit(v))])
+    kinds = literal_map(IDENTIFIER_HEADERS)
     kind_of_id = F.when(F.col("header").startswith("CCCD/CMND/"), F.lit("identity")).otherwise(
         F.try_element_at(kinds, F.col("header")))
     c = _cells(spark, base_dir).withColumn("kind_of_id", kind_of_id).where(F.col("kind_of_id").isNotNull())
@@ -471,3 +476,143 @@ def canonicalize_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     v = _vocab(spark, base_dir)
     f = _filled(spark, base_dir).where(F.col("channel").isNotNull())
     return f.select("upload_id", "sheet_row", F.col("channel").alias("raw"), v.channel(F.col("channel")).alias("channel"))
+
+
+# -- spreadsheet flow -----------------------------------------------------------------
+
+def _validated(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wb.prepare(Tables(spark, base_dir).sheet_rows, _vocab(spark, base_dir))
+
+
+def _clean_layout(spark: SparkSession, base_dir: str, layout: str) -> DataFrame:
+    return _validated(spark, base_dir).where(F.col("layout") == layout).select(*CLEAN_COLUMNS)
+
+
+def clean_health_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HEALTH rows after names, phones, party copy, defaults, codes, vocabularies, dates and amounts."""
+    return _clean_layout(spark, base_dir, "HEALTH")
+
+
+def clean_travel_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TRAVEL rows after repairs, including two-way buyer/insured copy and journey days."""
+    return _clean_layout(spark, base_dir, "TRAVEL")
+
+
+def clean_moto_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MOTO rows after repairs, including the date swap, identifiers and part fees."""
+    return _clean_layout(spark, base_dir, "MOTO")
+
+
+def clean_vehicle_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """VEHICLE rows after repairs, including salvaged dates, times, durations and identifiers."""
+    return _clean_layout(spark, base_dir, "VEHICLE")
+
+
+def clean_medical_social_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MEDICAL_SOCIAL rows after repairs, including sub-type, status and renewal codes."""
+    return _clean_layout(spark, base_dir, "MEDICAL_SOCIAL")
+
+
+def upload_validation_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field error of every cleaned sheet row, with its true sheet row."""
+    return validation_errors(_validated(spark, base_dir))
+
+
+def gate_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each processed row with whether its file was accepted (no invalid row in the file)."""
+    g = ingest.gate_files(_validated(spark, base_dir))
+    return g.select("upload_id", "sheet_row", "error_count", "file_accepted")
+
+
+def _decided(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return wb.decide(wb.prepare(t.sheet_rows, _vocab(spark, base_dir)), t.offline_objects)
+
+
+def flag_existing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid upload rows marked when their business key is already stored offline."""
+    d = _decided(spark, base_dir).where(F.col("error_count") == 0)
+    return d.select("upload_id", "sheet_row", "bk.*", "existing")
+
+
+def flag_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid upload rows marked new (first of their key in the upload) or duplicate."""
+    d = _decided(spark, base_dir).where(F.col("error_count") == 0)
+    return d.select("upload_id", "sheet_row", "bk.*", F.when(F.col("repeat"), "duplicate").otherwise("new").alias("flag"))
+
+
+def append_offline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted rows appended to the offline table with serial ids after the stored maximum."""
+    t = Tables(spark, base_dir)
+    target = new_run_dir(spark, "offline-append")
+    res = wb.ingest_workbooks(t.sheet_rows, t.offline_objects, _vocab(spark, base_dir), append_to=target)
+    res.validated.unpersist()
+    return spark.read.parquet(target)
+
+
+def workbook_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole spreadsheet flow; returns the per-file summary."""
+    t = Tables(spark, base_dir)
+    res = wb.ingest_workbooks(t.sheet_rows, t.offline_objects, _vocab(spark, base_dir),
+                              append_to=new_run_dir(spark, "offline-append"))
+    return res.summary
+
+
+def upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file: valid, invalid, new, duplicate and inserted rows, rates and status."""
+    t = Tables(spark, base_dir)
+    return wb.ingest_workbooks(t.sheet_rows, t.offline_objects, _vocab(spark, base_dir)).summary
+
+
+def errors_by_field(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file and field: error count, the sheet's header and the first five rows in error."""
+    return ingest.errors_by_field(validation_errors(_validated(spark, base_dir)))
+
+
+def first_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first ten invalid rows of each file and whether more exist."""
+    return ingest.first_errors(_validated(spark, base_dir))
+
+
+def page_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first page (fifty rows) of each file's error rows."""
+    return ingest.page_report(_validated(spark, base_dir), page=1, size=50)
+
+
+def search_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose preview or errors mention a phone problem (case-blind search for 'phone')."""
+    return ingest.search_report(_validated(spark, base_dir), "phone")
+
+
+def business_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seven-part business key of every stored offline record."""
+    return ingest.business_keys(Tables(spark, base_dir).offline_objects)
+
+
+def custom_layout_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flow with a user-defined layout: a short motorbike sheet with its own rules and hooks."""
+    rows = sh.with_layout(Tables(spark, base_dir).sheet_rows).where(F.col("layout") == "MOTO")
+    return wb.ingest_custom_layout(rows, short_moto_layout())
+
+
+def short_moto_layout() -> "wb.CustomLayout":
+    """A user layout: contract number, customer, plate and total fee only.
+
+    Its before hook drops rows without any mapped value; its rule requires a
+    plate of at least five letters and digits; its after hook tags each row
+    with the file's base name.
+    """
+    headers = {"Số hợp đồng": "contract", "TÊN KHÁCH HÀNG": "customer", "BIỂN SỐ XE": "plate",
+               "TỔNG PHÍ BẢO HIỂM": "fee"}
+
+    def before(df: DataFrame) -> DataFrame:
+        return df.where(F.coalesce("f_contract", "f_customer", "f_plate", "f_fee").isNotNull())
+
+    def after(df: DataFrame) -> DataFrame:
+        return df.withColumn("source_file", F.regexp_replace("file_name", r"\.[^.]*$", ""))
+
+    def short_plate():
+        return F.length(F.regexp_replace(F.col("f_plate"), "[^A-Za-z0-9]", "")) < 5
+
+    return wb.CustomLayout("SHORT_MOTO", headers, ["contract", "customer", "fee"],
+                           [("plate", short_plate, "INVALID_VALUE", "plate is too short")], before, after)

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from covewise.functions import cells as cl
+from covewise.functions.literals import literal_map
+from covewise.functions.text import strip_all
 from covewise.operators.layouts import HEADER_MAPS, LAYOUT_KEYWORDS, all_fields
 
 FIELDS = all_fields()
@@ -55,43 +58,93 @@ def detect_layout(rows: DataFrame) -> DataFrame:
 
 
 def _header_field_map() -> Column:
-    pairs = []
-    for layout, m in HEADER_MAPS.items():
-        for header, field in m.items():
-            pairs += [F.lit(layout + _SEP + header), F.lit(field)]
-    return F.create_map(*pairs)
+    return literal_map({layout + _SEP + header: field
+                        for layout, m in HEADER_MAPS.items() for header, field in m.items()})
 
 
-def tagged_cells(layout: Column) -> Column:
-    """``cells`` with each cell's field name under the row's layout (NULL if unmapped)."""
-    hmap = _header_field_map()
-    return F.transform(
-        F.col("cells"),
-        lambda c: F.struct(
-            F.try_element_at(hmap, F.concat(layout, F.lit(_SEP), c["header"])).alias("field"),
-            c["kind"].alias("kind"), c["text"].alias("text"), c["header"].alias("header"),
-        ),
-    )
+# Field categories: each decides which parser reads the cell.
+DATE_FIELDS = ["peopleDob", "payerDob", "payment_date", "contractStartDate", "contractEndDate", "startDateJourney",
+               "endDateJourney", "issue_date", "upload_date", "modifiedAt", "contractObjectStartDate",
+               "contractObjectEndDate"]
+MONEY_FIELDS = ["feeInsurance", "amountPay", "feeMainBenefit", "feeSideBenefit", "feeAdjustment", "vehicleValue"]
+PHONE_FIELDS = ["peoplePhone", "payerPhone", "leadPhone", "customerPhone"]
+ID_KINDS = {"peopleLicense": "identity", "payerLicense": "identity", "socialId": "identity",
+            "licensePlates": "plate", "licensePlate": "plate", "chassisNumber": "chassis", "engineNumber": "engine"}
+COUNT_FIELDS = ["contractPeriodValue", "seatNumber", "journey_days"]
+TIME_FIELDS = ["start_time", "end_time"]
 
 
-def _pick(tagged: Column, field: str) -> Column:
-    """The first cell tagged with ``field``, as ``struct(kind, text, header)``."""
-    hit = F.filter(tagged, lambda x: x["field"] == F.lit(field))
-    return F.try_element_at(hit, F.lit(1)).dropFields("field")
+ROW_COLUMNS = ["upload_id", "file_name", "sheet_row", "layout", "layout_error", "uploaded_by", "uploaded_at", "n_cells"]
 
 
-def map_headers(rows: DataFrame) -> DataFrame:
-    """One wide raw record per sheet row: each field is ``struct(kind, text, header)`` or NULL.
+def parsed_cells(rows: DataFrame) -> DataFrame:
+    """One row per cell with every typed reading its field needs.
 
-    When two headers of a layout map to one field, the first present cell wins.
+    Readings: ``t`` stripped text (NULL when blank), ``d`` date, ``n`` amount,
+    ``s`` cleaned digits or identifier, ``i`` integer (count, duration, year
+    or seconds of the day). The parse is staged over a few narrow projections
+    so each intermediate value is computed once. Rows without any cell keep
+    one row with a NULL field, so empty rows still take part downstream.
     """
     with_l = with_layout(rows) if "layout" not in rows.columns else rows
-    tagged = with_l.withColumn("_cells", tagged_cells(F.col("layout")))
-    picks = [_pick(F.col("_cells"), f).alias(f) for f in FIELDS]
-    return tagged.select(
-        "upload_id", "file_name", "sheet_row", "layout", "layout_error", "uploaded_by", "uploaded_at",
-        F.coalesce(F.size("cells"), F.lit(0)).alias("n_cells"), *picks,
+    hmap = _header_field_map()
+    keyed = with_l.select(
+        *[c for c in ROW_COLUMNS if c != "n_cells"], F.coalesce(F.size("cells"), F.lit(0)).alias("n_cells"),
+        F.posexplode_outer("cells").alias("pos", "c"),
+    )
+    c1 = keyed.select(
+        *ROW_COLUMNS, "pos",
+        F.try_element_at(hmap, F.concat(F.col("layout"), F.lit(_SEP), F.col("c.header"))).alias("field"),
+        F.col("c.kind").alias("kind"), F.col("c.text").alias("text"), F.col("c.header").alias("header"),
+    )
+    kind, text, field = F.col("kind"), F.col("text"), F.col("field")
+    c2 = c1.select(
+        "*",
+        strip_all(F.when(kind == "number", cl.drop_point_zero(text)).otherwise(text)).alias("_st"),
+        F.when(field.isin(*DATE_FIELDS) & (F.col("layout") == "VEHICLE"), cl.salvage_text(text)).alias("_vt"),
+        F.when(field.isin(*MONEY_FIELDS), cl.amount_text(text)).alias("_mt"),
+        F.try_element_at(literal_map(ID_KINDS), field).alias("_idk"),
+    )
+    c3 = c2.select("*", F.split("_vt", "/").alias("_parts"))
+    date = F.when(field.isin(*DATE_FIELDS), F.when(
+        F.col("layout") == "VEHICLE", cl.salvage_from(kind, text, F.col("_vt"), F.col("_parts"))
+    ).otherwise(cl.sheet_date(kind, text)))
+    integer = (
+        F.when(field.isin(*COUNT_FIELDS), cl.positive_count(text))
+        .when(field == "insurance_days", cl.duration_days(text))
+        .when(field == "manufactureYear", F.floor(cl.first_number(text)).try_cast("int"))
+        .when(field.isin(*TIME_FIELDS), cl.time_of_day(text))
     )
+    digits = F.when(field.isin(*PHONE_FIELDS), cl.phone_digits(text)).when(
+        F.col("_idk").isNotNull(), cl.identifier(kind, text, F.col("_idk")))
+    return c3.select(
+        *ROW_COLUMNS, "pos", "field",
+        F.struct(
+            kind.alias("kind"), text.alias("text"), F.col("header").alias("header"),
+            F.when(F.col("_st") != "", F.col("_st")).alias("t"),
+            date.alias("d"),
+            F.when(field.isin(*MONEY_FIELDS), cl.amount_from(kind, text, F.col("_mt"), F.col("layout"))).alias("n"),
+            digits.alias("s"), integer.alias("i"),
+        ).alias("v"),
+    )
+
+
+def map_headers(rows: DataFrame) -> DataFrame:
+    """One wide raw record per sheet row: each field is a struct of the cell and its readings.
+
+    Cells are parsed in long form, then gathered back per row: first the first
+    cell of each field (when two headers of a layout map to one field, the
+    first in the row wins), then one map per row. Both steps aggregate
+    map-side, and a row is bounded by the sheet's column count.
+    """
+    cells = parsed_cells(rows)
+    first = cells.where(F.col("field").isNotNull()).groupBy(*ROW_COLUMNS, "field").agg(
+        F.min_by("v", "pos").alias("v"))
+    per_row = first.groupBy(*ROW_COLUMNS).agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "v"))).alias("_m"))
+    all_rows = cells.select(*ROW_COLUMNS).dropDuplicates(["upload_id", "sheet_row"])
+    joined = all_rows.join(per_row.select("upload_id", "sheet_row", "_m"), ["upload_id", "sheet_row"], "left")
+    return joined.select(*ROW_COLUMNS, *[F.try_element_at("_m", F.lit(f)).alias(f) for f in FIELDS])
 
 
 def cells_long(rows: DataFrame) -> DataFrame:

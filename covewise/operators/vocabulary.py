@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covewise.functions.literals import literal_array, literal_map
 from covewise.functions.text import collapse_spaces, fold, strip_all
 
 MAX_VOCABULARY_ROWS = 10_000
@@ -53,7 +54,7 @@ class Vocabulary:
     def _per_layout(self, layout: Column, table: dict[str, list[str]]) -> Column:
         expr = None
         for lay, terms in table.items():
-            arr = F.array(*[F.lit(t) for t in terms])
+            arr = literal_array(terms)
             expr = F.when(layout == lay, arr) if expr is None else expr.when(layout == lay, arr)
         empty = F.array().cast("array<string>")
         return empty if expr is None else expr.otherwise(empty)
@@ -62,8 +63,8 @@ class Vocabulary:
         t = strip_all(value)
         lt = F.lower(t)
         code = F.regexp_extract(t, r"^([1-6])(\.0)?$", 1)
-        by_code = F.try_element_at(F.create_map(*[x for k, v in sorted(self.payments.items()) for x in (F.lit(str(k)), F.lit(v))]), code)
-        terms = F.array(*[F.lit(v) for v in sorted(self.payments.values())])
+        by_code = F.try_element_at(literal_map({str(k): v for k, v in sorted(self.payments.items())}), code)
+        terms = literal_array(sorted(self.payments.values()))
         same = F.try_element_at(F.filter(terms, lambda x: F.lower(x) == lt), F.lit(1))
         return (
             F.when(t == "", None)
@@ -88,7 +89,7 @@ class Vocabulary:
         t = strip_all(value)
         alias_expr = None
         for lay, amap in self.aliases.items():
-            m = F.create_map(*[x for k, v in sorted(amap.items()) for x in (F.lit(k), F.lit(v))])
+            m = literal_map(dict(sorted(amap.items())))
             hit = F.try_element_at(m, F.lower(t))
             alias_expr = F.when(layout == lay, hit) if alias_expr is None else alias_expr.when(layout == lay, hit)
         cands = self._per_layout(layout, self.programs)
@@ -99,7 +100,7 @@ class Vocabulary:
 
     def channel(self, value: Column) -> Column:
         t = strip_all(value)
-        terms = F.array(*[F.lit(c) for c in self.channels])
+        terms = literal_array(self.channels)
         direct = F.try_element_at(F.filter(terms, lambda x: fold(x) == fold(t)), F.lit(1))
         rest = F.when(F.lower(t).startswith("ctv "), F.substring(t, 5, 1 << 30))
         via_ctv = F.try_element_at(F.filter(terms, lambda x: fold(x) == fold(rest)), F.lit(1))

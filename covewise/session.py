@@ -31,6 +31,9 @@ def build_session(
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master and master.startswith("local"):
+        # one JVM holds every executor thread in local mode
+        settings.setdefault("spark.driver.memory", "8g")
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
