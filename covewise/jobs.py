@@ -35,6 +35,7 @@ from covewise.operators import ingest
 from covewise.operators.cleaning import CLEAN_COLUMNS
 from covewise.operators.validation import validation_errors
 from covewise.plans import workbook as wb
+from covewise.operators import analytics, models
 
 
 def _stg_objects(t: Tables) -> DataFrame:
@@ -616,3 +617,28 @@ def short_moto_layout() -> "wb.CustomLayout":
 
     return wb.CustomLayout("SHORT_MOTO", headers, ["contract", "customer", "fee"],
                            [("plate", short_plate, "INVALID_VALUE", "plate is too short")], before, after)
+
+
+# -- analytics --------------------------------------------------------------------------
+
+def approx_distinct_insured(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate count of distinct insured people per product line and channel."""
+    return analytics.approx_distinct_insured(_stg_objects(Tables(spark, base_dir)))
+
+
+def approx_fee_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate premium quartiles and 95th percentile per insurance type."""
+    return analytics.approx_fee_quantiles(_dedup(Tables(spark, base_dir)))
+
+
+def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers and insured people linked into clusters by shared phones or e-mails."""
+    t = Tables(spark, base_dir)
+    return analytics.customer_identity_clusters(staging.stg_contracts(t.contract_headers), _stg_objects(t))
+
+
+def claim_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted status of every claim (trained on decided claims), open claims scored."""
+    t = Tables(spark, base_dir)
+    feats = models.claim_features(staging.stg_claims(t.claims), _stg_objects(t))
+    return models.claim_outcome_model(feats)
