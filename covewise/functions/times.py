@@ -24,19 +24,22 @@ MIN_DAYS, MAX_DAYS = -719162, 2932896
 DAY_MICROS = 86400 * 1000000
 
 
-def variant_kind(v: Column) -> Column:
-    """Type name of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, ..."""
-    return F.schema_of_variant(v)
+def json_lead(v: Column) -> Column:
+    """First character of a VARIANT value's compact JSON: ``"`` for text, a digit or
+    ``-`` for a number, ``{``/``[`` for objects and arrays, ``n``/``t``/``f`` otherwise.
 
+    Computed once per value and passed to the decoders, which is much cheaper
+    than asking for the value's full schema at every test.
+    """
+    return F.substring(F.to_json(v), 1, 1)
 
-def is_number(v: Column) -> Column:
-    k = variant_kind(v)
-    return k.startswith("BIGINT") | k.startswith("INT") | k.startswith("SMALLINT") | \
-        k.startswith("TINYINT") | k.startswith("DECIMAL") | k.startswith("DOUBLE") | k.startswith("FLOAT")
 
+def _is_number(lead: Column) -> Column:
+    return lead.rlike(r"^[-0-9]$")
 
-def is_text(v: Column) -> Column:
-    return variant_kind(v) == "STRING"
+
+def _is_text(lead: Column) -> Column:
+    return lead == '"'
 
 
 def as_number(v: Column) -> Column:
@@ -75,11 +78,15 @@ def text_to_timestamp(t: Column) -> Column:
     return F.when(iso, F.try_to_timestamp(F.trim(t)).cast("timestamp_ntz"))
 
 
-def decode_timestamp(v: Column) -> Column:
-    """VARIANT number or ISO text to a timestamp (UTC wall clock)."""
+def decode_timestamp(v: Column, lead: Column | None = None) -> Column:
+    """VARIANT number or ISO text to a timestamp (UTC wall clock).
+
+    ``lead`` is :func:`json_lead` of ``v`` when already computed.
+    """
+    lead = json_lead(v) if lead is None else lead
     return (
-        F.when(is_number(v), number_to_timestamp(as_number(v)))
-        .when(is_text(v), text_to_timestamp(as_text(v)))
+        F.when(_is_number(lead), number_to_timestamp(as_number(v)))
+        .when(_is_text(lead), text_to_timestamp(as_text(v)))
     )
 
 
@@ -95,6 +102,7 @@ def number_to_date(n: Column) -> Column:
     return F.when(n <= 100000, F.to_date(_days_to_ts(n))).otherwise(F.to_date(_epoch_to_ts(n)))
 
 
-def decode_date(v: Column) -> Column:
+def decode_date(v: Column, lead: Column | None = None) -> Column:
     """VARIANT number (days, or an epoch cut to the day) or date text to a date."""
-    return F.when(is_number(v), number_to_date(as_number(v))).when(is_text(v), text_to_date(as_text(v)))
+    lead = json_lead(v) if lead is None else lead
+    return F.when(_is_number(lead), number_to_date(as_number(v))).when(_is_text(lead), text_to_date(as_text(v)))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from covewise.functions.times import decode_date, decode_timestamp
+from covewise.functions.times import decode_date, decode_timestamp, json_lead
 from covewise.sources import tables as tb
 
 TOPIC_PREFIX = "source.source."
@@ -151,7 +151,7 @@ def parse_envelopes(routed: DataFrame) -> DataFrame:
     value = F.col("value")
     parsed = routed.withColumn("_v", F.try_parse_json(value))
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = v.isNotNull() & F.coalesce(F.ltrim(value).startswith("{"), F.lit(False))
     payload = _field(v, "payload")
     has_payload = payload.isNotNull()
     op = F.when(has_payload, F.try_variant_get(v, "$.payload.op", "string")).otherwise(F.lit("r"))
@@ -161,9 +161,10 @@ def parse_envelopes(routed: DataFrame) -> DataFrame:
         .when(op == "d", F.try_variant_get(v, "$.payload.before", "variant"))
     )
     parsed = parsed.select("*", op.alias("op"), image.alias("image"), is_object.alias("_is_object"))
+    parsed = parsed.withColumn("_img_json", F.to_json("image"))
     img = F.col("image")
-    img_kind = F.schema_of_variant(img)
-    empty_image = img.isNull() | ~F.coalesce(img_kind.startswith("OBJECT"), F.lit(False)) | (img_kind == "OBJECT<>")
+    img_json = F.col("_img_json")
+    empty_image = img_json.isNull() | ~img_json.startswith("{") | (img_json == "{}")
     key_value = (
         F.when(F.col("key_column") == "contractId", F.try_variant_get(img, "$.contractId", "string"))
         .when(F.col("key_column") == "contractObjectId", F.try_variant_get(img, "$.contractObjectId", "string"))
@@ -176,7 +177,7 @@ def parse_envelopes(routed: DataFrame) -> DataFrame:
         .when(empty_image, "empty_image")
         .when(key_value.isNull() | (F.trim(key_value) == ""), "missing_key")
     )
-    return parsed.select("*", key_value.alias("key_value"), reason.alias("error_type"))
+    return parsed.select("*", key_value.alias("key_value"), reason.alias("error_type")).drop("_img_json", "_v", "_is_object")
 
 
 def unwrap_envelopes(parsed: DataFrame) -> DataFrame:
@@ -232,20 +233,22 @@ def decode_event_times(parsed: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "e.field", "e.is_ts", "e.raw"
     )
     raw = F.col("raw")
-    return exploded.where(_present(raw)).select(
+    present = exploded.where(_present(raw)).withColumn("_lead", json_lead(raw))
+    lead = F.col("_lead")
+    return present.select(
         "topic", "partition", "offset", "field",
         F.coalesce(F.try_variant_get(raw, "$", "string"), F.to_json(raw)).alias("raw"),
-        F.when(F.col("is_ts"), decode_timestamp(raw)).alias("ts_value"),
-        F.when(~F.col("is_ts"), decode_date(raw)).alias("date_value"),
+        F.when(F.col("is_ts"), decode_timestamp(raw, lead)).alias("ts_value"),
+        F.when(~F.col("is_ts"), decode_date(raw, lead)).alias("date_value"),
     )
 
 
-def decode_field(v: Column, dtype: T.DataType) -> Column:
+def decode_field(v: Column, dtype: T.DataType, lead: Column | None = None) -> Column:
     """Decode one VARIANT image field to the landing column's type."""
     if isinstance(dtype, T.TimestampNTZType):
-        return decode_timestamp(v)
+        return decode_timestamp(v, lead)
     if isinstance(dtype, T.DateType):
-        return decode_date(v)
+        return decode_date(v, lead)
     return F.try_variant_get(v, "$", dtype.simpleString())
 
 
@@ -257,25 +260,36 @@ def typed_changes(parsed: DataFrame, landing: Landing) -> DataFrame:
     """
     usable = parsed.where(F.col("error_type").isNull() & (F.col("landing") == landing.name))
     img = F.col("image")
-    cols = [
+    base = [
         F.col("topic"), F.col("partition"), F.col("offset"), F.col("op"),
         F.struct(F.col("offset"), F.col("partition")).alias("seq"),
         F.col("key_value").alias(landing.key),
     ]
     if landing.group:
-        cols.append(F.col("object_table").alias(landing.group))
+        base.append(F.col("object_table").alias(landing.group))
     excluded = dict(landing.excluded)
+    # stage 1: each field's raw value, dropped where its member table lacks it
+    raws = []
     for f in landing.fields:
-        dtype = landing.schema[f].dataType
         raw = _field(img, f)
-        value = decode_field(raw, dtype)
         drop = [t for t, names in excluded.items() if f in names]
         if drop:
             raw = F.when(~F.col("object_table").isin(*drop), raw)
-            value = F.when(~F.col("object_table").isin(*drop), value)
+        raws.append(raw.alias(f"_r_{f}"))
+    staged = usable.select(*base, *raws)
+    # stage 2: the JSON lead character of time fields
+    times = [f for f in landing.fields
+             if isinstance(landing.schema[f].dataType, (T.TimestampNTZType, T.DateType))]
+    staged = staged.select("*", *[json_lead(F.col(f"_r_{f}")).alias(f"_l_{f}") for f in times])
+    # stage 3: typed values and decode failures
+    cols = [F.col(c) for c in ["topic", "partition", "offset", "op", "seq", landing.key] + ([landing.group] if landing.group else [])]
+    for f in landing.fields:
+        dtype = landing.schema[f].dataType
+        raw = F.col(f"_r_{f}")
+        value = decode_field(raw, dtype, F.col(f"_l_{f}") if f in times else None)
         cols.append(value.alias(f))
         cols.append((_present(raw) & value.isNull()).alias(f"_bad_{f}"))
-    typed = usable.select(*cols)
+    typed = staged.select(*cols)
     missing = F.lit(False)
     for f in landing.required:
         missing = missing | F.col(f).isNull()
