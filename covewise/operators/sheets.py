@@ -181,3 +181,116 @@ def drop_incomplete_rows(raw: DataFrame) -> DataFrame:
     return raw.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(is_complete(raw)).alias("kept"),
     ).withColumn("dropped", F.col("rows") - F.col("kept"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the per-cell jobs; the tests compare with these.
+
+_WS_SQL = r"[\s\p{Z}\x1c-\x1f\x85]"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+
+
+def _layout_case_sql() -> str:
+    whens = []
+    for layout, words in LAYOUT_KEYWORDS:
+        cond = " OR ".join(f"contains(lower(file_name), '{w}')" for w in words)
+        whens.append(f"WHEN {cond} THEN '{layout}'")
+    return "coalesce(layout_override, CASE " + " ".join(whens) + " END)"
+
+
+FILES_SQL = f"""
+SELECT upload_id, any_value(file_name) AS file_name, any_value(layout_override) AS layout_override,
+  {_layout_case_sql().replace('file_name', 'any_value(file_name)').replace('layout_override', 'any_value(layout_override)')} AS layout
+FROM sheet_rows GROUP BY upload_id
+"""
+
+DETECT_LAYOUT_SQL = f"""
+SELECT upload_id, file_name, layout,
+  CASE WHEN NOT (ends_with(lower(file_name), '.xlsx') OR ends_with(lower(file_name), '.xls')) THEN 'UNSUPPORTED_FILE'
+       WHEN layout IS NULL THEN 'UNKNOWN_LAYOUT' END AS error
+FROM ({FILES_SQL})
+"""
+
+CELLS_SQL = f"""
+SELECT s.upload_id, s.sheet_row, f.layout, c.header AS header, c.kind AS kind, c.text AS text
+FROM (SELECT upload_id, sheet_row, unnest(cells) AS c FROM sheet_rows) s
+JOIN ({FILES_SQL}) f USING (upload_id)
+"""
+
+REPAIR_PHONES_SQL = f"""
+WITH c AS ({CELLS_SQL}),
+d AS (SELECT *, regexp_replace(regexp_replace(text, '\\.0$', ''), '[^0-9]', '', 'g') AS digits FROM c
+      WHERE {" OR ".join(f"contains(header, '{p}')" for p in ["điện thoại", "ĐIỆN THOẠI", "ĐIẸN THOẠI", "Điện thoại", "SĐT", "Phone"])})
+SELECT upload_id, sheet_row, header, text AS raw,
+  CASE WHEN digits = '' THEN NULL WHEN length(digits) = 9 THEN '0' || digits ELSE digits END AS phone
+FROM d
+"""
+
+_ID_HEADERS = {"BIỂN SỐ XE": "plate", "Biển số": "plate", "SỐ KHUNG": "chassis", "Số Khung": "chassis",
+               "SỐ MÁY": "engine", "Số Máy": "engine", "CCCD": "identity", "CCCD.1": "identity",
+               "CCCD/Passport": "identity", "Passport": "identity", "Mã BHXH": "identity"}
+
+CLEAN_IDENTIFIERS_SQL = f"""
+WITH c AS ({CELLS_SQL}),
+k AS (SELECT *, CASE WHEN starts_with(header, 'CCCD/CMND/') THEN 'identity'
+                {" ".join(f"WHEN header = '{h}' THEN '{k}'" for h, k in _ID_HEADERS.items())} END AS kind_of_id,
+             CASE WHEN kind = 'number' THEN regexp_replace(text, '\\.0$', '') ELSE text END AS t FROM c),
+o AS (SELECT *, CASE WHEN kind_of_id = 'plate' THEN regexp_replace(upper(t), '[^A-Z0-9-]', '', 'g')
+                     WHEN kind_of_id IN ('chassis', 'engine') THEN regexp_replace(upper(t), '[^A-Z0-9]', '', 'g')
+                     ELSE regexp_replace(t, '[^A-Za-z0-9]', '', 'g') END AS out FROM k WHERE kind_of_id IS NOT NULL)
+SELECT upload_id, sheet_row, header, kind_of_id, text AS raw, CASE WHEN out = '' THEN NULL ELSE out END AS cleaned FROM o
+"""
+
+EXTRACT_COUNTS_SQL = f"""
+WITH c AS ({CELLS_SQL}),
+n AS (SELECT *, CAST(floor(TRY_CAST(nullif(regexp_extract(text, '(\\d+(\\.\\d+)?)', 1), '') AS DECIMAL(38,10))) AS INTEGER) AS cnt
+      FROM c WHERE (header = 'Số chỗ ngồi' AND layout = 'VEHICLE') OR (header = 'SỐ NĂM' AND layout = 'MOTO')
+                OR (header = 'Số ngày' AND layout = 'TRAVEL'))
+SELECT upload_id, sheet_row, header, text AS raw, CASE WHEN cnt > 0 THEN cnt END AS count FROM n
+"""
+
+_MONEY_HEADERS = ["Phí bảo hiểm", "Phí Bảo hiểm", "Số tiền\nthanh toán", "Phí điều chỉnh", "TỔNG PHÍ BẢO HIỂM",
+                  "PHÍ BẢO HIỂM TNDS BẮT BUỘC", "PHÍ BẢO HIỂM TAI NẠN NNTX", "Số tiền", "Giá trị xe"]
+
+STANDARDIZE_AMOUNTS_SQL = f"""
+WITH c AS ({CELLS_SQL}),
+p AS (SELECT *, TRY_CAST(text AS DOUBLE) AS num,
+        replace(replace({_strip_sql('text')}, '.', ''), ',', '.') AS t FROM c
+      WHERE layout IS NOT NULL AND header IN ({", ".join(chr(39) + h.replace(chr(10), "' || chr(10) || '") + chr(39) for h in _MONEY_HEADERS)})),
+v AS (SELECT *, CASE WHEN regexp_full_match(t, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(t AS DECIMAL(38,10)) END AS txt FROM p)
+SELECT upload_id, sheet_row, header, kind, text AS raw,
+  CAST(round(CASE WHEN kind = 'number' THEN CASE WHEN num > 0 AND num < 1000 THEN CAST(num AS DECIMAL(38,10)) * 1000 ELSE CAST(num AS DECIMAL(38,10)) END
+             WHEN layout = 'MEDICAL_SOCIAL' THEN CASE WHEN txt > 0 AND txt < 1000 THEN txt * 1000 ELSE txt END
+             ELSE txt END, 2) AS DECIMAL(20,2)) AS amount
+FROM v
+"""
+
+
+def _fill_source(headers: list[str], layouts: list[str] | None) -> str:
+    cond = " OR ".join(f"c.header = {chr(39)}{h.replace(chr(10), chr(39) + ' || chr(10) || ' + chr(39))}{chr(39)}" for h in headers)
+    lay = f" AND f.layout IN ({', '.join(repr(x) for x in layouts)})" if layouts else ""
+    return f"(SELECT c.text FROM (SELECT unnest(s.cells) AS c) WHERE ({cond}){lay} LIMIT 1)"
+
+
+FILL_MERGED_CELLS_SQL = f"""
+WITH r AS (
+  SELECT s.upload_id, s.sheet_row,
+    {_fill_source(["Sản phẩm"], ["HEALTH", "MOTO", "VEHICLE"])} AS m1,
+    {_fill_source(["Loại sản phẩm"], ["MEDICAL_SOCIAL"])} AS m2,
+    {_fill_source(["Nhà bảo hiểm", "Đối tác nhà BH", "Đối tác nhà bảo hiểm", "Đối tác NBH"], None)} AS pv,
+    {_fill_source(["Hình thức \nthanh toán", "Hình thức thanh toán"], None)} AS pm,
+    {_fill_source(["Channel"], None)} AS ch
+  FROM sheet_rows s JOIN ({FILES_SQL}) f USING (upload_id) WHERE f.layout IS NOT NULL),
+v AS (SELECT upload_id, sheet_row, coalesce(m1, m2) AS major_name, pv AS provider, pm AS payment, ch AS channel FROM r)
+SELECT upload_id, sheet_row,
+  coalesce(last_value(major_name IGNORE NULLS) OVER w, first_value(major_name IGNORE NULLS) OVER u) AS major_name,
+  coalesce(last_value(provider IGNORE NULLS) OVER w, first_value(provider IGNORE NULLS) OVER u) AS provider,
+  coalesce(last_value(payment IGNORE NULLS) OVER w, first_value(payment IGNORE NULLS) OVER u) AS payment,
+  coalesce(last_value(channel IGNORE NULLS) OVER w, first_value(channel IGNORE NULLS) OVER u) AS channel
+FROM v
+WINDOW w AS (PARTITION BY upload_id ORDER BY sheet_row ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       u AS (PARTITION BY upload_id ORDER BY sheet_row ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
