@@ -546,8 +546,7 @@ def append_offline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted rows appended to the offline table with serial ids after the stored maximum."""
     t = Tables(spark, base_dir)
     target = new_run_dir(spark, "offline-append")
-    res = wb.ingest_workbooks(t.sheet_rows, t.offline_objects, _vocab(spark, base_dir), append_to=target)
-    res.validated.unpersist()
+    wb.ingest_workbooks(t.sheet_rows, t.offline_objects, _vocab(spark, base_dir), append_to=target)
     return spark.read.parquet(target)
 
 

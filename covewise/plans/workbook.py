@@ -23,6 +23,7 @@ from covewise.operators import sheets as sh
 from covewise.operators.cleaning import CLEAN_COLUMNS, clean_sheet
 from covewise.operators.validation import validate, validation_errors
 from covewise.operators.vocabulary import Vocabulary
+from covewise.session import ensure_checkpoint_dir
 from covewise.sources.tables import OFFLINE_OBJECTS
 
 
@@ -35,7 +36,17 @@ def prepare(rows: DataFrame, vocab: Vocabulary, raw: DataFrame | None = None) ->
     raw = raw.where(F.col("layout").isNotNull() & F.col("layout_error").isNull())
     filled = sh.fill_merged_cells(raw)
     complete = filled.where(sh.is_complete(filled))
-    return validate(clean_sheet(complete, vocab), vocab).persist(StorageLevel.MEMORY_AND_DISK)
+    return _cut(validate(clean_sheet(complete, vocab), vocab))
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialize into the shared checkpoint folder and continue from there.
+
+    The cleaned and validated rows are read by several later steps; cutting
+    the lineage here keeps those steps from re-planning the whole parse.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def file_table(rows: DataFrame, raw: DataFrame | None = None) -> DataFrame:
@@ -95,7 +106,7 @@ def stored_max_id(offline: DataFrame) -> int:
 def ingest_workbooks(rows: DataFrame, offline: DataFrame, vocab: Vocabulary,
                      append_to: str | None = None) -> IngestResult:
     """Run the whole flow; with ``append_to``, accepted rows are appended there as Parquet."""
-    raw = sh.map_headers(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = _cut(sh.map_headers(rows))
     validated = prepare(rows, vocab, raw)
     decided = decide(validated, offline).persist(StorageLevel.MEMORY_AND_DISK)
     appended = offline_rows(decided, stored_max_id(offline))
