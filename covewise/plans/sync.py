@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covewise.operators import changes as ch
+from covewise.session import ensure_checkpoint_dir
 
 
 def parse_log(spark: SparkSession, events: DataFrame) -> DataFrame:
@@ -28,9 +29,14 @@ def apply_family(spark: SparkSession, events: DataFrame, state: DataFrame, famil
     ``object_tables`` restricts an object family to some of its member tables.
     """
     landing = ch.LANDINGS[family]
-    parsed = parse_log(spark, events)
+    topics = [r.topic for r in ch.ROUTES if r.landing == family
+              and (object_tables is None or r.object_table in object_tables)]
+    # the topic filter reaches the Parquet scan, so other tables' messages are never parsed
+    parsed = parse_log(spark, events.where(F.col("topic").isin(*topics)))
     if object_tables is not None:
         parsed = parsed.where(F.col("object_table").isin(*object_tables))
         state = state.where(F.col(landing.group).isin(*object_tables))
-    typed = ch.typed_changes(parsed, landing)
+    # decoded once and read by both passes of the apply (last delete, then values)
+    ensure_checkpoint_dir(spark)
+    typed = ch.typed_changes(parsed, landing).checkpoint(eager=True)
     return ch.apply_changes(state, typed, landing, loaded_at=loaded_at)

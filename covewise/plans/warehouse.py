@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,20 +142,21 @@ def incremental_refresh(spark: SparkSession, landing: dict[str, DataFrame], prev
     prev = Warehouse(spark, previous_root)
     wh = Warehouse(spark, root)
     report = []
-    stg_c = wh.write("stg_contracts", staging.stg_contracts(landing["contract_headers"]))
-    stg_cl = wh.write("stg_claims", staging.stg_claims(landing["claims"]))
-    stg_o = wh.write("stg_objects", staging.stg_objects(
-        landing["person_objects"], landing["plain_objects"], landing["offline_objects"]))
-    d = wh.write("dedup_objects", dd.dedup_objects(stg_o))
+    # staging and de-duplication are views here; the de-duplicated objects are
+    # kept once in executor memory (spilling to disk) for the three readers
+    stg_c = staging.stg_contracts(landing["contract_headers"])
+    stg_cl = staging.stg_claims(landing["claims"])
+    stg_o = staging.stg_objects(landing["person_objects"], landing["plain_objects"], landing["offline_objects"])
+    d = dd.dedup_objects(stg_o).persist(StorageLevel.MEMORY_AND_DISK)
     for t in ["stg_contracts", "stg_claims", "stg_objects", "dedup_objects"]:
-        report.append((t, "view", None, None))
+        report.append((t, "view", None))
 
     def incremental(table: str, build) -> DataFrame:
         old = prev.read(table)
         hw = high_water(old, HIGH_WATER_COLUMN[table])
         delta = build(hw)
         new = wh.write(table, merge_by_key(old.select(*delta.columns), delta, MERGE_KEYS[table]))
-        report.append((table, "incremental", hw, None))
+        report.append((table, "incremental", hw))
         return new
 
     def since(df: DataFrame, hw, col="modified_at") -> DataFrame:
@@ -164,17 +166,18 @@ def incremental_refresh(spark: SparkSession, landing: dict[str, DataFrame], prev
     insured = incremental("dim_insured_person", lambda hw: dims.dim_insured_person(since(d, hw), as_of))
     products = wh.write("dim_product", dims.dim_product(d))
     channels = wh.write("dim_sales_channel", dims.dim_sales_channel(stg_c))
-    dates = wh.write("dim_date", dims.dim_date(spark))
-    report += [(t, "full", None, None) for t in ("dim_product", "dim_sales_channel", "dim_date")]
+    dates = prev.read("dim_date")
+    report += [("dim_product", "full", None), ("dim_sales_channel", "full", None), ("dim_date", "unchanged", None)]
     fct = incremental("fct_contracts", lambda hw: _stamp(facts.fct_contracts(since(d, hw), stg_c), loaded_at))
     fcl = incremental("fct_claims", lambda hw: _stamp(facts.fct_claims(since(stg_cl, hw), fct), loaded_at))
     incremental("dm_contract_summary", lambda hw: _stamp(marts.dm_contract_summary(
         since(fct, hw), customers, insured, products, channels, dates), loaded_at))
     incremental("dm_profiling_analysis", lambda hw: _stamp(marts.dm_profiling_analysis(
         since(fcl, hw), insured, products, dates), loaded_at))
-    tables = wh.tables()
-    counts = {r.table_name: r.row_count for r in row_counts(spark, tables).collect()}
-    rows = [(t, mode, hw, counts[t]) for t, mode, hw, _ in report]
+    d.unpersist()
+    written = {t: wh.read(t) for t, mode, _ in report if mode in ("incremental", "full")}
+    written["dim_date"] = dates
+    rows = [(t, mode, hw, written[t].count() if t in written else None) for t, mode, hw in report]
     return spark.createDataFrame(rows, "table_name string, mode string, high_water timestamp_ntz, row_count long")
 
 
