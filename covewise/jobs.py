@@ -42,8 +42,8 @@ def _stg_objects(t: Tables) -> DataFrame:
     return staging.stg_objects(t.person_objects, t.plain_objects, t.offline_objects)
 
 
-def _dedup(t: Tables) -> DataFrame:
-    return dd.dedup_objects(_stg_objects(t))
+def _dedup(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    return dd.dedup_objects(_stg_objects(t), columns)
 
 
 # -- staging -----------------------------------------------------------------
@@ -135,7 +135,8 @@ def dm_profiling_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def premium_by_type_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Premium and insured-object count by type, start quarter and channel."""
-    return marts.premium_by_type_quarter(_dedup(Tables(spark, base_dir)))
+    cols = ["insurance_type", "start_date", "source_type", "fee_insurance"]
+    return marts.premium_by_type_quarter(_dedup(Tables(spark, base_dir), cols))
 
 
 def contracts_wide(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -627,7 +628,7 @@ def approx_distinct_insured(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_fee_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate premium quartiles and 95th percentile per insurance type."""
-    return analytics.approx_fee_quantiles(_dedup(Tables(spark, base_dir)))
+    return analytics.approx_fee_quantiles(_dedup(Tables(spark, base_dir), ["insurance_type", "fee_insurance"]))
 
 
 def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
