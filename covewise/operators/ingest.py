@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from covewise.functions.text import strip_all
+from covewise.operators.ordered import first_n, positions
 
 KEY_PARTS = ["contract_id", "people_name", "major_name", "provider", "start_date", "end_date", "fee"]
 
@@ -89,19 +90,21 @@ def flag_repeats(keyed: DataFrame) -> DataFrame:
 def assign_ids(new_rows: DataFrame, stored_max: int) -> DataFrame:
     """Serial ids after ``stored_max``: uploads in id order, rows in sheet order.
 
-    Per-upload counts give each upload's offset (one row per upload), and a
-    row number within the upload gives the rest; no global sort is needed.
+    Per-upload counts give each upload's offset (one small row per upload in
+    the batch) and a chunked position gives the row's place in its upload, so
+    no single task orders a whole file or the whole batch.
     """
     counts = new_rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "upload_id",
-        (F.sum("_n").over(Window.orderBy("upload_id").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        F.coalesce(F.sum("_n").over(Window.orderBy("upload_id").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
     )
-    within = Window.partitionBy("upload_id").orderBy("sheet_row")
+    placed = positions(new_rows, "upload_id", "sheet_row")
     return (
-        new_rows.join(offsets, "upload_id")
-        .withColumn("offline_id", F.lit(stored_max) + F.coalesce(F.col("_offset"), F.lit(0)) + F.row_number().over(within))
-        .drop("_offset")
+        placed.join(offsets, "upload_id")
+        .withColumn("offline_id", F.lit(stored_max) + F.col("_offset") + F.col("position"))
+        .drop("_offset", "position")
     )
 
 
@@ -142,8 +145,7 @@ def errors_by_field(errors: DataFrame) -> DataFrame:
     bounded whatever the file size.
     """
     rows = errors.select("upload_id", "field", "excel_column", "sheet_row").dropDuplicates(["upload_id", "field", "sheet_row"])
-    ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy("upload_id", "field").orderBy("sheet_row")))
-    first5 = ranked.where(F.col("_r") <= 5).groupBy("upload_id", "field").agg(
+    first5 = first_n(rows, ["upload_id", "field"], "sheet_row", 5).groupBy("upload_id", "field").agg(
         F.sort_array(F.collect_list("sheet_row")).alias("first_rows"), F.min("excel_column").alias("excel_column"))
     counts = errors.groupBy("upload_id", "field").agg(F.count(F.lit(1)).alias("error_count"))
     return counts.join(first5, ["upload_id", "field"]).select(
@@ -153,9 +155,8 @@ def errors_by_field(errors: DataFrame) -> DataFrame:
 def first_errors(validated: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` invalid rows of each file by sheet row, and whether more exist."""
     bad = validated.where(F.col("error_count") > 0)
-    w = Window.partitionBy("upload_id").orderBy("sheet_row")
     totals = bad.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_invalid"))
-    ranked = bad.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ranked = first_n(bad, ["upload_id"], "sheet_row", n)
     return ranked.join(totals, "upload_id").select(
         "upload_id", "sheet_row", "rank", "error_count", "errors", (F.col("_invalid") > n).alias("has_more"))
 
@@ -165,8 +166,7 @@ def page_report(validated: DataFrame, page: int = 1, size: int = 50, term: str |
     bad = validated.where(F.col("error_count") > 0)
     if term:
         bad = bad.where(search_condition(term))
-    w = Window.partitionBy("upload_id").orderBy("sheet_row")
-    ranked = bad.withColumn("position", F.row_number().over(w))
+    ranked = positions(bad, "upload_id", "sheet_row")
     lo, hi = (page - 1) * size + 1, page * size
     return ranked.where(F.col("position").between(lo, hi)).select(
         "upload_id", "sheet_row", "position", F.lit(page).alias("page"), "error_count", "errors")

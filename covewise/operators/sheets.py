@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from covewise.functions import cells as cl
 from covewise.functions.literals import literal_map
 from covewise.functions.text import strip_all
 from covewise.operators.layouts import HEADER_MAPS, LAYOUT_KEYWORDS, all_fields
+from covewise.operators.ordered import fill_down_up
 
 FIELDS = all_fields()
 FILL_FIELDS = {
@@ -156,19 +156,15 @@ def cells_long(rows: DataFrame) -> DataFrame:
 
 
 def fill_merged_cells(raw: DataFrame) -> DataFrame:
-    """Fill line, provider, payment and channel down, then up, within each file.
+    """Fill merged line, provider, payment and channel cells down, then up, within each file.
 
     Adds ``major_name``, ``provider``, ``payment`` and ``channel`` (texts as
-    given). Rows are ordered by sheet row inside one upload; a sheet has at
-    most 1,048,576 rows, which bounds the window's partition.
+    given). The fill is chunked by sheet row, so one very large file is still
+    spread over many tasks.
     """
-    down = Window.partitionBy("upload_id").orderBy("sheet_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    up = Window.partitionBy("upload_id").orderBy("sheet_row").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    out = raw
-    for name, field in FILL_FIELDS.items():
-        v = F.col(field)["text"]
-        out = out.withColumn(name, F.coalesce(F.last(v, True).over(down), F.first(v, True).over(up)))
-    return out
+    texts = raw.select("*", *[F.col(field)["text"].alias(f"_src_{name}") for name, field in FILL_FIELDS.items()])
+    filled = fill_down_up(texts, "upload_id", "sheet_row", {name: f"_src_{name}" for name in FILL_FIELDS})
+    return filled.drop(*[f"_src_{name}" for name in FILL_FIELDS])
 
 
 def is_complete(raw: DataFrame) -> Column:
