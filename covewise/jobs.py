@@ -139,6 +139,13 @@ def premium_by_type_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.premium_by_type_quarter(_dedup(Tables(spark, base_dir), cols))
 
 
+def claim_loss_by_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims, amounts and payout rate per diagnosis group and insurance type."""
+    t = Tables(spark, base_dir)
+    fct = _fct_contracts(t)
+    return marts.claim_loss_by_diagnosis(facts.fct_claims(staging.stg_claims(t.claims), fct), fct)
+
+
 def contracts_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return marts.contracts_wide(_dedup(t), staging.stg_contracts(t.contract_headers))

@@ -19,6 +19,7 @@ CASES = [
     ("claim_measures", jobs.claim_measures, facts.CLAIM_MEASURES_SQL),
     ("premium_by_type_quarter", jobs.premium_by_type_quarter, marts.PREMIUM_BY_TYPE_QUARTER_SQL),
     ("claim_profile_direct", jobs.claim_profile_direct, marts.CLAIM_PROFILE_DIRECT_SQL),
+    ("claim_loss_by_diagnosis", jobs.claim_loss_by_diagnosis, marts.CLAIM_LOSS_BY_DIAGNOSIS_SQL),
 ]
 
 
