@@ -81,10 +81,11 @@ class LandingSink:
             if family not in touched:
                 continue
             landing = ch.LANDINGS[family]
-            new_state = ch.apply_changes(
-                self._state(family, batch_id), ch.typed_changes(parsed, landing), landing, loaded_at=loaded_at
-            )
+            # decoded once, read by both passes of the apply
+            typed = ch.typed_changes(parsed, landing).persist()
+            new_state = ch.apply_changes(self._state(family, batch_id), typed, landing, loaded_at=loaded_at)
             self.tables[family].write(new_state, batch_id)
+            typed.unpersist()
 
         seen = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
         merged = applied.unionByName(seen).groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset"))
