@@ -16,6 +16,7 @@ Nothing is overwritten in place: every run writes a new folder.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,17 @@ HIGH_WATER_COLUMN = {
     "dm_profiling_analysis": "claim_modified_at",
 }
 EPOCH = dt.datetime(1970, 1, 1)
+THREADS = 4
+
+
+def in_parallel(*thunks, threads: int = THREADS) -> list:
+    """Run independent table builds as concurrent Spark jobs; results in order.
+
+    Tables of one layer do not depend on each other, so their jobs can share
+    the cluster instead of queueing behind each other.
+    """
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return [f.result() for f in [pool.submit(t) for t in thunks]]
 
 
 class Warehouse:
@@ -93,19 +105,26 @@ def full_refresh(spark: SparkSession, landing: dict[str, DataFrame], root: str,
     """Rebuild every table under ``root``; returns ``(table_name, row_count)``."""
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     wh = Warehouse(spark, root)
-    stg_c = wh.write("stg_contracts", staging.stg_contracts(landing["contract_headers"]))
-    stg_cl = wh.write("stg_claims", staging.stg_claims(landing["claims"]))
-    stg_o = wh.write("stg_objects", staging.stg_objects(
-        landing["person_objects"], landing["plain_objects"], landing["offline_objects"]))
+    stg_c, stg_cl, stg_o = in_parallel(
+        lambda: wh.write("stg_contracts", staging.stg_contracts(landing["contract_headers"])),
+        lambda: wh.write("stg_claims", staging.stg_claims(landing["claims"])),
+        lambda: wh.write("stg_objects", staging.stg_objects(
+            landing["person_objects"], landing["plain_objects"], landing["offline_objects"])),
+    )
     d = wh.write("dedup_objects", dd.dedup_objects(stg_o))
-    customers = wh.write("dim_customer", dims.dim_customer(stg_c, as_of))
-    insured = wh.write("dim_insured_person", dims.dim_insured_person(d, as_of))
-    products = wh.write("dim_product", dims.dim_product(d))
-    channels = wh.write("dim_sales_channel", dims.dim_sales_channel(stg_c))
-    dates = wh.write("dim_date", dims.dim_date(spark))
-    fct = wh.write("fct_contracts", _stamp(facts.fct_contracts(d, stg_c), loaded_at))
-    fcl = wh.write("fct_claims", _stamp(facts.fct_claims(stg_cl, fct), loaded_at))
-    wh.write("dm_contract_summary", _stamp(marts.dm_contract_summary(fct, customers, insured, products, channels, dates), loaded_at))
+    customers, insured, products, channels, dates, fct = in_parallel(
+        lambda: wh.write("dim_customer", dims.dim_customer(stg_c, as_of)),
+        lambda: wh.write("dim_insured_person", dims.dim_insured_person(d, as_of)),
+        lambda: wh.write("dim_product", dims.dim_product(d)),
+        lambda: wh.write("dim_sales_channel", dims.dim_sales_channel(stg_c)),
+        lambda: wh.write("dim_date", dims.dim_date(spark)),
+        lambda: wh.write("fct_contracts", _stamp(facts.fct_contracts(d, stg_c), loaded_at)),
+    )
+    fcl, _ = in_parallel(
+        lambda: wh.write("fct_claims", _stamp(facts.fct_claims(stg_cl, fct), loaded_at)),
+        lambda: wh.write("dm_contract_summary", _stamp(marts.dm_contract_summary(
+            fct, customers, insured, products, channels, dates), loaded_at)),
+    )
     wh.write("dm_profiling_analysis", _stamp(marts.dm_profiling_analysis(fcl, insured, products, dates), loaded_at))
     tables = wh.tables()
     if run_data_checks:
@@ -114,7 +133,8 @@ def full_refresh(spark: SparkSession, landing: dict[str, DataFrame], root: str,
 
 
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    rows = [(name, tables[name].count()) for name in TABLE_ORDER]
+    counts = in_parallel(*[(lambda n=name: tables[n].count()) for name in TABLE_ORDER])
+    rows = list(zip(TABLE_ORDER, counts))
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
@@ -162,22 +182,30 @@ def incremental_refresh(spark: SparkSession, landing: dict[str, DataFrame], prev
     def since(df: DataFrame, hw, col="modified_at") -> DataFrame:
         return df.where(F.col(col) > F.lit(hw))
 
-    customers = incremental("dim_customer", lambda hw: dims.dim_customer(since(stg_c, hw), as_of))
-    insured = incremental("dim_insured_person", lambda hw: dims.dim_insured_person(since(d, hw), as_of))
-    products = wh.write("dim_product", dims.dim_product(d))
-    channels = wh.write("dim_sales_channel", dims.dim_sales_channel(stg_c))
     dates = prev.read("dim_date")
+    customers, insured, products, channels, fct = in_parallel(
+        lambda: incremental("dim_customer", lambda hw: dims.dim_customer(since(stg_c, hw), as_of)),
+        lambda: incremental("dim_insured_person", lambda hw: dims.dim_insured_person(since(d, hw), as_of)),
+        lambda: wh.write("dim_product", dims.dim_product(d)),
+        lambda: wh.write("dim_sales_channel", dims.dim_sales_channel(stg_c)),
+        lambda: incremental("fct_contracts", lambda hw: _stamp(facts.fct_contracts(since(d, hw), stg_c), loaded_at)),
+    )
     report += [("dim_product", "full", None), ("dim_sales_channel", "full", None), ("dim_date", "unchanged", None)]
-    fct = incremental("fct_contracts", lambda hw: _stamp(facts.fct_contracts(since(d, hw), stg_c), loaded_at))
-    fcl = incremental("fct_claims", lambda hw: _stamp(facts.fct_claims(since(stg_cl, hw), fct), loaded_at))
-    incremental("dm_contract_summary", lambda hw: _stamp(marts.dm_contract_summary(
-        since(fct, hw), customers, insured, products, channels, dates), loaded_at))
+    fcl, _ = in_parallel(
+        lambda: incremental("fct_claims", lambda hw: _stamp(facts.fct_claims(since(stg_cl, hw), fct), loaded_at)),
+        lambda: incremental("dm_contract_summary", lambda hw: _stamp(marts.dm_contract_summary(
+            since(fct, hw), customers, insured, products, channels, dates), loaded_at)),
+    )
     incremental("dm_profiling_analysis", lambda hw: _stamp(marts.dm_profiling_analysis(
         since(fcl, hw), insured, products, dates), loaded_at))
     d.unpersist()
+    order = {t: i for i, t in enumerate(TABLE_ORDER)}
+    report.sort(key=lambda r: order[r[0]])
     written = {t: wh.read(t) for t, mode, _ in report if mode in ("incremental", "full")}
     written["dim_date"] = dates
-    rows = [(t, mode, hw, written[t].count() if t in written else None) for t, mode, hw in report]
+    names = list(written)
+    counts = dict(zip(names, in_parallel(*[(lambda n=n: written[n].count()) for n in names])))
+    rows = [(t, mode, hw, counts.get(t)) for t, mode, hw in report]
     return spark.createDataFrame(rows, "table_name string, mode string, high_water timestamp_ntz, row_count long")
 
 
