@@ -68,9 +68,6 @@ def fold(col: Column) -> Column:
     return F.regexp_replace(F.lower(col), r"[^\p{L}\p{N}]", "")
 
 
-def blank_to_null(col: Column) -> Column:
-    return F.when(strip_all(col) == "", None).otherwise(col)
-
 
 @F.pandas_udf(T.StringType())
 def _nfc(values):

@@ -33,10 +33,6 @@ def key_columns(contract_id, people_name, major_name, provider, journey_start, o
     ]
 
 
-def key_hash(df: DataFrame) -> Column:
-    """One column standing for the seven parts; NULL parts compare equal."""
-    return F.sha2(F.to_json(F.struct(*[F.col(p) for p in KEY_PARTS]), {"ignoreNullFields": "false"}), 256)
-
 
 def business_keys(offline: DataFrame) -> DataFrame:
     """The seven-part business key of every stored offline record."""
