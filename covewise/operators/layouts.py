@@ -119,6 +119,3 @@ def all_fields() -> list[str]:
                 seen.append(f)
     return seen
 
-
-def headers_for(field: str, layout: str) -> list[str]:
-    return [h for h, f in HEADER_MAPS[layout].items() if f == field]
