@@ -114,7 +114,7 @@ def fct_claims(stg_claims: DataFrame, fct: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 
 
 def _k(*cols: str) -> str:

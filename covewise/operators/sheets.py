@@ -180,7 +180,7 @@ def drop_incomplete_rows(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the per-cell jobs; the tests compare with these.
+# Expected results as DuckDB SQL for the per-cell jobs; the tests compare with these.
 
 _WS_SQL = r"[\s\p{Z}\x1c-\x1f\x85]"
 

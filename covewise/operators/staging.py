@@ -168,7 +168,7 @@ def stg_objects(person_objects: DataFrame, plain_objects: DataFrame, offline_obj
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each staging query returns; the tests
+# Expected results as DuckDB SQL, stating what each staging query returns; the tests
 # compare the DataFrame results with these.
 
 INITCAP_SQL = (

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference query."""
+"""Helpers that compare a Spark result with a DuckDB query stating the expected rows."""
 
 from __future__ import annotations
 

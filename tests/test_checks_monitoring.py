@@ -15,7 +15,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, base_dir, duck, name, job, sql):
+def test_matches_expected_sql(spark, base_dir, duck, name, job, sql):
     assert_same(job(spark, base_dir), duck, sql)
 
 
