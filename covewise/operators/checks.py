@@ -95,8 +95,9 @@ class Suite:
 
 
 def warehouse_suite() -> Suite:
-    """The declared checks over staging and warehouse tables."""
+    """The declared checks (101) over the landing, staging and warehouse tables."""
     s = Suite()
+    s.unique_not_null("landing_contract_headers", "contractId").unique_not_null("landing_claims", "id")
     s.unique_not_null("stg_contracts", "contract_id").not_null("stg_contracts", "buyer_name", "contract_type", "created_at")
     s.unique_not_null("stg_claims", "claim_id").not_null("stg_claims", "contract_object_id", "status", "created_at")
     for t in ["HEALTH", "VEHICLE", "SOCIAL", "MEDICAL", "TRAVEL", "MOTO", "HOUSE"]:

@@ -89,9 +89,11 @@ def _stamp(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     return df.withColumn("etl_loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
 
 
-def check_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Views the declared checks refer to, derived from the written tables."""
+def check_tables(tables: dict[str, DataFrame], landing: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Views the declared checks refer to: the written tables and two landing tables."""
     views = dict(tables)
+    views["landing_contract_headers"] = landing["contract_headers"]
+    views["landing_claims"] = landing["claims"]
     stg = tables["stg_objects"]
     for t in ["HEALTH", "VEHICLE", "SOCIAL", "MEDICAL", "TRAVEL", "MOTO", "HOUSE"]:
         views[f"stg_objects_{t.lower()}"] = stg.where((F.col("source_type") == "online") & (F.col("insurance_type") == t))
@@ -128,7 +130,7 @@ def full_refresh(spark: SparkSession, landing: dict[str, DataFrame], root: str,
     wh.write("dm_profiling_analysis", _stamp(marts.dm_profiling_analysis(fcl, insured, products, dates), loaded_at))
     tables = wh.tables()
     if run_data_checks:
-        wh.write("run_checks", chk.run_checks(spark, check_tables(tables), chk.warehouse_suite()))
+        wh.write("run_checks", chk.run_checks(spark, check_tables(tables, landing), chk.warehouse_suite()))
     return row_counts(spark, tables)
 
 
