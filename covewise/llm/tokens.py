@@ -3,18 +3,30 @@
 A token never spans the space before a word, so a text can be cut there and
 each piece encoded on its own. Words repeat, so most pieces come from a cache;
 the ids are those of the whole text. Texts with longer runs of white space,
-where a cut could fall inside a token, are encoded whole.
+where a cut could fall inside a token, are encoded whole. A new word of letters
+alone goes straight to the vocabulary's merges, and a mark after it is a token
+run of its own, so that "word", "word," and "word." are merged once.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 
-import numpy as np
-
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000  # of each generation
 _RUN_OF_SPACE = re.compile(r"\s (?:\s|\Z)")
+_MARKS = ".,;:!?"
+
+
+def _byte_letters() -> dict[int, str]:
+    """The printable letter that byte-level vocabularies use for each byte."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+_LETTERS = _byte_letters()
 
 
 class TokenEncoder:
@@ -28,8 +40,10 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a text cannot smuggle in control tokens
+        self.merges = self.tokenizer.model
         self.cached_words = cached_words
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # the generation before; words still in use move on from it
 
     @classmethod
     def at(cls, path: str) -> TokenEncoder:
@@ -39,7 +53,30 @@ class TokenEncoder:
         return cls._open[path]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _merge(self, run: str) -> bytes:
+        """Ids of one run that the tokenizer would not cut before merging."""
+        tokens = self.merges.tokenize(run.encode().decode("latin-1").translate(_LETTERS))
+        return array("I", [t.id for t in tokens]).tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Put words, as they stand after a space, into the cache."""
+        cache, others = self.cache, []
+        for word in words:
+            if word in self.older:
+                cache[word] = self.older[word]
+                continue
+            stem = word.rstrip(_MARKS)
+            if not stem.isalpha():
+                others.append(word)
+                continue
+            ids = cache.get(stem) or self.older.get(stem)
+            cache[stem] = ids = ids or self._merge(" " + stem)
+            if len(stem) < len(word):
+                cache[word] = ids + self._merge(word[len(stem) :])
+        if others:
+            cache.update(zip(others, self._encode([" " + w for w in others]), strict=True))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -48,11 +85,11 @@ class TokenEncoder:
             return self._encode([text])[0]
         head, *rest = text.split(" ")
         if len(self.cache) > self.cached_words:
-            self.cache.clear()
+            self.older, self.cache = self.cache, {}
         cache = self.cache
         new = [w for w in set(rest) if w not in cache]
         if new:
-            cache.update(zip(new, self._encode([" " + w for w in new]), strict=True))
+            self._learn(new)
         return (self._encode([head])[0] if head else b"") + b"".join(map(cache.__getitem__, rest))
 
 
