@@ -73,14 +73,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY)
     small = lambda df: F.broadcast(df) if df.count() <= BROADCAST_ROWS else df  # else Spark joins by shuffle
 
     anchors = items.select(F.size("hashes").alias("length"), F.posexplode("hashes").alias("offset", "hash")).dropDuplicates().checkpoint()
-    texts = docs.select(F.col("doc_id").alias("doc_id"), shingle_hashes(F.col("text")).alias("hashes"))
-    met = texts.select("doc_id", F.posexplode("hashes").alias("at", "hash")).join(small(anchors), "hash")
+    # an outer explode: for the other, Spark would add a filter that hashes every text once more
+    hashes = shingle_hashes(F.col("text")).alias("hashes")
+    met = docs.select("doc_id", hashes).select("doc_id", F.posexplode_outer("hashes").alias("at", "hash")).join(small(anchors), "hash")
     spots = met.select("doc_id", (F.col("at") - F.col("offset")).alias("from"), "length").dropDuplicates().groupBy("doc_id").agg(
         F.collect_list(F.struct("from", "length")).alias("spots")).checkpoint()  # as many as the document's words and items allow
 
     # a window that would stick out of the document is moved inside
     start = F.greatest(F.lit(0), F.least(F.col("spot.from"), F.size("hashes") - F.col("spot.length")))
-    windows = texts.join(spots, "doc_id").select("doc_id", "hashes", F.explode("spots").alias("spot")).select(
+    windows = docs.select("doc_id", "text").join(spots, "doc_id").select("doc_id", hashes, "spots").select(
+        "doc_id", "hashes", F.explode_outer("spots").alias("spot")).select(
         "doc_id", start.alias("from"), F.col("spot.length").alias("length"), F.slice("hashes", start + 1, F.col("spot.length")).alias("hashes"),
     ).withColumn("window", F.xxhash64("doc_id", "from", "length", "hashes")).dropDuplicates(["window"]).checkpoint()
 
