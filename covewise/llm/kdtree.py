@@ -14,6 +14,8 @@ unless they alone outweigh the tolerance of a cut.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +45,10 @@ def describe_texts(docs: DataFrame) -> DataFrame:
 
 
 def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return F.broadcast(spark.createDataFrame(rows, schema))  # one row per leaf
+    """A small table with one row per leaf."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    text = json.dumps([dict(zip(names, r, strict=True)) for r in rows])
+    return F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>"))))
 
 
 def _cuts(points: DataFrame, leaves: dict[int, int], tolerance: float) -> tuple[dict[int, int], dict[int, int]]:
