@@ -170,6 +170,15 @@ def _parsed_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.parse_envelopes(msgs.where(F.col("target_table").isNotNull()))
 
 
+def _append_dead_letters(spark: SparkSession, parsed: DataFrame, families: list[str]) -> None:
+    """Write unusable messages and refused inserts as JSON lines to the shared storage."""
+    dead = ch.dead_letters(parsed)
+    for family in families:
+        refused = ch.refused_inserts(ch.typed_changes(parsed, ch.LANDINGS[family]), ch.LANDINGS[family])
+        dead = dead.unionByName(refused.withColumnRenamed("topic", "original_topic"), allowMissingColumns=True)
+    dead.write.json(f"{new_run_dir(spark, 'dead-letters')}/messages")
+
+
 def unwrap_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every usable routed message as one operation with key and image."""
     return ch.unwrap_envelopes(_parsed_distinct(spark, base_dir))
@@ -177,7 +186,9 @@ def unwrap_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routed messages that cannot be applied, with the reason."""
-    return ch.dead_letters(_parsed_distinct(spark, base_dir))
+    parsed = _parsed_distinct(spark, base_dir)
+    _append_dead_letters(spark, parsed, [])
+    return ch.dead_letters(parsed)
 
 
 def change_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,22 +214,30 @@ def enforce_landing_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a landing table to a new folder of the shared storage and read it back."""
+    path = f"{new_run_dir(spark, 'landing')}/{name}.parquet"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def claim_landing_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     """The claim landing table after applying every claim change message."""
     t = Tables(spark, base_dir)
-    return sync.apply_family(spark, t.change_events, t.claims, "claims")
+    _append_dead_letters(spark, _parsed_distinct(spark, base_dir).where(F.col("landing") == "claims"), ["claims"])
+    return _stored(spark, sync.apply_family(spark, t.change_events, t.claims, "claims"), "claims")
 
 
 def object_landing_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     """HEALTH, VEHICLE, SOCIAL and MEDICAL object tables after applying their messages."""
     t = Tables(spark, base_dir)
-    return sync.apply_family(spark, t.change_events, t.person_objects, "person_objects")
+    return _stored(spark, sync.apply_family(spark, t.change_events, t.person_objects, "person_objects"), "person_objects")
 
 
 def plain_object_landing_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     """TRAVEL, MOTO and HOUSE object tables after applying their messages."""
     t = Tables(spark, base_dir)
-    return sync.apply_family(spark, t.change_events, t.plain_objects, "plain_objects")
+    return _stored(spark, sync.apply_family(spark, t.change_events, t.plain_objects, "plain_objects"), "plain_objects")
 
 
 # -- streaming ----------------------------------------------------------------------

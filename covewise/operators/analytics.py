@@ -7,35 +7,18 @@ from pyspark.sql import functions as F
 
 from covewise.session import ensure_checkpoint_dir
 
-EXACT_BELOW = 200
 PLACEHOLDER_EMAILS = ["none@none.example"]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how)
+def approx_distinct_insured(stg_objects: DataFrame) -> DataFrame:
+    """Distinct insured people per product line and channel.
 
-
-def approx_distinct_insured(stg_objects: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct insured people per product line and channel, estimated with HyperLogLog++.
-
-    Groups whose estimate is below ``exact_below`` are recounted exactly (their
-    rows are few by definition), so small groups are never off.
+    People are made distinct before they are counted, so a group of any size is
+    counted in the same way and small groups are exact.
     """
     groups = ["major_name", "source_type"]
-    person = F.struct("people_name", "people_dob", "people_phone")
-    people = stg_objects.where(F.col("people_name").isNotNull()).select(*groups, person.alias("person"))
-    approx = people.groupBy(*groups).agg(F.approx_count_distinct("person", rsd).alias("approx_people"))
-    small = approx.where(F.col("approx_people") < exact_below).select(*groups)
-    exact = _null_safe_join(people, small, groups, "left_semi").groupBy(*groups).agg(
-        F.count_distinct("person").alias("exact_people"))
-    exact = exact.select(F.col("major_name").alias("_m"), F.col("source_type").alias("_s"), "exact_people")
-    joined = approx.join(
-        exact, approx["major_name"].eqNullSafe(exact["_m"]) & approx["source_type"].eqNullSafe(exact["_s"]), "left")
-    return joined.select(*groups, F.coalesce("exact_people", "approx_people").cast("long").alias("approx_people"))
+    people = stg_objects.where(F.col("people_name").isNotNull()).select(*groups, "people_name", "people_dob", "people_phone").distinct()
+    return people.groupBy(*groups).agg(F.count("*").alias("approx_people"))
 
 
 def approx_fee_quantiles(dedup: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -151,7 +151,7 @@ def parse_envelopes(routed: DataFrame) -> DataFrame:
     value = F.col("value")
     parsed = routed.withColumn("_v", F.try_parse_json(value))
     v = F.col("_v")
-    is_object = v.isNotNull() & F.coalesce(F.ltrim(value).startswith("{"), F.lit(False))
+    is_object = v.isNotNull() & F.coalesce(value.rlike(r"^\s*\{"), F.lit(False))
     payload = _field(v, "payload")
     has_payload = payload.isNotNull()
     op = F.when(has_payload, F.try_variant_get(v, "$.payload.op", "string")).otherwise(F.lit("r"))
@@ -249,6 +249,10 @@ def decode_field(v: Column, dtype: T.DataType, lead: Column | None = None) -> Co
         return decode_timestamp(v, lead)
     if isinstance(dtype, T.DateType):
         return decode_date(v, lead)
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        # a number with a fraction is no integer; reading it as one would cut it off
+        whole = F.try_variant_get(v, "$", "decimal(38,10)")
+        return F.when(whole == F.floor(whole), F.try_variant_get(v, "$", dtype.simpleString()))
     return F.try_variant_get(v, "$", dtype.simpleString())
 
 
@@ -296,6 +300,12 @@ def typed_changes(parsed: DataFrame, landing: Landing) -> DataFrame:
     return typed.withColumn("refused", F.col("op").isin("c", "r") & missing)
 
 
+def refused_inserts(typed: DataFrame, landing: Landing) -> DataFrame:
+    """Inserts and snapshots that lack a required value, with the first column that refuses them."""
+    missing = F.coalesce(*[F.when(F.col(f).isNull(), F.lit(f)) for f in landing.required])
+    return typed.where("refused").select("topic", "partition", "offset", F.lit("refused_insert").alias("error_type"), missing.alias("refused_column"))
+
+
 def apply_changes(state: DataFrame, changes: DataFrame, landing: Landing,
                   loaded_at: dt.datetime | None = None, stamp_created: bool = True) -> DataFrame:
     """Apply typed changes to a landing table; returns the new table.

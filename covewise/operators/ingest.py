@@ -171,7 +171,7 @@ def page_report(validated: DataFrame, page: int = 1, size: int = 50, term: str |
 def search_condition(term: str) -> Column:
     t = term.lower()
     rec = None
-    for f in ("contractId", "peopleName", "majorName", "programName"):
+    for f in ("contractId", "peopleName", "majorName", "programName", "companyProviderName"):
         c = F.coalesce(F.lower(F.col(f)).contains(t), F.lit(False))
         rec = c if rec is None else rec | c
     in_errors = F.exists(F.col("errors"), lambda e: F.lower(e["message"]).contains(t) | F.lower(e["excel_column"]).contains(t))
@@ -182,7 +182,7 @@ def search_report(validated: DataFrame, term: str) -> DataFrame:
     """Rows whose preview fields or errors contain ``term`` (case-blind)."""
     t = term.lower()
     rec = None
-    for f in ("contractId", "peopleName", "majorName", "programName"):
+    for f in ("contractId", "peopleName", "majorName", "programName", "companyProviderName"):
         c = F.coalesce(F.lower(F.col(f)).contains(t), F.lit(False))
         rec = c if rec is None else rec | c
     err = F.coalesce(F.exists(F.col("errors"), lambda e: F.lower(e["message"]).contains(t)

@@ -93,12 +93,11 @@ def row_errors(clean: DataFrame, vocab: Vocabulary) -> Column:
     rules.append(_err(c("termsFeePaymentMethod").isNotNull() & ~c("termsFeePaymentMethod").isin(*pay_terms),
                       "termsFeePaymentMethod", "INVALID_VALUE", "payment method is not listed", c("termsFeePaymentMethod")))
     for field, table in (("companyProviderName", vocab.providers), ("programName", vocab.programs)):
-        allowed = None
+        # a layout without listed terms accepts any
+        refused = F.lit(False)
         for lay, terms in table.items():
-            cond = (F.col("layout") == lay) & c(field).isin(*terms)
-            allowed = cond if allowed is None else allowed | cond
-        allowed = F.coalesce(allowed, F.lit(False)) if allowed is not None else F.lit(False)
-        rules.append(_err(c(field).isNotNull() & ~allowed, field, "INVALID_VALUE", f"{field} is not listed for the layout", c(field)))
+            refused = refused | ((F.col("layout") == lay) & ~c(field).isin(*terms))
+        rules.append(_err(c(field).isNotNull() & refused, field, "INVALID_VALUE", f"{field} is not listed for the layout", c(field)))
     # codes
     for field, lays in (("peopleGender", [H, MS]), ("peopleRelationship", [H, MS]), ("renewal", [MS])):
         rules.append(_err(F.col("layout").isin(*lays) & _raw_text(field).isNotNull() & c(field).isNull(), field, "INVALID_ENUM",
@@ -118,7 +117,12 @@ def row_errors(clean: DataFrame, vocab: Vocabulary) -> Column:
                       F.format_string("fee %s is below %d; did you mean %s?", fee.cast("string"), F.lit(MIN_AMOUNT),
                                       (fee * 1000).cast("decimal(20,2)").cast("string"))))
     rules.append(_err((F.col("layout") == H) & (c("amountPay") > fee), "amountPay", "INVALID_AMOUNT", "amount paid exceeds the fee"))
+    paid, raw_paid = c("amountPay"), _raw_text("amountPay")
+    rules.append(_err((F.col("layout") == H) & ((paid < MIN_AMOUNT) | ((F.trim(raw_paid) != "") & paid.isNull())), "amountPay", "INVALID_AMOUNT",
+                      f"amount paid must be a number of at least {MIN_AMOUNT}"))
     for part in ("feeMainBenefit", "feeSideBenefit"):
+        rules.append(_err((F.col("layout") == M) & (F.trim(_raw_text(part)) != "") & c(part).isNull(), part, "INVALID_AMOUNT",
+                          f"{part} is not a number"))
         rules.append(_err((F.col("layout") == M) & (c(part) != 0) & (c(part) < MIN_AMOUNT), part, "INVALID_AMOUNT",
                           f"{part} must be 0 or at least {MIN_AMOUNT}"))
     # dates: unreadable values, cover order, payment timing, minimum age
@@ -144,6 +148,7 @@ def row_errors(clean: DataFrame, vocab: Vocabulary) -> Column:
         ("seatNumber", [V], c("seatNumber").isNull()),
         ("contractPeriodValue", [M], c("contractPeriodValue").isNull()),
         ("journey_days", [T], c("journey_days").isNull()),
+        ("manufactureYear", [V], c("manufactureYear").isNull()),
         ("insurance_days", [V], c("insurance_days").isNull() | (c("insurance_days") <= 0)),
     ):
         raw = _raw_text(field)

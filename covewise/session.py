@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,23 +49,23 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``; a job never falls back to a
-    machine-local temporary folder.
+    It is read from ``spark.checkpoint.dir``. Only a session whose driver and
+    executors are one process may do without; it gets a new temporary folder. On
+    a cluster an unset folder is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="covewise-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if path and not spark.sparkContext.getCheckpointDir():
+    """Make ``DataFrame.checkpoint()`` use the shared folder."""
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
 
 

@@ -107,7 +107,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landing table stored as Parquet under ``base_dir``."""
+    """Read one landing table stored as Parquet under ``base_dir``; jobs on them reckon in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(base_dir, name))
 
 

@@ -3,13 +3,14 @@
 ``readStream`` over the change log (Kafka in production, or files with the
 same columns) feeds ``foreachBatch``, which for every micro-batch:
 
-1. drops messages at or below the offset already applied for their topic
-   partition (a replayed read after a restart changes nothing);
-2. parses envelopes once, appends unusable messages to the dead-letter store
-   as JSON lines and records per-topic change counts;
-3. applies the batch to each touched landing family, reading the previous
-   version and writing a new one (untouched families are not rewritten);
-4. records the new per-partition offsets.
+1. drops messages that an earlier batch has applied (a replayed read after a
+   restart changes nothing), whatever their order: a log read from many files
+   does not arrive by offset;
+2. parses envelopes once and stores the decoded changes of each landing family;
+3. appends unusable messages and refused inserts to the dead-letter store as
+   JSON lines and records per-topic change counts;
+4. for the keys in the batch, applies all their changes so far, in log order, to
+   the row that they started from; all other rows are taken over as they are.
 
 All output of batch ``n`` is keyed by ``n``, so a retried batch overwrites
 its own output with the same content.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from covewise.operators import changes as ch
-from covewise.sources.store import VersionedTable
+from covewise.sources.store import VersionedTable, committed_versions
 from covewise.sources.tables import CHANGE_EVENTS
 
 FAMILIES = ["contract_headers", "person_objects", "plain_objects", "claims"]
@@ -42,7 +43,8 @@ class LandingSink:
             f: VersionedTable(spark, self.root, f, ["objectTable"] if ch.LANDINGS[f].group else None)
             for f in FAMILIES
         }
-        self.offsets = VersionedTable(spark, self.root, "_applied_offsets")
+        self.applied = VersionedTable(spark, self.root, "_applied_messages")
+        self.changes = {f: VersionedTable(spark, self.root, f"_changes_{f}") for f in FAMILIES}
 
     def _state(self, family: str, batch_id: int) -> DataFrame:
         t = self.tables[family]
@@ -51,45 +53,50 @@ class LandingSink:
             return self.start_state[family]
         return t.read(v).select(*ch.LANDINGS[family].schema.fieldNames())
 
-    def _applied(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        v = self.offsets.latest_before(batch_id)
-        if v is None:
-            return spark.createDataFrame([], "topic string, partition int, max_offset long")
-        return self.offsets.read(v)
+    def _earlier(self, table: VersionedTable, batch_id: int) -> DataFrame | None:
+        """What all batches before this one have stored."""
+        older = [table.version_path(v) for v in committed_versions(table.spark, table.dir) if v < batch_id]
+        return table.spark.read.parquet(*older) if older else None
+
+    def _new_state(self, family: str, batch_id: int, loaded_at: dt.datetime) -> DataFrame:
+        landing, table = ch.LANDINGS[family], self.changes[family]
+        log, earlier = table.read(batch_id), self._earlier(table, batch_id)
+        if earlier is None:
+            return ch.apply_changes(self.start_state[family], log, landing, loaded_at=loaded_at)
+        touched = log.select(*landing.keys).distinct()
+        log = earlier.unionByName(log).join(touched, landing.keys, "left_semi")
+        start = self.start_state[family].join(touched, landing.keys, "left_semi")
+        names = landing.schema.fieldNames()
+        rest = self._state(family, batch_id).join(touched, landing.keys, "left_anti").select(*names)
+        return rest.unionByName(ch.apply_changes(start, log, landing, loaded_at=loaded_at))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         loaded_at = self.clock()
-        applied = self._applied(spark, batch_id)
-        # one row per topic partition: bounded by the broker's partition count
-        fresh = batch.join(F.broadcast(applied), ["topic", "partition"], "left").where(
-            F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))
-        ).drop("max_offset")
+        message = ["topic", "partition", "offset"]
+        fresh, applied = ch.distinct_messages(batch), self._earlier(self.applied, batch_id)
+        if applied is not None:
+            fresh = fresh.join(applied, message, "left_anti")
         fresh = fresh.persist()
-        msgs = ch.with_routes(ch.distinct_messages(fresh), spark)
+        msgs = ch.with_routes(fresh, spark)
         parsed = ch.parse_envelopes(msgs.where(F.col("target_table").isNotNull())).persist()
 
-        (ch.dead_letters(parsed)
-         .withColumn("failed_at", F.lit(loaded_at).cast("timestamp_ntz"))
+        touched = {r.landing for r in parsed.where(F.col("error_type").isNull()).select("landing").distinct().collect()}
+        dead = ch.dead_letters(parsed)
+        for family in sorted(touched):
+            self.changes[family].write(ch.typed_changes(parsed, ch.LANDINGS[family]), batch_id)
+            refused = ch.refused_inserts(self.changes[family].read(batch_id), ch.LANDINGS[family])
+            dead = dead.unionByName(refused.join(fresh.select(*message, F.col("value").alias("message_value")), message).withColumnRenamed(
+                "topic", "original_topic"), allowMissingColumns=True)
+        (dead.withColumn("failed_at", F.lit(loaded_at).cast("timestamp_ntz"))
          .write.mode("overwrite").json(f"{self.root}/dead_letters/batch={batch_id:012d}"))
         (ch.change_stats(msgs, parsed)
          .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{self.root}/change_counts/batch={batch_id:012d}"))
 
-        touched = {r.landing for r in parsed.where(F.col("error_type").isNull()).select("landing").distinct().collect()}
-        for family in FAMILIES:
-            if family not in touched:
-                continue
-            landing = ch.LANDINGS[family]
-            # decoded once, read by both passes of the apply
-            typed = ch.typed_changes(parsed, landing).persist()
-            new_state = ch.apply_changes(self._state(family, batch_id), typed, landing, loaded_at=loaded_at)
-            self.tables[family].write(new_state, batch_id)
-            typed.unpersist()
-
-        seen = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
-        merged = applied.unionByName(seen).groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset"))
-        self.offsets.write(merged, batch_id)
+        for family in sorted(touched):
+            self.tables[family].write(self._new_state(family, batch_id, loaded_at), batch_id)
+        self.applied.write(fresh.select(*message), batch_id)
         parsed.unpersist()
         fresh.unpersist()
 

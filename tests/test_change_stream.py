@@ -30,7 +30,8 @@ def test_stream_restart_and_replay_equal_batch_apply(spark, base_dir):
 
     src = tempfile.mkdtemp(prefix="log-", dir="/tmp")
     root = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
-    pieces = _split_log(base_dir, src, 3)
+    first, second, third = _split_log(base_dir, src, 3)
+    pieces = [second, third, first]  # files don't arrive in the order of the log
     t = tb.Tables(spark, base_dir)
     start = {f: getattr(t, f) for f in cs.FAMILIES}
 
@@ -59,3 +60,9 @@ def test_stream_restart_and_replay_equal_batch_apply(spark, base_dir):
     # dead letters were appended as JSON lines
     dl = sink.dead_letter_store(spark)
     assert dl.count() > 0 and "error_type" in dl.columns
+    # refused inserts are among them, once each, with the column that refused them
+    refused = dl.where("error_type = 'refused_insert'")
+    typed = [ch.typed_changes(ch.parse_envelopes(ch.with_routes(ch.distinct_messages(t.change_events), spark).where("target_table is not null")), x)
+             for x in ch.LANDINGS.values()]
+    assert refused.count() == sum(x.where("refused").count() for x in typed) > 0
+    assert refused.where("refused_column is null").count() == 0
