@@ -64,8 +64,8 @@ def stg_objects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedup_objects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One object per business key, online first, then newest."""
-    return _dedup(Tables(spark, base_dir))
+    """One object per business key, online first, then newest; the set is stored once and read from there."""
+    return _stored(spark, _dedup(Tables(spark, base_dir)), "dedup_objects")
 
 
 # -- dimensions ----------------------------------------------------------------
