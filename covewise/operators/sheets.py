@@ -77,74 +77,68 @@ TIME_FIELDS = ["start_time", "end_time"]
 ROW_COLUMNS = ["upload_id", "file_name", "sheet_row", "layout", "layout_error", "uploaded_by", "uploaded_at", "n_cells"]
 
 
-def parsed_cells(rows: DataFrame) -> DataFrame:
-    """One row per cell with every typed reading its field needs.
+def _readings(cells: Column, layout: Column) -> Column:
+    """Every typed reading that a cell's field needs, for an array of cells that have a field.
 
     Readings: ``t`` stripped text (NULL when blank), ``d`` date, ``n`` amount,
     ``s`` cleaned digits or identifier, ``i`` integer (count, duration, year
-    or seconds of the day). The parse is staged over a few narrow projections
-    so each intermediate value is computed once. Rows without any cell keep
-    one row with a NULL field, so empty rows still take part downstream.
+    or seconds of the day). Normalized texts are kept in the array between two
+    steps, so that each is computed once.
     """
-    with_l = with_layout(rows) if "layout" not in rows.columns else rows
-    hmap = _header_field_map()
-    keyed = with_l.select(
-        *[c for c in ROW_COLUMNS if c != "n_cells"], F.coalesce(F.size("cells"), F.lit(0)).alias("n_cells"),
-        F.posexplode_outer("cells").alias("pos", "c"),
-    )
-    c1 = keyed.select(
-        *ROW_COLUMNS, "pos",
-        F.try_element_at(hmap, F.concat(F.col("layout"), F.lit(_SEP), F.col("c.header"))).alias("field"),
-        F.col("c.kind").alias("kind"), F.col("c.text").alias("text"), F.col("c.header").alias("header"),
-    )
-    kind, text, field = F.col("kind"), F.col("text"), F.col("field")
-    c2 = c1.select(
-        "*",
-        strip_all(F.when(kind == "number", cl.drop_point_zero(text)).otherwise(text)).alias("_st"),
-        F.when(field.isin(*DATE_FIELDS) & (F.col("layout") == "VEHICLE"), cl.salvage_text(text)).alias("_vt"),
-        F.when(field.isin(*MONEY_FIELDS), cl.amount_text(text)).alias("_mt"),
-        F.try_element_at(literal_map(ID_KINDS), field).alias("_idk"),
-    )
-    c3 = c2.select("*", F.split("_vt", "/").alias("_parts"))
-    date = F.when(field.isin(*DATE_FIELDS), F.when(
-        F.col("layout") == "VEHICLE", cl.salvage_from(kind, text, F.col("_vt"), F.col("_parts"))
-    ).otherwise(cl.sheet_date(kind, text)))
-    integer = (
-        F.when(field.isin(*COUNT_FIELDS), cl.positive_count(text))
-        .when(field == "insurance_days", cl.duration_days(text))
-        .when(field == "manufactureYear", F.floor(cl.first_number(text)).try_cast("int"))
-        .when(field.isin(*TIME_FIELDS), cl.time_of_day(text))
-    )
-    digits = F.when(field.isin(*PHONE_FIELDS), cl.phone_digits(text)).when(
-        F.col("_idk").isNotNull(), cl.identifier(kind, text, F.col("_idk")))
-    return c3.select(
-        *ROW_COLUMNS, "pos", "field",
-        F.struct(
-            kind.alias("kind"), text.alias("text"), F.col("header").alias("header"),
-            F.when(F.col("_st") != "", F.col("_st")).alias("t"),
-            date.alias("d"),
-            F.when(field.isin(*MONEY_FIELDS), cl.amount_from(kind, text, F.col("_mt"), F.col("layout"))).alias("n"),
+    id_kinds, vehicle = literal_map(ID_KINDS), layout == "VEHICLE"
+
+    def normalize(c: Column) -> Column:
+        text, field = c["text"], c["field"]
+        return F.struct(
+            field.alias("field"), c["kind"].alias("kind"), text.alias("text"), c["header"].alias("header"),
+            strip_all(F.when(c["kind"] == "number", cl.drop_point_zero(text)).otherwise(text)).alias("plain"),
+            F.when(field.isin(*DATE_FIELDS) & vehicle, cl.salvage_text(text)).alias("date_text"),
+            F.when(field.isin(*DATE_FIELDS) & vehicle, F.split(cl.salvage_text(text), "/")).alias("date_parts"),
+            F.when(field.isin(*MONEY_FIELDS), cl.amount_text(text)).alias("money_text"),
+            F.try_element_at(id_kinds, field).alias("id_kind"),
+        )
+
+    def read(c: Column) -> Column:
+        kind, text, field = c["kind"], c["text"], c["field"]
+        date = F.when(field.isin(*DATE_FIELDS), F.when(
+            vehicle, cl.salvage_from(kind, text, c["date_text"], c["date_parts"])).otherwise(cl.sheet_date(kind, text)))
+        integer = (
+            F.when(field.isin(*COUNT_FIELDS), cl.positive_count(text))
+            .when(field == "insurance_days", cl.duration_days(text))
+            .when(field == "manufactureYear", F.floor(cl.first_number(text)).try_cast("int"))
+            .when(field.isin(*TIME_FIELDS), cl.time_of_day(text))
+        )
+        digits = F.when(field.isin(*PHONE_FIELDS), cl.phone_digits(text)).when(
+            c["id_kind"].isNotNull(), cl.identifier(kind, text, c["id_kind"]))
+        return F.struct(
+            kind.alias("kind"), text.alias("text"), c["header"].alias("header"),
+            F.when(c["plain"] != "", c["plain"]).alias("t"), date.alias("d"),
+            F.when(field.isin(*MONEY_FIELDS), cl.amount_from(kind, text, c["money_text"], layout)).alias("n"),
             digits.alias("s"), integer.alias("i"),
-        ).alias("v"),
-    )
+        )
+
+    return F.transform(F.transform(cells, normalize), read)
 
 
 def map_headers(rows: DataFrame) -> DataFrame:
     """One wide raw record per sheet row: each field is a struct of the cell and its readings.
 
-    Cells are parsed in long form, then gathered back per row: first the first
-    cell of each field (when two headers of a layout map to one field, the
-    first in the row wins), then one map per row. Both steps aggregate
-    map-side, and a row is bounded by the sheet's column count.
+    Cells are mapped and parsed by array functions inside their row, so nothing
+    is shuffled. When two headers of a layout map to one field, the first in the
+    row wins.
     """
-    cells = parsed_cells(rows)
-    first = cells.where(F.col("field").isNotNull()).groupBy(*ROW_COLUMNS, "field").agg(
-        F.min_by("v", "pos").alias("v"))
-    per_row = first.groupBy(*ROW_COLUMNS).agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "v"))).alias("_m"))
-    all_rows = cells.select(*ROW_COLUMNS).dropDuplicates(["upload_id", "sheet_row"])
-    joined = all_rows.join(per_row.select("upload_id", "sheet_row", "_m"), ["upload_id", "sheet_row"], "left")
-    return joined.select(*ROW_COLUMNS, *[F.try_element_at("_m", F.lit(f)).alias(f) for f in FIELDS])
+    with_l = with_layout(rows) if "layout" not in rows.columns else rows
+    fields = _header_field_map()
+    named = F.transform("cells", lambda c: F.struct(
+        F.try_element_at(fields, F.concat(F.col("layout"), F.lit(_SEP), c["header"])).alias("field"),
+        c["kind"].alias("kind"), c["text"].alias("text"), c["header"].alias("header")))
+    known = with_l.select(
+        *[c for c in ROW_COLUMNS if c != "n_cells"], F.coalesce(F.size("cells"), F.lit(0)).alias("n_cells"),
+        F.filter(named, lambda c: c["field"].isNotNull()).alias("_known"),
+    )
+    read = known.select(*ROW_COLUMNS, F.col("_known.field").alias("_fields"), _readings(F.col("_known"), F.col("layout")).alias("_cells"))
+    return read.select(*ROW_COLUMNS, *[
+        F.get("_cells", (F.array_position("_fields", F.lit(f)) - 1).cast("int")).alias(f) for f in FIELDS])
 
 
 def cells_long(rows: DataFrame) -> DataFrame:
