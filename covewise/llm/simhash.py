@@ -51,13 +51,14 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, bits`` for every row; the 64 bits as a signed number."""
+    """``doc_id, text_hash, bits`` for every row; the 64 bits as a signed number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(t.as_py() or b"", shingle_words) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.record_batch({"doc_id": batch.column(0), "bits": bits.view(np.int64)})
+            bits = np.array([fingerprint(t.as_py() or b"", shingle_words) for t in batch.column(2)], dtype=np.uint64)
+            yield pa.record_batch({"doc_id": batch.column(0), "text_hash": batch.column(1), "bits": bits.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary")).mapInArrow(
+        run, "doc_id long, text_hash long, bits long")
 
 
 def chained(diff: np.ndarray, distance: int, length: int = SEGMENTS) -> np.ndarray:
@@ -156,7 +157,7 @@ def file_keys(distance: int) -> list[int]:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id, fingerprint, component_id``: the smallest id reachable over links of at most ``distance`` bits (5 at most).
+    """``doc_id, fingerprint, component_id, text_hash``: the smallest id reachable over links of at most ``distance`` bits (5 at most).
 
     Texts without words, missing ones included, share the fingerprint zero.
     """
@@ -174,16 +175,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     edges = ends.join(first, "bits").select(F.col("first_doc").alias("rec"), "tok")
     labels = connected_components(edges, edges.select("rec"))
     grouped = first.join(labels, F.col("first_doc") == F.col("rec"), "left").select("bits", F.coalesce("lab", "first_doc").alias("component_id"))
-    return marked.join(grouped, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+    return marked.join(grouped, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id", "text_hash")
 
 
 def keep_first_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """The rows of ``docs``, with all columns, whose id is the smallest of its near-duplicate group.
 
     Rows without an id are kept, since nothing tells which of them came first.
+    Where rows share an id, each text is judged by its own group, so a text that
+    stands nowhere else is never lost; rows equal in id and text stay together.
     """
-    others = near_duplicates(docs, shingle_words, distance).where(F.col("doc_id") != F.col("component_id")).select("doc_id").dropDuplicates()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    groups = near_duplicates(docs, shingle_words, distance)
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_text")).dropDuplicates()
+    return docs.join(others, (docs["doc_id"] == others["other_id"]) & (F.xxhash64(docs["text"]) == others["other_text"]), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

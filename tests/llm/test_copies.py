@@ -54,6 +54,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    long, other = " ".join(f"w{k}" for k in range(60)), " ".join(f"v{k}" for k in range(60))
+    rows = [(3, long, 1), (5, long, 2), (5, other, 3), (None, long, 4), (7, None, 5), (8, "", 6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _id int")
+    kept = keep_first_of_each_group(df)
+    assert kept.columns == df.columns and sorted(r[2] for r in kept.collect()) == [1, 3, 4, 5]
+
+
 def test_large_files_lose_no_link(monkeypatch):
     monkeypatch.setattr(simhash, "PAIRWISE", 20)
     rng = random.Random(9)
