@@ -74,11 +74,15 @@ def scan_text(text: str | None) -> dict:
     for phrase, label in PHRASES.items():
         at = framed.find(b" " + phrase + b" ")
         while at >= 0:
-            places.append((framed.count(b" ", 0, at), label))
+            places.append((at, label))
             at = framed.find(b" " + phrase + b" ", at + 1)
-    word = lambda at: words.count(b" ", 0, at)
-    found = [{"label": n.label, "start": word(a), "end": word(b) + 1, "errors": e, "score": 1 - e / n.size} for n in _NOTICES for a, b, e in n.find(words)]
-    return {"n_words": len(pieces), "places": [{"word": w, "label": x} for w, x in sorted(places)], "notices": found}
+    notices = [(n, *place) for n in _NOTICES for place in n.find(words)]
+    word, number, last = {}, 0, 0  # number of the word at each byte that matters
+    for at in sorted({at for at, _ in places} | {at for _, a, b, _ in notices for at in (a, b)}):
+        word[at] = number = number + words.count(b" ", last, at)
+        last = at
+    found = [{"label": n.label, "start": word[a], "end": word[b] + 1, "errors": e, "score": 1 - e / n.size} for n, a, b, e in notices]
+    return {"n_words": len(pieces), "places": [{"word": word[at], "label": x} for at, x in sorted(places)], "notices": found}
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -46,10 +46,12 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
             continue
         done[rule] = m.end()
         if len(m[m.lastindex or 0]) >= least:
-            start = len(data[: m.start()].decode())
-            found.append((kind, start, start + len(m[0])))
-    order = list(RULES)
-    return sorted(found, key=lambda s: (s[1], order.index(s[0])))
+            found.append((m.start(), rule, kind, len(m[0])))
+    spans, chars, last = [], 0, 0
+    for at, _, kind, size in sorted(found):  # from bytes to characters; a secret is ASCII
+        chars, last = chars + len(data[last:at].decode()), at
+        spans.append((kind, chars, chars + size))
+    return spans
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
