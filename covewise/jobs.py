@@ -7,6 +7,8 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,12 @@ from covewise.operators import dedup as dd
 from covewise.operators import dimensions as dims
 from covewise.operators import facts
 from covewise.operators import marts
+from covewise.operators import reports
 from covewise.operators import staging
 from covewise.sources.tables import Tables
 from covewise.operators import changes as ch
 from covewise.plans import sync
-from covewise.session import new_run_dir
+from covewise.session import ensure_checkpoint_dir, new_run_dir
 from covewise.sources.tables import table_path
 from covewise.streaming import change_stream as cs
 from covewise.operators import checks as chk
@@ -99,7 +102,10 @@ def _fct_contracts(t: Tables) -> DataFrame:
 
 
 def fct_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _fct_contracts(Tables(spark, base_dir)).select(*facts.FCT_CONTRACTS_COLUMNS)
+    """One row per de-duplicated object with its keys and amounts; the table is stored with its load time."""
+    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stored = _stored(spark, wh.stamp(_fct_contracts(Tables(spark, base_dir)), loaded_at), "fct_contracts")
+    return stored.select(*facts.FCT_CONTRACTS_COLUMNS)
 
 
 def fct_claims(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,10 +162,35 @@ def claim_profile_direct(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.claim_profile_direct(t.claims, t.contract_headers, t.person_objects)
 
 
-# -- change capture ---------------------------------------------------------------
+# -- reports ------------------------------------------------------------------------
+
+def product_loss_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Premium against claims paid per insurance type, provider and start year."""
+    t = Tables(spark, base_dir)
+    cols = ["insurance_type", "company_provider_name", "start_date", "fee_insurance", "contract_object_id"]
+    return reports.product_loss_ratio(_dedup(t, cols), staging.stg_claims(t.claims))
+
+
+def sales_channel_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contracts, objects, premium and commission per sales company, branch and quarter."""
+    t = Tables(spark, base_dir)
+    return reports.sales_channel_performance(_dedup(t, ["contract_id", "fee_insurance"]), staging.stg_contracts(t.contract_headers))
+
 
+def channel_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of the offline data the online system already holds."""
+    return reports.channel_overlap(_stg_objects(Tables(spark, base_dir)))
 
 
+def customer_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contracts, objects, premium, claims and payouts per buyer. The contract fact is stored, as it is read twice."""
+    t = Tables(spark, base_dir)
+    fact = _stored(spark, _fct_contracts(t), "fct_contracts")
+    return reports.customer_portfolio(staging.stg_contracts(t.contract_headers), fact, facts.fct_claims(staging.stg_claims(t.claims), fact))
+
+
+# -- change capture ---------------------------------------------------------------
+
 def route_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each routed change message with its landing table and key column."""
     return ch.route_topics(Tables(spark, base_dir).change_events, spark)
@@ -191,6 +222,16 @@ def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.dead_letters(parsed)
 
 
+def refused_inserts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inserts and snapshots that a landing table refuses; they also go to the dead-letter store."""
+    ensure_checkpoint_dir(spark)
+    # parsed once: the check of each required column would otherwise repeat the parsing
+    refused = ch.refused_messages(_parsed_distinct(spark, base_dir).checkpoint()).checkpoint()
+    store = f"{new_run_dir(spark, 'dead-letters')}/messages"
+    refused.withColumn("error_type", F.lit("refused_insert")).write.json(store)
+    return refused
+
+
 def change_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of change messages per topic by operation and failure."""
     msgs = ch.with_routes(ch.distinct_messages(Tables(spark, base_dir).change_events), spark)

@@ -306,6 +306,27 @@ def refused_inserts(typed: DataFrame, landing: Landing) -> DataFrame:
     return typed.where("refused").select("topic", "partition", "offset", F.lit("refused_insert").alias("error_type"), missing.alias("refused_column"))
 
 
+def refused_messages(parsed: DataFrame) -> DataFrame:
+    """The messages behind :func:`refused_inserts`, for all landing tables in one pass.
+
+    ``missing_column`` is the first required column that is absent, NULL or does not decode.
+    """
+    kinds = {f: landing.schema[f].dataType for landing in LANDINGS.values() for f in landing.required}
+    times = [f for f, kind in kinds.items() if isinstance(kind, (T.TimestampNTZType, T.DateType))]
+    message = [F.col("topic").alias("original_topic"), "partition", "offset", "op", "key_value"]
+    usable = parsed.where(F.col("error_type").isNull() & F.col("op").isin("c", "r"))
+    # in stages, so that no field is read or decoded more than once
+    raw = usable.select(*message, "landing", F.col("value").alias("message_value"), *[_field(F.col("image"), f).alias(f"_r_{f}") for f in kinds])
+    led = raw.select("*", *[json_lead(F.col(f"_r_{f}")).alias(f"_l_{f}") for f in times])
+    lacks = [F.when(decode_field(F.col(f"_r_{f}"), kind, F.col(f"_l_{f}") if f in times else None).isNull(), F.lit(f)).alias(f"_m_{f}")
+             for f, kind in kinds.items()]
+    checked = led.select("original_topic", "partition", "offset", "op", "key_value", "landing", "message_value", *lacks)
+    missing = F.coalesce(*[F.when(F.col("landing") == x.name, F.coalesce(*[F.col(f"_m_{f}") for f in x.required])) for x in LANDINGS.values()])
+    # an outer explode keeps the filter above it from repeating the decoding below
+    found = checked.select("original_topic", "partition", "offset", "op", "key_value", F.explode_outer(F.array(missing)).alias("missing_column"), "message_value")
+    return found.where(F.col("missing_column").isNotNull())
+
+
 def apply_changes(state: DataFrame, changes: DataFrame, landing: Landing,
                   loaded_at: dt.datetime | None = None, stamp_created: bool = True) -> DataFrame:
     """Apply typed changes to a landing table; returns the new table.

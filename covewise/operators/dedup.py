@@ -30,6 +30,16 @@ def pick_one(df: DataFrame, keys: list[str], order: list[Column], columns: list[
     return df.groupBy(*keys).agg(F.min_by(row, F.struct(*order)).alias("_row")).select("_row.*")
 
 
+def winner_order() -> list[Column]:
+    """Sort parts that put the object to keep first among those with one business key."""
+    return [
+        F.when(F.col("source_type") == "online", 0).otherwise(1),
+        *newest_first(F.col("modified_at")),
+        F.col("contract_object_id"),
+        F.col("insurance_type"),
+    ]
+
+
 def dedup_objects(objects: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One object per business key: online before offline, then newest, then smallest id.
 
@@ -37,16 +47,10 @@ def dedup_objects(objects: DataFrame, columns: list[str] | None = None) -> DataF
     ``columns`` limits the carried columns to what the caller needs (Catalyst
     cannot prune fields inside the aggregate's row struct by itself).
     """
-    order = [
-        F.when(F.col("source_type") == "online", 0).otherwise(1),
-        *newest_first(F.col("modified_at")),
-        F.col("contract_object_id"),
-        F.col("insurance_type"),
-    ]
     keep = columns or OBJECT_COLUMNS
     carried = [c for c in keep if c not in BUSINESS_KEY]
     row = F.struct(*[F.col(c) for c in carried])
-    picked = objects.groupBy(*BUSINESS_KEY).agg(F.min_by(row, F.struct(*order)).alias("_row"))
+    picked = objects.groupBy(*BUSINESS_KEY).agg(F.min_by(row, F.struct(*winner_order())).alias("_row"))
     return picked.select(*[F.col(c) if c in BUSINESS_KEY else F.col("_row")[c].alias(c) for c in keep])
 
 

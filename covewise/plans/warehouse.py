@@ -85,7 +85,8 @@ class Warehouse:
         return {t: self.read(t) for t in TABLE_ORDER}
 
 
-def _stamp(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def stamp(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Add the load time as ``etl_loaded_at``."""
     return df.withColumn("etl_loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
 
 
@@ -120,14 +121,14 @@ def full_refresh(spark: SparkSession, landing: dict[str, DataFrame], root: str,
         lambda: wh.write("dim_product", dims.dim_product(d)),
         lambda: wh.write("dim_sales_channel", dims.dim_sales_channel(stg_c)),
         lambda: wh.write("dim_date", dims.dim_date(spark)),
-        lambda: wh.write("fct_contracts", _stamp(facts.fct_contracts(d, stg_c), loaded_at)),
+        lambda: wh.write("fct_contracts", stamp(facts.fct_contracts(d, stg_c), loaded_at)),
     )
     fcl, _ = in_parallel(
-        lambda: wh.write("fct_claims", _stamp(facts.fct_claims(stg_cl, fct), loaded_at)),
-        lambda: wh.write("dm_contract_summary", _stamp(marts.dm_contract_summary(
+        lambda: wh.write("fct_claims", stamp(facts.fct_claims(stg_cl, fct), loaded_at)),
+        lambda: wh.write("dm_contract_summary", stamp(marts.dm_contract_summary(
             fct, customers, insured, products, channels, dates), loaded_at)),
     )
-    wh.write("dm_profiling_analysis", _stamp(marts.dm_profiling_analysis(fcl, insured, products, dates), loaded_at))
+    wh.write("dm_profiling_analysis", stamp(marts.dm_profiling_analysis(fcl, insured, products, dates), loaded_at))
     tables = wh.tables()
     if run_data_checks:
         wh.write("run_checks", chk.run_checks(spark, check_tables(tables, landing), chk.warehouse_suite()))
@@ -190,15 +191,15 @@ def incremental_refresh(spark: SparkSession, landing: dict[str, DataFrame], prev
         lambda: incremental("dim_insured_person", lambda hw: dims.dim_insured_person(since(d, hw), as_of)),
         lambda: wh.write("dim_product", dims.dim_product(d)),
         lambda: wh.write("dim_sales_channel", dims.dim_sales_channel(stg_c)),
-        lambda: incremental("fct_contracts", lambda hw: _stamp(facts.fct_contracts(since(d, hw), stg_c), loaded_at)),
+        lambda: incremental("fct_contracts", lambda hw: stamp(facts.fct_contracts(since(d, hw), stg_c), loaded_at)),
     )
     report += [("dim_product", "full", None), ("dim_sales_channel", "full", None), ("dim_date", "unchanged", None)]
     fcl, _ = in_parallel(
-        lambda: incremental("fct_claims", lambda hw: _stamp(facts.fct_claims(since(stg_cl, hw), fct), loaded_at)),
-        lambda: incremental("dm_contract_summary", lambda hw: _stamp(marts.dm_contract_summary(
+        lambda: incremental("fct_claims", lambda hw: stamp(facts.fct_claims(since(stg_cl, hw), fct), loaded_at)),
+        lambda: incremental("dm_contract_summary", lambda hw: stamp(marts.dm_contract_summary(
             since(fct, hw), customers, insured, products, channels, dates), loaded_at)),
     )
-    incremental("dm_profiling_analysis", lambda hw: _stamp(marts.dm_profiling_analysis(
+    incremental("dm_profiling_analysis", lambda hw: stamp(marts.dm_profiling_analysis(
         since(fcl, hw), insured, products, dates), loaded_at))
     d.unpersist()
     order = {t: i for i, t in enumerate(TABLE_ORDER)}
@@ -249,5 +250,5 @@ def reconciling_refresh(spark: SparkSession, landing: dict[str, DataFrame], prev
     rebuilt = fresh.join(changed, fresh["contract_id"].eqNullSafe(changed["_cid"]), "left_semi")
     out = keep.unionByName(rebuilt.select(*cols))
     path = f"{root.rstrip('/')}/warehouse/fct_contracts"
-    _stamp(out, loaded_at).write.mode("errorifexists").parquet(path)
+    stamp(out, loaded_at).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(*cols)
