@@ -117,7 +117,7 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
                                 "value": pa.array(put(x.value, np.float32), pa.binary())})
 
     # the sample is bounded, so it may be broadcast and its vectors collected
-    known = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "n_chars", "quality")
+    known = docs.select("doc_id", "text", "n_chars").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "n_chars", "quality")
     got = _vectors(known, pack, "quality double, feature binary, value binary").collect()
     feature = [np.frombuffer(r.feature, np.int32) for r in got]
     x = Rows(len(got), np.repeat(np.arange(len(got)), [len(f) for f in feature]).astype(np.int64),

@@ -67,5 +67,7 @@ def test_classifier_on_held_out_documents(spark):
     got = {r.doc_id: r.score for r in score_documents(docs, fit_on_sample(docs, labels)).collect()}
     assert len(got) == 302 and all(0 <= s <= 1 for s in got.values())
     assert np.mean([(got[r[0]] > 0.5) == r[3] for r in made[200:]]) > 0.97
+    clashing = docs.selectExpr("*", "'x' as quality", "0.5 as score")  # columns named like those of labels and result
+    assert {r.doc_id: r.score for r in score_documents(clashing, fit_on_sample(clashing, labels)).collect()}.keys() == got.keys()
     untrained = score_documents(docs, fit_on_sample(docs, labels.limit(0)))
     assert untrained.count() == 302
