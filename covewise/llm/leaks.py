@@ -1,34 +1,28 @@
-"""Benchmark passages in a corpus, found with SimHash windows and checked exactly.
+"""Benchmark passages in a corpus, by the similarity of every window.
 
 A passage leaks if some window of a document, as long as a benchmark item, has
 a weighted similarity of 0.8 or more to the item: the five-word shingles that
-both hold, by how often, over all that either holds.
+both hold, by how often, over all that either holds. A document shorter than the
+item is one window.
 
-1. Windows are laid wherever a document has a shingle of an item, aligned with it
-   and as long as that item. A window that shares nothing with any item can't be
-   similar to one, so the number of windows follows the leaks and not the corpus.
-2. Every window gets a 64-bit SimHash of its shingles. Fingerprints are looked up
-   by eight blocks of eight bits, an item being filed under each block's value and
-   all values one bit away. If two fingerprints differ in 15 bits at most, some
-   block differs in one at most, so no item within that radius is missed.
-3. For the candidates within the radius the similarity is computed exactly.
+No window is built. A shingle that an item holds c times counts in a window only
+if fewer than c equal ones stand before it there, so each occurrence counts for
+one range of window starts. Summing up where these ranges begin and end gives the
+exact number of shared shingles for every window, in whatever order the parts of
+the passage stand. The work follows the shingles shared with items.
 
 Everything is done with DataFrame functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covewise.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 15
-BLOCKS = 8
 BROADCAST_ROWS = 1_000_000  # of two dozen bytes each
 SPACE = "[ \\t-\\r]+"
 
@@ -42,23 +36,25 @@ def shingle_hashes(text: Column, words: int = SHINGLE_WORDS) -> Column:
     return F.flatten(F.transform(F.array(hashed), lambda h: F.transform(starts, lambda i: F.xxhash64(F.slice(h, i, words)))))
 
 
-def _fingerprints(windows: DataFrame, key: str) -> DataFrame:
-    """``key, bits``: per group of shingles, the bits set in at least half of the hashes."""
-    votes = [F.sum(F.getbit("hash", F.lit(k)).cast("int")).alias(f"v{k}") for k in range(64)]
-    counted = windows.select(key, F.explode("hashes").alias("hash")).groupBy(key).agg(F.count("*").alias("n"), *votes)
-    bits = [F.when(F.col(f"v{k}") * 2 >= F.col("n"), F.lit(1 << k if k < 63 else -(1 << 63))).otherwise(F.lit(0)).cast("long") for k in range(64)]
-    return counted.select(key, reduce(lambda a, b: a.bitwiseOR(b), bits).alias("bits"))
-
-
-def _block(bits: Column, k: int) -> Column:
-    return F.shiftright(bits, 8 * k).bitwiseAND(F.lit(255))
+def _most_shared(held: DataFrame) -> DataFrame:
+    """``shared, from`` per document row and item: the window with the most shared shingles, the first of equal ones.
 
-
-def similarity(a: Column, b: Column) -> Column:
-    """Shingles in both lists over those in either, each as often as it occurs."""
-    count = lambda items, x: F.size(F.filter(items, lambda y: y == x))
-    shared = F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, x: n + F.least(count(a, x), count(b, x)))
-    return shared / (F.size(a) + F.size(b) - shared)
+    ``held`` has a row per shingle of a document that an item holds too.
+    """
+    pair = ["doc_id", "row", "item", "length", "n"]  # n and length: shingles of the document and of the item
+    last = F.greatest(F.col("n") - F.col("length"), F.lit(0))
+    # the occurrence that pushes this one over the item's count, if a window holds both
+    before = lambda k: F.when(k >= F.col("times"), F.get("places", k - F.col("times"))).otherwise(F.lit(-1))
+    ranges = F.transform("places", lambda at, k: F.struct(
+        F.greatest(before(k) + 1, at - F.col("length") + 1, F.lit(0)).alias("first"), F.least(at, last).alias("last")))
+    counted = held.groupBy(*pair, "hash", "times").agg(F.sort_array(F.collect_set("at")).alias("places")).select(
+        *pair, F.explode(F.filter(ranges, lambda r: r["first"] <= r["last"])).alias("range"))
+    steps = counted.select(*pair, F.explode(F.array(
+        F.struct(F.col("range.first").alias("from"), F.lit(1).alias("step")),
+        F.struct((F.col("range.last") + 1).alias("from"), F.lit(-1).alias("step")))).alias("at")).groupBy(*pair, "at.from").agg(F.sum("at.step").alias("step"))
+    shared = F.sum("step").over(Window.partitionBy(*pair).orderBy("from"))
+    return steps.withColumn("shared", shared).groupBy(*pair).agg(F.max(F.struct("shared", -F.col("from"))).alias("best")).select(
+        *pair, "best.shared", (-F.col("best.col2")).alias("from"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -68,38 +64,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY)
     missing texts. Rows that share an id count as one document or item.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    items = benchmark.select("item_id", shingle_hashes(F.col("text")).alias("hashes")).where(F.size("hashes") > 0).withColumn(
-        "item", F.xxhash64("item_id", "hashes")).dropDuplicates(["item"]).checkpoint()
+    items = benchmark.select("item_id", shingle_hashes(F.col("text")).alias("hashes")).where(F.size("hashes") > 0).select(
+        "item_id", F.xxhash64("item_id", "hashes").alias("item"), "hashes").dropDuplicates(["item"]).checkpoint()
     small = lambda df: F.broadcast(df) if df.count() <= BROADCAST_ROWS else df  # else Spark joins by shuffle
+    anchors = items.select("item", F.size("hashes").alias("length"), F.explode("hashes").alias("hash")).groupBy("item", "length", "hash").agg(
+        F.count("*").cast("int").alias("times")).checkpoint()
 
-    anchors = items.select(F.size("hashes").alias("length"), F.posexplode("hashes").alias("offset", "hash")).dropDuplicates().checkpoint()
     # an outer explode: for the other, Spark would add a filter that hashes every text once more
-    hashes = shingle_hashes(F.col("text")).alias("hashes")
-    met = docs.select("doc_id", hashes).select("doc_id", F.posexplode_outer("hashes").alias("at", "hash")).join(small(anchors), "hash")
-    spots = met.select("doc_id", (F.col("at") - F.col("offset")).alias("from"), "length").dropDuplicates().groupBy("doc_id").agg(
-        F.collect_list(F.struct("from", "length")).alias("spots")).checkpoint()  # as many as the document's words and items allow
-
-    # a window that would stick out of the document is moved inside
-    start = F.greatest(F.lit(0), F.least(F.col("spot.from"), F.size("hashes") - F.col("spot.length")))
-    windows = docs.select("doc_id", "text").join(spots, "doc_id").select("doc_id", hashes, "spots").select(
-        "doc_id", "hashes", F.explode_outer("spots").alias("spot")).select(
-        "doc_id", start.alias("from"), F.col("spot.length").alias("length"), F.slice("hashes", start + 1, F.col("spot.length")).alias("hashes"),
-    ).withColumn("window", F.xxhash64("doc_id", "from", "length", "hashes")).dropDuplicates(["window"]).checkpoint()
-
-    flips = [0, *(1 << k for k in range(8))]
-    filed = _fingerprints(items, "item").select("item", F.col("bits").alias("item_bits"), F.explode(F.array(*[
-        F.struct(F.lit(k).alias("block"), _block(F.col("bits"), k).bitwiseXOR(F.lit(f)).alias("value")) for k in range(BLOCKS) for f in flips])).alias("key"))
-    filed = filed.join(items.select("item", F.size("hashes").alias("length")), "item").checkpoint()
-    looked = windows.select("window", "length").join(_fingerprints(windows, "window"), "window").select("window", "length", "bits", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("block"), _block(F.col("bits"), k).alias("value")) for k in range(BLOCKS)])).alias("key"))
-    near = looked.join(small(filed), ["key", "length"]).where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-    pairs = near.select("window", "item").dropDuplicates()
-
-    sides = pairs.join(windows, "window").join(items.select("item", "item_id", F.col("hashes").alias("item_hashes")), "item")
-    scored = sides.withColumn("similarity", similarity(F.col("hashes"), F.col("item_hashes"))).where(F.col("similarity") >= least)
-    best = F.max(F.struct("similarity", -F.col("from"), "length")).alias("best")
-    return scored.groupBy("doc_id", "item_id").agg(best).select(
-        "doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("first_word"), (F.col("best.length") + SHINGLE_WORDS - 1).alias("n_words"))
+    held = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), shingle_hashes(F.col("text")).alias("hashes")).select(
+        "doc_id", "row", F.size("hashes").alias("n"), F.posexplode_outer("hashes").alias("at", "hash")).join(small(anchors), "hash")
+    window = F.least("n", "length")
+    scored = _most_shared(held).withColumn("similarity", F.col("shared") / (window + F.col("length") - F.col("shared"))).where(F.col("similarity") >= least)
+    best = F.max(F.struct("similarity", -F.col("from"), window.alias("size"))).alias("best")
+    return scored.join(small(items.select("item", "item_id")), "item").groupBy("doc_id", "item_id").agg(best).select(
+        "doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("first_word"), (F.col("best.size") + SHINGLE_WORDS - 1).alias("n_words"))
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -96,6 +96,41 @@ def test_leaks(spark):
     assert find_leaks(docs.limit(0), bench).count() == 0 and find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def best_windows(docs, items):
+    """Similarity of the best window of each document and item that reach 0.8, by trying every window."""
+    cut = lambda t: [tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)]
+    out = {}
+    for j, item in items:
+        want = Counter(cut(item))
+        for i, text in docs:
+            all_of = cut(text)
+            for k in range(max(1, len(all_of) - want.total() + 1)):
+                window = Counter(all_of[k : k + want.total()])
+                share = (window & want).total() / (window | want).total()
+                if share >= max(0.8, out.get((i, j), 0)):
+                    out[i, j] = share
+    return out
+
+
+def test_leaks_are_found_in_any_order_of_their_parts(spark):
+    rng = random.Random(12)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    items, docs = [], []
+    for k in range(12):
+        item = text(rng.randint(45, 60))
+        half, quarter = len(item) // 2, len(item) // 4
+        items.append((k, " ".join(item)))
+        for parts in (item[half:] + item[:half], item[quarter:] + item[:quarter], item[half:] + item):
+            docs.append((len(docs), " ".join(text(rng.randint(0, 30)) + parts + text(rng.randint(0, 30)))))
+    a, b, c = text(12), text(15), text(15)  # a repeated part: the passage starts within a longer run of known shingles
+    items += [(20, " ".join(a + b + a + c)), (21, " ".join(text(3) * 12))]
+    docs += [(100, " ".join(b + a + b + a + c)), (101, " ".join(items[-1][1].split()[1:] * 3)), (102, " ".join(a + b + a + c[:-4]))]
+    want = best_windows(docs, items)
+    assert len(want) > 30
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in got} == {k: round(v, 9) for k, v in want.items()}
+
+
 def test_shards_have_equal_bytes_and_keep_copies_together(spark):
     rng = random.Random(7)
     texts = ["w" * rng.randint(0, 400) + rng.choice(["é", "\n", "x\ny"]) * rng.randint(0, 9) for _ in range(3000)]
