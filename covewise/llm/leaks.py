@@ -57,12 +57,12 @@ def _most_shared(held: DataFrame) -> DataFrame:
         *pair, "best.shared", (-F.col("best.col2")).alias("from"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``doc_id, item_id, similarity, first_word, n_words``: the best window of each document and item that match.
+def _row_key(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["doc_id"], docs["text"])
 
-    Items shorter than five words have no shingle and match nothing; so do
-    missing texts. Rows that share an id count as one document or item.
-    """
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
+    """The columns of ``find_leaks`` and ``unnamed``, the key of a row without an id."""
     ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark.select("item_id", shingle_hashes(F.col("text")).alias("hashes")).where(F.size("hashes") > 0).select(
         "item_id", F.xxhash64("item_id", "hashes").alias("item"), "hashes").dropDuplicates(["item"]).checkpoint()
@@ -71,18 +71,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY)
         F.count("*").cast("int").alias("times")).checkpoint()
 
     # an outer explode: for the other, Spark would add a filter that hashes every text once more
-    held = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), shingle_hashes(F.col("text")).alias("hashes")).select(
+    held = docs.select("doc_id", _row_key(docs).alias("row"), shingle_hashes(F.col("text")).alias("hashes")).select(
         "doc_id", "row", F.size("hashes").alias("n"), F.posexplode_outer("hashes").alias("at", "hash")).join(small(anchors), "hash")
     window = F.least("n", "length")
     scored = _most_shared(held).withColumn("similarity", F.col("shared") / (window + F.col("length") - F.col("shared"))).where(F.col("similarity") >= least)
     best = F.max(F.struct("similarity", -F.col("from"), window.alias("size"))).alias("best")
-    return scored.join(small(items.select("item", "item_id")), "item").groupBy("doc_id", "item_id").agg(best).select(
-        "doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("first_word"), (F.col("best.size") + SHINGLE_WORDS - 1).alias("n_words"))
+    return scored.join(small(items.select("item", "item_id")), "item").groupBy(
+        "doc_id", F.when(F.col("doc_id").isNull(), F.col("row")).alias("unnamed"), "item_id").agg(best).select(
+        "doc_id", "unnamed", "item_id", "best.similarity", (-F.col("best.col2")).alias("first_word"), (F.col("best.size") + SHINGLE_WORDS - 1).alias("n_words"))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``doc_id, item_id, similarity, first_word, n_words``: the best window of each document and item that match.
+
+    Items shorter than five words have no shingle and match nothing; so do
+    missing texts. Rows that share an id count as one document or item. Rows
+    without an id are documents of their own, told apart by their texts; their
+    leaks are reported with a null ``doc_id``.
+    """
+    return _leaks(docs, benchmark, least).drop("unnamed")
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all columns, whose document holds no benchmark passage."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").dropDuplicates(), "doc_id", "left_anti").select(*docs.columns)
+    found = _leaks(docs, benchmark, SIMILARITY).select(F.col("doc_id").alias("leaking"), "unnamed").dropDuplicates()
+    unnamed = F.when(docs["doc_id"].isNull(), _row_key(docs))
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["leaking"]) & unnamed.eqNullSafe(found["unnamed"]), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -131,6 +131,18 @@ def test_leaks_are_found_in_any_order_of_their_parts(spark):
     assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in got} == {k: round(v, 9) for k, v in want.items()}
 
 
+def test_documents_without_an_id_are_judged_by_their_own_text(spark):
+    rng = random.Random(5)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    item = text(30)
+    rows = [(None, f"{text(9)} {item}", 1), (None, text(50), 2), (None, item, 3), (None, None, 4), (0, text(50), 5), (7, item, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, unnamed int")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted((r.doc_id or 0, r.item_id, r.first_word) for r in find_leaks(docs, bench).collect()) == [(0, 1, 0), (0, 1, 9), (7, 1, 0)]
+    kept = drop_leaking_documents(docs, bench)
+    assert kept.columns == docs.columns and sorted(r[2] for r in kept.collect()) == [2, 4, 5]
+
+
 def test_shards_have_equal_bytes_and_keep_copies_together(spark):
     rng = random.Random(7)
     texts = ["w" * rng.randint(0, 400) + rng.choice(["é", "\n", "x\ny"]) * rng.randint(0, 9) for _ in range(3000)]
