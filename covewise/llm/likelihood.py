@@ -6,6 +6,9 @@ over all documents, one over those that strict rules accept as prose. A
 document's score is the log-likelihood ratio of the two, per n-gram, so that
 length does not matter. It is kept if plain length and repetition rules pass and
 the score reaches a fixed threshold; nothing is drawn at random.
+
+In scripts without spaces between words, such as Chinese or Thai, two characters
+count as a word in these rules. The counts in the result are of white-space words.
 """
 
 from __future__ import annotations
@@ -17,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covewise.llm.structure import describe, per_text
+from covewise.llm.structure import describe, per_text, repeated_words, unspaced_characters
 from covewise.llm.words import Words, batch_words
 
 BUCKET_BITS = 16
 THRESHOLD = -0.5
 SMOOTHING = 1.0
+WORD_CHARACTERS = 2  # of a script without spaces
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 VERDICT = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, score double"
 
@@ -40,10 +44,20 @@ def _buckets(w: Words) -> tuple[np.ndarray, np.ndarray]:
     return bucket, inside
 
 
+def measure(w: Words) -> dict[str, np.ndarray]:
+    """The counts of ``describe``, and the length and the repeated part of each text in words of any script."""
+    counts, single = describe(w), unspaced_characters(w)
+    length, repeated = counts["n_words"], counts["n_repeat_words"]
+    if len(single.start):
+        length = length + single.per_text() // WORD_CHARACTERS
+        repeated = repeated + repeated_words(single, 3 * WORD_CHARACTERS) // WORD_CHARACTERS
+    return counts | {"length": length, "repeated": repeated}
+
+
 def reads_as_prose(counts: dict[str, np.ndarray]) -> np.ndarray:
     """Strict rules that pick the trusted documents."""
-    n = counts["n_words"]
-    return ((n >= 50) & (200 * counts["n_symbols"] <= n) & (10 * counts["n_repeat_words"] <= n) & (counts["n_dup_lines"] == 0)
+    n = counts["length"]
+    return ((n >= 50) & (200 * counts["n_symbols"] <= n) & (10 * counts["repeated"] <= n) & (counts["n_dup_lines"] == 0)
             & (2 * counts["n_capitals"] <= n) & (counts["word_chars"] <= 12 * n) & (2 * counts["n_marks"] <= n))
 
 
@@ -54,7 +68,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for _, _, w in batch_words(batch.column(0)):
                 bucket, inside = _buckets(w)
-                prose = np.repeat(reads_as_prose(describe(w)), np.diff(w.bounds))[: len(bucket)]
+                prose = np.repeat(reads_as_prose(measure(w)), np.diff(w.bounds))[: len(bucket)]
                 raw += np.bincount(bucket[inside], minlength=len(raw))
                 trusted += np.bincount(bucket[inside & prose], minlength=len(raw))
         at = np.flatnonzero(raw)
@@ -77,13 +91,13 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
 
 def judge(w: Words, ratios: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
     """The columns of VERDICT after ``doc_id`` for a run of texts."""
-    counts = describe(w)
+    counts = measure(w)
     bucket, inside = _buckets(w)
     value = np.zeros(len(w.data))
     value[: len(bucket)] = np.where(inside, ratios[bucket], 0)
     grams = np.maximum(np.diff(w.bounds) - 3, 0)
     score = per_text(value, w.bounds) / np.maximum(grams, 1)
-    failed = (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
+    failed = (counts["length"] < 50) | (100 * counts["repeated"] > 50 * counts["length"])
     return {k: counts[k].astype(np.int64) for k in BASE} | {"base_failed": failed, "kept": ~failed & (score >= threshold), "score": score}
 
 

@@ -7,6 +7,8 @@ import numpy as np
 from covewise.llm.words import Words, hash_ranges, mix, whole_windows, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
+#: Code points of scripts that put no space between words: Thai to Burmese, Khmer, Tai and Balinese, Chinese and Japanese, Javanese and Cham, wide forms.
+UNSPACED = [(0x0E00, 0x1080), (0x1780, 0x1800), (0x1940, 0x1AC0), (0x1B00, 0x1B80), (0x2E80, 0xA4C0), (0xA980, 0xAB00), (0xF900, 0xFB00), (0xFF00, 0xFFC0)]
 
 
 def _is(data: np.ndarray, chars: bytes) -> np.ndarray:
@@ -46,6 +48,19 @@ def repeated_words(w: Words, width: int = 3) -> np.ndarray:
     return np.bincount(w.text[np.cumsum(edge)[: len(w.start)] > 0], minlength=w.texts)
 
 
+def unspaced_characters(w: Words) -> Words:
+    """The characters of scripts without spaces between words, each as a word of its own."""
+    blocks = np.zeros(1 << 10, dtype=bool)  # of 64 code points, which share all bytes but the last
+    for first, end in UNSPACED:
+        blocks[first >> 6 : end >> 6] = True
+    at = np.flatnonzero(w.data >= 0xE0)
+    lead, second = w.data[at].astype(np.int64), w.data[np.minimum(at + 1, len(w.data) - 1)].astype(np.int64) & 63
+    # of the characters of four bytes, those from U+20000 on are Chinese
+    start = at[np.where(lead >= 0xF0, (lead == 0xF0) & (second >= 32), blocks[(lead & 15) << 6 | second])]
+    end = np.minimum(start + 3 + (w.data[start] >= 0xF0), len(w.data))
+    return Words(w.data, w.bounds, np.searchsorted(w.bounds, start, side="right") - 1, start, end)
+
+
 def describe(w: Words) -> dict[str, np.ndarray]:
     """Counts per text: words, their code points, symbols, capitals, marks, digits and repeats."""
     data = w.data

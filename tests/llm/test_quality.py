@@ -50,6 +50,17 @@ def test_rules_keep_prose_and_drop_junk(spark):
     assert apply_quality_rules(df.limit(0)).count() == 0
 
 
+def test_rules_keep_clean_text_without_spaces(spark):
+    rng = random.Random(3)
+    line = lambda first, n: "".join(chr(first + rng.randrange(40)) for _ in range(n)) + "。"
+    rows = [(i, prose(rng, 300)) for i in range(60)] + [(100 + i, junk(rng, 200)) for i in range(12)]
+    rows += [(200 + i, "\n".join(line(0x4E00, 30) for _ in range(60))) for i in range(3)]  # made-up Chinese in many lines
+    rows += [(210, line(0x4E00, 400)), (211, line(0x0E01, 400)), (212, line(0x20000, 400))]  # and in one, Thai and rare characters too
+    rows += [(300, line(0x4E00, 60)), (301, line(0x4E00, 9) * 60)]  # too short, repeated
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r.doc_id for r in apply_quality_rules(df).where("kept").collect()} == {*range(60), 200, 201, 202, 210, 211, 212}
+
+
 def test_pairs_sum_in_linear_time():
     rng = np.random.default_rng(0)
     size = (1 << 15) + 9
