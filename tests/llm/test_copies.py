@@ -131,6 +131,18 @@ def test_leaks_are_found_in_any_order_of_their_parts(spark):
     assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in got} == {k: round(v, 9) for k, v in want.items()}
 
 
+def test_no_leak_at_the_threshold_is_missed(spark):
+    rng = random.Random(21)
+    items, docs = [], []
+    for k in range(800):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(40)]
+        items.append((k, " ".join(words)))
+        words[3] = "other"  # 4 of 36 shingles differ: 32 of 40 are shared
+        docs.append((k, " ".join(words)))
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in got) == [(k, k, 0.8) for k in range(800)]
+
+
 def test_documents_without_an_id_are_judged_by_their_own_text(spark):
     rng = random.Random(5)
     text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
