@@ -8,8 +8,12 @@ in histograms of 4,096 bins that narrow down on it, so that only one row per lea
 and pass reaches the driver.
 
 Within a bin of the dimension, texts are ordered by a hash of the text and then
-of the id. Copies of a text therefore lie side by side and stay in one shard,
-unless they alone outweigh the tolerance of a cut.
+of the id. Copies of a text therefore lie side by side, and a cut that falls among
+them moves to their nearer end. Only copies that together outweigh a twentieth of
+a shard may be cut apart, since shards would differ too much otherwise.
+
+Ties are texts of equal place; the hashes order them. Repeated rows are copies like
+any others. Long texts are measured whole.
 """
 
 from __future__ import annotations
@@ -23,7 +27,8 @@ from covewise.llm.ranks import number_within
 from covewise.session import ensure_checkpoint_dir
 
 TOLERANCE = 0.001  # of a leaf's bytes, within which a cut may miss the median
-BIN_BITS, KEY_BITS = 12, 60  # 20 bits each for place, text and id
+COPIES_SHARE = 0.05  # of a shard's bytes, up to which copies of a text stay together
+BIN_BITS, KEY_BITS, ID_BITS = 12, 60, 20  # 20 bits each for place, text and id
 SHARDS = 16
 
 
@@ -79,7 +84,24 @@ def _cuts(points: DataFrame, leaves: dict[int, int], tolerance: float) -> tuple[
             if shift == 0 or min(aim - before, after - aim) <= slack[r.node]:
                 cut[r.node] = start if aim - before <= after - aim else start + (1 << shift)
             low[r.node], below[r.node] = start, below[r.node] + before
-    return widest, cut
+    return widest, _beside_copies(points, widest, cut, {r.node: COPIES_SHARE * r.bytes / leaves[r.node] for r in spread})
+
+
+def _beside_copies(points: DataFrame, widest: dict[int, int], cut: dict[int, int], most: dict[int, float]) -> dict[int, int]:
+    """The cuts, moved to the nearer end of the copies they fall among, where those have at most ``most`` bytes."""
+    among = [(k, widest[k], at) for k, at in cut.items() if at % (1 << ID_BITS)]
+    if not among:
+        return cut
+    key = F.shiftleft(F.get("places", F.col("dim")), 40).bitwiseOR(F.col("rest"))
+    copies = points.join(_table(points.sparkSession, among, "node long, dim int, cut long"), "node").where(
+        F.shiftright(key, ID_BITS) == F.shiftright("cut", ID_BITS))
+    below = F.sum(F.when(key < F.col("cut"), F.col("size")).otherwise(0))
+    moved = dict(cut)
+    for r in copies.groupBy("node").agg(below.alias("below"), F.sum("size").alias("bytes")).collect():
+        if r.bytes <= most[r.node]:
+            first = cut[r.node] >> ID_BITS << ID_BITS
+            moved[r.node] = first if 2 * r.below <= r.bytes else first + (1 << ID_BITS)
+    return moved
 
 
 def shard_by_tree(docs: DataFrame, target_bytes: int | None = None, shards: int | None = None, tolerance: float = TOLERANCE) -> DataFrame:

@@ -8,7 +8,13 @@ length does not matter. It is kept if plain length and repetition rules pass and
 the score reaches a fixed threshold; nothing is drawn at random.
 
 In scripts without spaces between words, such as Chinese or Thai, two characters
-count as a word in these rules. The counts in the result are of white-space words.
+can count as a word. This is so for the choice of trusted documents and for
+``keep_good_documents``. ``apply_quality_rules`` reports white-space words, and
+its length and repetition rules judge by those.
+
+A missing or empty text has no words and fails. Repeated rows are judged one by
+one, each with the same outcome; further columns don't matter. An empty table gives
+no rows. Long texts are read whole.
 """
 
 from __future__ import annotations
@@ -89,37 +95,38 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
     return (smooth(trusted) - smooth(raw)).astype(np.float32)
 
 
-def judge(w: Words, ratios: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
-    """The columns of VERDICT after ``doc_id`` for a run of texts."""
+def judge(w: Words, ratios: np.ndarray, threshold: float, any_script: bool) -> dict[str, np.ndarray]:
+    """The columns of VERDICT after ``doc_id`` for a run of texts; ``any_script`` counts words as ``measure`` does."""
     counts = measure(w)
     bucket, inside = _buckets(w)
     value = np.zeros(len(w.data))
     value[: len(bucket)] = np.where(inside, ratios[bucket], 0)
     grams = np.maximum(np.diff(w.bounds) - 3, 0)
     score = per_text(value, w.bounds) / np.maximum(grams, 1)
-    failed = (counts["length"] < 50) | (100 * counts["repeated"] > 50 * counts["length"])
+    length, repeated = (counts[k] for k in (("length", "repeated") if any_script else ("n_words", "n_repeat_words")))
+    failed = (length < 50) | (100 * repeated > 50 * length)
     return {k: counts[k].astype(np.int64) for k in BASE} | {"base_failed": failed, "kept": ~failed & (score >= threshold), "score": score}
 
 
 def apply_quality_rules(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row of VERDICT per row of ``docs``. A missing or empty text has no words and fails."""
+    """One row of VERDICT per row of ``docs``, by white-space words."""
     ratios = log_ratios(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, w in batch_words(batch.column(1)):
-                yield pa.record_batch({"doc_id": batch.column(0).slice(a, b - a)} | judge(w, ratios, threshold))
+                yield pa.record_batch({"doc_id": batch.column(0).slice(a, b - a)} | judge(w, ratios, threshold, any_script=False))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, VERDICT)
 
 
 def keep_good_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
+    """The rows of ``docs``, in any script, that the rules keep, with all their columns."""
     ratios, at = log_ratios(docs), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [judge(w, ratios, threshold)["kept"] for _, _, w in batch_words(batch.column(at))]
+            kept = [judge(w, ratios, threshold, any_script=True)["kept"] for _, _, w in batch_words(batch.column(at))]
             yield batch.filter(pa.array(np.concatenate(kept))) if kept else batch
 
     return docs.mapInArrow(run, docs.schema)

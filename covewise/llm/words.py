@@ -2,9 +2,9 @@
 
 Texts arrive as Arrow string arrays. Their UTF-8 bytes are cut at white space
 with numpy, and every word gets a 64-bit hash from prefix sums, so no Python
-object is made per word. Batches are worked through in slices of about a
-megabyte, which keeps the temporary arrays small; a longer text is a slice of
-its own and is never cut.
+object is made per word. Batches are worked through in slices of about a quarter
+of a megabyte, which keeps the temporary arrays small; a longer text is a slice
+of its own and is never cut.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 
@@ -58,7 +58,6 @@ def _lane(lane: int) -> tuple[np.ndarray, int]:
     return values, int(rng.integers(1 << 61, 1 << 62)) * 8 + 5
 
 
-@lru_cache(maxsize=4)
 def _powers(lane: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the lane's multiplier and of its inverse modulo 2**64."""
     base = _lane(lane)[1]
@@ -70,10 +69,15 @@ def _powers(lane: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+@lru_cache(maxsize=2)
+def _kept_powers(lane: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers for an ordinary slice. Those for a longer text are made anew, so that a worker doesn't hold on to them."""
+    return _powers(lane, SLICE_BYTES)
+
+
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, lane: int = 0) -> np.ndarray:
     """Hash of ``data[start[i]:end[i]]`` for every i, from one pass of prefix sums."""
-    room = 1 << max(21, int(len(data)).bit_length())
-    up, down = _powers(lane, room)
+    up, down = _kept_powers(lane) if len(data) <= SLICE_BYTES else _powers(lane, len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_lane(lane)[0][data] * up[: len(data)], out=sums[1:])
     return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))

@@ -170,3 +170,13 @@ def test_shards_have_equal_bytes_and_keep_copies_together(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert len({r.shard for r in got if texts[r.doc_id] == "copied text"}) == 1
     assert shard_by_tree(df.limit(0), shards=6).count() == 0 and shard_by_tree(df, target_bytes=10**9).select("shard").distinct().count() == 1
+
+
+def test_cuts_fall_beside_copies(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("ab \n") for _ in range(rng.randint(20, 60))) for _ in range(150)]
+    df = spark.createDataFrame([(i, texts[i % 150]) for i in range(600)], "doc_id long, text string")
+    held = {}
+    for r in shard_by_tree(df, shards=4, tolerance=0.0001).collect():
+        held.setdefault(texts[r.doc_id % 150], set()).add(r.shard)
+    assert all(len(shards) == 1 for shards in held.values())

@@ -1,13 +1,14 @@
 """Quality rules and classifier on made-up texts."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
 from covewise.llm.factorisation import FactorisationMachine, Rows, fit_on_sample, score_documents
-from covewise.llm.likelihood import apply_quality_rules, keep_good_documents
+from covewise.llm.likelihood import apply_quality_rules, keep_good_documents, quality_rules
 from covewise.llm.structure import describe
 from covewise.llm.words import batch_words
 
@@ -23,10 +24,10 @@ def junk(rng, n):
 
 
 def plain_counts(text):
-    words = text.split()
+    words = re.findall("[^\\x20\\x09-\\x0D]+", text)
     runs = Counter(zip(words, words[1:], words[2:], strict=False))
     covered = {k + j for k in range(len(words) - 2) if runs[tuple(words[k : k + 3])] > 1 for j in range(3)}
-    lines = [x for x in text.split("\n") if x.split()]
+    lines = [x for x in text.split("\n") if re.search("[^\\x20\\x09-\\x0D]", x)]
     return [len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered)]
 
 
@@ -58,7 +59,23 @@ def test_rules_keep_clean_text_without_spaces(spark):
     rows += [(210, line(0x4E00, 400)), (211, line(0x0E01, 400)), (212, line(0x20000, 400))]  # and in one, Thai and rare characters too
     rows += [(300, line(0x4E00, 60)), (301, line(0x4E00, 9) * 60)]  # too short, repeated
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    assert {r.doc_id for r in apply_quality_rules(df).where("kept").collect()} == {*range(60), 200, 201, 202, 210, 211, 212}
+    assert {r.doc_id for r in keep_good_documents(df).collect()} == {*range(60), 200, 201, 202, 210, 211, 212}
+
+
+def test_reported_rules_judge_by_white_space_words(spark, tmp_path):
+    rng = random.Random(9)
+    made = ["a " + "".join(chr(0x4E00 + rng.randrange(40)) for _ in range(300)), prose(rng, 49), prose(rng, 50), prose(rng, 49) + " 中" * 30,
+            "one two three " * 20 + prose(rng, 40), "one two three " * 20 + prose(rng, 70), "", None, "a\x0bb\x1cc\u00a0d " * 30]
+    rows = list(enumerate(made + [prose(rng, 200) for _ in range(30)] + [made[2]]))
+    spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id long, kept string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in quality_rules(spark, str(tmp_path)).collect()}
+    assert len(got) == len(rows)
+    for i, text in rows:
+        text = re.sub("[\\x20\\x09-\\x0D]", lambda m: m[0] if m[0] == "\n" else " ", text or "")
+        want = plain_counts(text)
+        r = got[i]
+        assert [r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words] == want
+        assert r.base_failed == (want[0] < 50 or 100 * want[4] > 50 * want[0]) and not (r.base_failed and r.kept)
 
 
 def test_pairs_sum_in_linear_time():

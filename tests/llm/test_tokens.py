@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from covewise.llm.binary import read_token_files, write_token_files
 from covewise.llm.packing import pack_documents, packed_sequences, shortest_pack_first, slots
@@ -21,9 +22,12 @@ def rows():
     return list(enumerate(ODD + made))
 
 
+PLAIN = Tokenizer.from_file(tokenizer_file())
+
+
 def whole_ids(text, end):
-    encoder = TokenEncoder.at(tokenizer_file()).tokenizer
-    return np.array([*encoder.encode(text or "", add_special_tokens=False).ids, end], "<u4")
+    """What a plain call of the library gives."""
+    return np.array([*PLAIN.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
 def test_cached_encoding_is_that_of_the_whole_text(rows):
@@ -31,6 +35,20 @@ def test_cached_encoding_is_that_of_the_whole_text(rows):
         assert TokenEncoder.at(tokenizer_file()).encode(text) == whole_ids(text, 0)[:-1].tobytes()
 
 
+def test_long_texts_and_full_caches_change_no_ids():
+    rng = random.Random(2)
+    text = " ".join("".join(rng.choice("abcdeé,.1 \n") for _ in range(rng.randint(1, 9))) for _ in range(60000))
+    small = TokenEncoder(tokenizer_file(), cached_bytes=100_000)
+    for part in (text, text.replace("  ", " ").replace("\n", ""), "x" * 200_000):
+        assert small.encode(part) == whole_ids(part, 0)[:-1].tobytes()
+
+
+def test_end_marks_can_be_kept_as_text():
+    safe = TokenEncoder(tokenizer_file(), plain_marks=True)
+    end = PLAIN.token_to_id("<|endoftext|>")
+    assert end not in np.frombuffer(safe.encode("x <|endoftext|> y"), "<u4") and end in whole_ids("x <|endoftext|> y", 0)
+
+
 def test_patterns_hold_each_piece_once_with_little_padding():
     rng = random.Random(1)
     histogram = {n: rng.randint(1, 50) for n in rng.sample(range(1, 101), 60)}
