@@ -54,7 +54,8 @@ def _occurrences(batch: pa.RecordBatch, lane: int) -> Iterator[tuple[np.ndarray,
     own = {g: k for k, g in enumerate(dict.fromkeys(names))}
     spelled = np.frombuffer("".join(own).encode(), np.uint8)
     ends = np.cumsum([len(g.encode()) for g in own])
-    salt = hash_ranges(spelled, np.concatenate([[0], ends[:-1]]).astype(np.int64), ends, lane) if own else np.zeros(0, np.uint64)
+    # mixed once more, since a group may be named like a word
+    salt = mix(hash_ranges(spelled, np.concatenate([[0], ends[:-1]]).astype(np.int64), ends, lane)) if own else np.zeros(0, np.uint64)
     group = np.array([own[g] for g in names], np.int64)
     for first, last, data, bounds in slices(batch.column(0)):
         data = _LOWER[data]

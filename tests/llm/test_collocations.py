@@ -39,7 +39,7 @@ def plain(rows, least=10, longest=3, percent=50, top=2000):
 
 def made_up(n, seed=3):
     rng = random.Random(seed)
-    words = ["the", "New", "York", "york", "é", "É", "of", "a", "中", "b\x1c", "naïve", "x", "city", "hall", "Ω"]
+    words = ["the", "New", "York", "york", "é", "É", "of", "a", "中", "b\x1c", "naïve", "x", "city", "hall", "Ω", "en", "fr"]
     marks = [" ", " ", " ", " ", "  ", "\t", ", ", ". ", "\n", ";", " \x0b "]
     rows = []
     for i in range(n):
