@@ -4,19 +4,21 @@ The search goes by relations of occurrences. The first one holds every frequent
 word with its position, sorted, and is stored. Joined with itself at adjacent
 positions of a piece of text, it gives the occurrences of two-word phrases; these are
 grouped and counted, only those of frequent phrases are kept and stored, and they
-are joined with the next word in the same way. A relation is stored in blocks of
+are joined with the next word in the same way. A relation is stored in runs of
 whole pieces in text order, so each join is one pass over sorted rows in place and
 nothing but counts is shuffled.
 
 Frequent groups are looked up in a bitmap of fixed size. It never misses one; the
 few rare groups that slip through are counted exactly and dropped afterwards.
 
-Words and phrases are told apart by 64-bit keys of their words. Should a frequent word
-share its key with another, the search starts again with other keys.
+Phrases are told apart by 64-bit keys of their words. Should two frequent words share a
+key, the search starts again with other keys. A rare word with the key of a frequent one
+would be taken for it; with a million frequent and a hundred million other words, the
+chance that there is any is about 1 in 200,000.
 
 Missing texts are empty, a missing group is ``und``. Repeated rows count as often as
 they stand there, other columns don't matter, and ties are ordered by the phrase. An
-empty table gives no phrases. A long text is a block of its own.
+empty table gives no phrases. Long texts are read whole.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covewise.llm.words import cut_words, hash_ranges, mix, slices
+from covewise.llm.words import SLICE_BYTES, cut_words, hash_ranges, mix, slices
 from covewise.session import new_run_dir
 
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"  # between pieces
@@ -40,12 +42,14 @@ TOP = 2000
 NO_GROUP = "und"
 BITMAP_BITS = 26
 MAX_KEY_TRIES = 5
+COUNTED_BYTES = 1 << 20  # of text, counted at once
+RUN_WORDS = 256  # at least, in a stored row; a row ends with a piece
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 
-def _occurrences(batch: pa.RecordBatch, lane: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _occurrences(batch: pa.RecordBatch, lane: int, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, ...]]:
     """``(data, start, end, text, position, key)`` of the words of runs of texts; ``batch`` holds text and group.
 
     Positions of neighbours in a piece differ by one, all others by more.
@@ -57,7 +61,7 @@ def _occurrences(batch: pa.RecordBatch, lane: int) -> Iterator[tuple[np.ndarray,
     # mixed once more, since a group may be named like a word
     salt = mix(hash_ranges(spelled, np.concatenate([[0], ends[:-1]]).astype(np.int64), ends, lane)) if own else np.zeros(0, np.uint64)
     group = np.array([own[g] for g in names], np.int64)
-    for first, last, data, bounds in slices(batch.column(0)):
+    for first, last, data, bounds in slices(batch.column(0), slice_bytes):
         data = _LOWER[data]
         w = cut_words(data, bounds, b"\x20\x09" + BREAKS)
         breaks = np.cumsum(np.isin(data, np.frombuffer(BREAKS, np.uint8)))
@@ -69,25 +73,22 @@ def _occurrences(batch: pa.RecordBatch, lane: int) -> Iterator[tuple[np.ndarray,
 
 
 def count_words(texts: DataFrame, lane: int, least: int) -> DataFrame:
-    """``w1, group, word, a`` for every word that a group holds ``least`` times or more, and whether its key is ``shared``.
+    """``w1, group, word, a`` for every word that a group holds ``least`` times or more.
 
     One more row for each group, without ``w1``, counts all its other words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data, start, end, text, _, key in _occurrences(batch, lane):
+            for data, start, end, text, _, key in _occurrences(batch, lane, COUNTED_BYTES):
                 distinct, at, count = np.unique(key, return_index=True, return_counts=True)
                 raw = data.tobytes()
                 words = [raw[a:b] for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
                 yield pa.record_batch({"w1": distinct, "group": batch.column(1).take(pa.array(text[at])),
                                        "word": pa.array(words, pa.binary()).cast(pa.string()), "a": count})
 
-    named = F.struct("group", "word")
-    counted = texts.mapInArrow(run, "w1 long, group string, word string, a long").groupBy("w1").agg(
-        F.min(named).alias("named"), F.max(named).alias("other"), F.sum("a").alias("a"))
-    frequent = lambda c: F.when(F.col("a") >= least, F.col(c))
-    return counted.groupBy(frequent("w1").alias("w1"), F.col("named.group").alias("group"), frequent("named.word").alias("word")).agg(
-        F.sum("a").alias("a"), F.max((F.col("named") != F.col("other")) & (F.col("a") >= least)).alias("shared"))
+    counted = texts.mapInArrow(run, "w1 long, group string, word string, a long").groupBy("w1", "group", "word").agg(F.sum("a").alias("a"))
+    frequent = lambda c: F.when(F.col("a") >= least, F.col(c)).alias(c)
+    return counted.groupBy(frequent("w1"), "group", frequent("word")).agg(F.sum("a").alias("a"))
 
 
 def _bit(words: list[np.ndarray]) -> np.ndarray:
@@ -120,15 +121,18 @@ def _words(k: int) -> list[str]:
     return [f"w{j}" for j in range(1, k + 1)]
 
 
-def _block(position: np.ndarray, words: list[np.ndarray]) -> pa.RecordBatch:
-    """One row of a stored relation: positions and, per word of the phrase, keys."""
-    size = np.array([0, len(position)], np.int32)
-    lists = [pa.ListArray.from_arrays(pa.array(size), pa.array(c)) for c in (position, *words)]
-    return pa.record_batch(lists, names=["position", *_words(len(words))])
+def _stored(position: np.ndarray, words: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows of a relation: runs of occurrences, each with the ``step`` from the one before (1, or 2 for any longer way) and its words' keys."""
+    step = np.full(len(position), 2, np.int8)
+    step[1:][np.diff(position) == 1] = 1
+    gaps = np.flatnonzero(step == 2)
+    starts = gaps[np.unique(gaps // RUN_WORDS, return_index=True)[1]]
+    bounds = pa.array(np.append(starts, len(position)).astype(np.int32)) if len(position) else pa.array([0], pa.int32())
+    return pa.record_batch([pa.ListArray.from_arrays(bounds, pa.array(c)) for c in (step, *words)], names=["step", *_words(len(words))])
 
 
 def _relation(k: int) -> str:
-    return ", ".join(f"{c} array<long>" for c in ("position", *_words(k)))
+    return ", ".join(["step array<byte>", *(f"{c} array<long>" for c in _words(k))])
 
 
 def frequent_words(texts: DataFrame, words: DataFrame, lane: int) -> DataFrame:
@@ -139,17 +143,16 @@ def frequent_words(texts: DataFrame, words: DataFrame, lane: int) -> DataFrame:
         for batch in batches:
             for *_, position, key in _occurrences(batch, lane):
                 kept = _frequent(table.value, [key])
-                yield _block(position[kept], [key[kept]])
+                yield _stored(position[kept], [key[kept]])
 
     return texts.mapInArrow(run, _relation(1))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Positions and word keys of every block."""
+    """Positions and word keys of the occurrences in every batch."""
     for batch in batches:
-        for k in range(batch.num_rows):
-            position, *words = (c[k].values.to_numpy() for c in batch.columns)
-            yield position, words
+        step, *words = (c.flatten().to_numpy() for c in batch.columns)
+        yield np.cumsum(step, dtype=np.int64), words
 
 
 def _adjacent(position: np.ndarray, words: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -176,7 +179,7 @@ def extend(relation: DataFrame, groups: DataFrame, k: int) -> DataFrame:
         for position, words in _rows(batches):
             position, words = _adjacent(position, words)
             kept = _frequent(table.value, words)
-            yield _block(position[kept], [w[kept] for w in words])
+            yield _stored(position[kept], [w[kept] for w in words])
 
     return relation.mapInArrow(run, _relation(k))
 
@@ -235,11 +238,12 @@ def find_collocations(docs: DataFrame, group: str = "lang", least: int = LEAST,
     texts = docs.select("text", F.coalesce(F.col(group).cast("string"), F.lit(NO_GROUP)).alias("group"))
     for lane in range(MAX_KEY_TRIES):
         counted = store(count_words(texts, lane, least), f"words{lane}")
-        if not counted.where("shared").head(1):
+        words = counted.where(F.col("w1").isNotNull())
+        if not words.groupBy("w1").count().where("count > 1").head(1):
             break
     else:
         raise RuntimeError("no keys found that tell all frequent words apart")
-    sums, words = counted.groupBy("group").agg(F.sum("a").alias("n")), counted.where(F.col("w1").isNotNull())
+    sums = counted.groupBy("group").agg(F.sum("a").alias("n"))
     groups = {1: words.select("w1", "a")}
     relation = store(frequent_words(texts, groups[1], lane), "occurrences1")
     for k in range(2, max_words + 1):
