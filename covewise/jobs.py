@@ -248,7 +248,7 @@ def enforce_landing_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contract images checked against the landing table's types and NOT NULL rules."""
     landing = ch.LANDINGS["contract_headers"]
     typed = ch.typed_changes(_parsed_distinct(spark, base_dir), landing)
-    checked = ch.refusal_reasons(typed, landing, {"contractId": 255, "name": 255})
+    checked = ch.refusal_reasons(typed, landing, {"contractId": 255, "name": 256})
     return checked.select(
         "partition", "offset", "op", F.col("contractId").alias("contract_id"),
         F.col("reason").isNotNull().alias("refused"), "reason",
@@ -294,11 +294,11 @@ def change_stream_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     root = new_run_dir(spark, "landing")
     start = {f: getattr(t, f) for f in cs.FAMILIES}
-    sink = cs.LandingSink(spark, root, start)
+    sink = cs.LandingSink(root, start)
     stream = cs.read_change_stream(spark, table_path(base_dir, "change_events").replace(".parquet", "*.parquet"))
-    query = cs.run_change_stream(spark, stream, sink, f"{root}/_checkpoint")
+    query = cs.run_change_stream(stream, sink, f"{root}/_checkpoint")
     query.awaitTermination()
-    return sink.current("contract_headers")
+    return sink.store_tables(spark)["contract_headers"]
 
 
 # -- checks, refreshes, monitoring -------------------------------------------------

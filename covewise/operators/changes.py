@@ -68,6 +68,7 @@ class Landing:
     required: tuple[str, ...]
     group: str | None = None  # column telling the member tables of a family apart
     excluded: tuple[tuple[str, tuple[str, ...]], ...] = ()  # fields a member table lacks
+    defaults: tuple[tuple[str, int], ...] = ()  # of columns that a created row leaves empty
 
     @property
     def keys(self) -> list[str]:
@@ -85,6 +86,7 @@ LANDINGS = {
     "contract_headers": Landing(
         "contract_headers", tb.CONTRACT_HEADERS, "contractId",
         ("customerType", "name", "contractType", "companySaleName", "contractObjectType", "source"),
+        defaults=(("commission", 0),),
     ),
     "person_objects": Landing("person_objects", tb.PERSON_OBJECTS, "contractObjectId", _OBJECT_REQUIRED, "objectTable"),
     "plain_objects": Landing(
@@ -327,6 +329,12 @@ def refused_messages(parsed: DataFrame) -> DataFrame:
     return found.where(F.col("missing_column").isNotNull())
 
 
+def with_default(value: Column, field: str, landing: Landing) -> Column:
+    """A created row's value, or the column's default where it has none."""
+    default = dict(landing.defaults).get(field)
+    return value if default is None else F.coalesce(value, F.lit(default).cast(landing.schema[field].dataType))
+
+
 def apply_changes(state: DataFrame, changes: DataFrame, landing: Landing,
                   loaded_at: dt.datetime | None = None, stamp_created: bool = True) -> DataFrame:
     """Apply typed changes to a landing table; returns the new table.
@@ -334,8 +342,8 @@ def apply_changes(state: DataFrame, changes: DataFrame, landing: Landing,
     Per key, in log order: the last delete discards the stored row and every
     earlier event; without a stored row, events before the first remaining
     ``c``/``r`` are discarded and the key is absent if there is none; each
-    column is then its last non-null value, else the stored value. Refused
-    events have no effect. ``modifiedDate`` is stamped with ``loaded_at`` on
+    column is then its last non-null value, else the stored value or, in a
+    created row, the column's default. Refused events have no effect. ``modifiedDate`` is stamped with ``loaded_at`` on
     rows touched by ``c``/``r``.
 
     Exact repeats of a message change nothing: every step is a max/min.
@@ -376,7 +384,7 @@ def apply_changes(state: DataFrame, changes: DataFrame, landing: Landing,
                 .alias(name)
             )
         else:
-            new_value = F.when(F.col(f"_s_{name}") >= F.col("_first_cr"), F.col(f"_v_{name}"))
+            new_value = with_default(F.when(F.col(f"_s_{name}") >= F.col("_first_cr"), F.col(f"_v_{name}")), name, landing)
             out.append(
                 F.when(alive, F.coalesce(F.col(f"_v_{name}"), F.col(f"_o_{name}")))
                 .otherwise(new_value)
@@ -389,21 +397,49 @@ def apply_changes(state: DataFrame, changes: DataFrame, landing: Landing,
 def refusal_reasons(typed: DataFrame, landing: Landing, max_length: dict[str, int]) -> DataFrame:
     """Check typed images against NOT NULL, type and length rules.
 
-    ``c``/``r`` images fail when a required value is missing (in the order the
-    rules list them), when a present value does not decode to its column type
-    (in column order), or when a text is too long; ``u``/``d`` images are
-    checked for types only. ``reason`` names the first failing column.
+    ``c``/``r`` images fail when a required value is missing, when a present
+    value does not decode to its column type, or when a text is too long;
+    ``u``/``d`` images are checked for types only. A date or time that does not
+    decode is NULL and no failure. ``reason`` names the first failing column: the
+    required ones in the order the rules list them, then the others in column order.
     """
-    checks: list[tuple[str, Column]] = []
     is_insert = F.col("op").isin("c", "r")
-    for f in landing.required:
-        checks.append((f, is_insert & F.col(f).isNull()))
-    for f in landing.fields:
-        checks.append((f, F.col(f"_bad_{f}")))
-    for f, limit in max_length.items():
-        checks.append((f, is_insert & (F.length(F.col(f)) > limit)))
-    reason = None
-    for name, cond in checks:
-        cond = F.coalesce(cond, F.lit(False))
-        reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
+    others = [f for f in landing.schema.fieldNames() if f in [landing.key, *landing.fields] and f not in landing.required]
+    reason = F.lit(None).cast("string")
+    for f in reversed([*landing.required, *others]):
+        fails = is_insert & F.col(f).isNull() if f in landing.required else F.lit(False)
+        if f in landing.fields and not isinstance(landing.schema[f].dataType, (T.TimestampNTZType, T.DateType)):
+            fails = fails | F.col(f"_bad_{f}")
+        if f in max_length:
+            fails = fails | (is_insert & (F.length(f) > max_length[f]))
+        reason = F.when(F.coalesce(fails, F.lit(False)), F.lit(f)).otherwise(reason)
     return typed.select("*", reason.alias("reason"))
+
+
+def decoded_messages(parsed: DataFrame) -> DataFrame:
+    """Every message with its decoded fields as one JSON text, for all landing tables in one pass.
+
+    ``fields`` leaves out what is missing, NULL or does not decode. ``refused_column`` is the
+    first required column that an insert or snapshot lacks.
+    """
+    kinds = {f: landing.schema[f].dataType for landing in LANDINGS.values() for f in landing.fields}
+    times = [f for f, kind in kinds.items() if isinstance(kind, (T.TimestampNTZType, T.DateType))]
+    lacking = {}
+    for landing in LANDINGS.values():
+        for table, names in landing.excluded:
+            for f in names:
+                lacking.setdefault(f, []).append(table)
+    message = ["topic", "partition", "offset", "op", "landing", "target_table", "key_value", "error_type", "value"]
+
+    def raw(f: str) -> Column:
+        read = _field(F.col("image"), f)
+        return F.when(~F.coalesce(F.col("object_table").isin(*lacking[f]), F.lit(False)), read) if f in lacking else read
+
+    # in stages, so that no field is read or decoded more than once
+    staged = parsed.select(*message, *[raw(f).alias(f"_r_{f}") for f in kinds])
+    led = staged.select("*", *[json_lead(F.col(f"_r_{f}")).alias(f"_l_{f}") for f in times])
+    decoded = led.select(*message, *[decode_field(F.col(f"_r_{f}"), kind, F.col(f"_l_{f}") if f in times else None).cast("string").alias(f)
+                                     for f, kind in kinds.items()])
+    missing = F.coalesce(*[F.when(F.col("landing") == x.name, F.coalesce(*[F.when(F.col(f).isNull(), F.lit(f)) for f in x.required])) for x in LANDINGS.values()])
+    return decoded.select(*message, F.to_json(F.struct(*kinds)).alias("fields"),
+                          F.when(F.col("error_type").isNull() & F.col("op").isin("c", "r"), missing).alias("refused_column"))

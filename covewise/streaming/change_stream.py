@@ -1,110 +1,177 @@
 """Continuous, restartable application of the change log (Structured Streaming).
 
-``readStream`` over the change log (Kafka in production, or files with the
-same columns) feeds ``foreachBatch``, which for every micro-batch:
-
-1. drops messages that an earlier batch has applied (a replayed read after a
-   restart changes nothing), whatever their order: a log read from many files
-   does not arrive by offset;
-2. parses envelopes once and stores the decoded changes of each landing family;
-3. appends unusable messages and refused inserts to the dead-letter store as
-   JSON lines and records per-topic change counts;
-4. for the keys in the batch, applies all their changes so far, in log order, to
-   the row that they started from; all other rows are taken over as they are.
-
-All output of batch ``n`` is keyed by ``n``, so a retried batch overwrites
-its own output with the same content.
+``readStream`` over the change log (Kafka in production, or files with the same
+columns) is parsed and decoded once. Spark's state store keeps, for each record, what
+its messages so far amount to: the last delete, the creates after it, and each column's
+last value with its place in the log. Merging a message into that gives the same result
+in any order and any number of times, so files may arrive shuffled and be read again.
+
+A micro-batch touches only the records that it names. It writes their new values, the
+messages that cannot be applied (as JSON lines) and counts per topic under its own number;
+a retried batch overwrites its own output with the same content. Its cost does not depend
+on how long the stream has been running. ``store_tables`` lays the newest values of all
+records over the tables the stream started from.
+
+All messages of a record in one micro-batch go to one task, which reads them in pieces;
+the trigger's limit on a micro-batch bounds them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import json
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from covewise.operators import changes as ch
-from covewise.sources.store import VersionedTable, committed_versions
 from covewise.sources.tables import CHANGE_EVENTS
 
 FAMILIES = ["contract_headers", "person_objects", "plain_objects", "claims"]
+UPDATE = ("target_table string, record string, deleted boolean, created boolean, loaded_ms long, patch string, own string, "
+          "topic string, c long, r long, u long, d long, partition int, offset long, error_type string, refused_column string, value string")
+_COLUMNS = [c.split()[0] for c in UPDATE.split(", ")]
+
+
+class Record:
+    """What the messages of one record amount to. Places in the log are ``[offset, partition]``."""
+
+    def __init__(self, stored: str | None):
+        self.deleted, self.creates, self.values, self.loaded_ms = json.loads(stored) if stored else (None, [], {}, None)
+
+    def merge(self, op: str, at: list[int], fields: str, now_ms: int) -> None:
+        if self.deleted and at <= self.deleted:
+            return
+        if op == "d":
+            self.deleted = at
+            self.creates = [c for c in self.creates if c > at]
+            self.values = {f: v for f, v in self.values.items() if v[0] > at}
+            self.loaded_ms = self.loaded_ms if self.creates else None
+            return
+        if op in ("c", "r") and at not in self.creates:
+            self.creates.append(at)
+            self.loaded_ms = now_ms
+        for field, value in json.loads(fields).items():
+            if field not in self.values or self.values[field][0] < at:
+                self.values[field] = (at, value)
+
+    def stored(self) -> str:
+        return json.dumps([self.deleted, self.creates, self.values, self.loaded_ms])
+
+    def update(self) -> dict:
+        """Values for a record stored before the log began, and for one that its first create makes."""
+        first = min(self.creates, default=None)
+        patch = {f: v for f, (_, v) in self.values.items()}
+        own = {f: v for f, (at, v) in self.values.items() if first and at >= first}
+        return {"deleted": self.deleted is not None, "created": first is not None, "loaded_ms": self.loaded_ms,
+                "patch": json.dumps(patch), "own": json.dumps(own)}
+
+
+def merge_messages(key: tuple[str, str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The state function: a record's new values, or a message without effect when it is read for the first time."""
+    target, name = key
+    if not target:
+        first = next(frames)[:1]
+        for _ in frames:
+            pass
+        if not state.exists:
+            state.update(("",))
+            op = first.op.iloc[0]
+            yield first.assign(target_table=None, **{k: int(op == k) for k in "crud"}).reindex(columns=_COLUMNS)
+        return
+    record, seen, now = Record(state.get[0] if state.exists else None), {k: set() for k in "crud"}, state.getCurrentProcessingTimeMs()
+    for frame in frames:
+        topic = frame.topic.iloc[0]
+        for op, offset, partition, fields in zip(frame.op, frame.offset.tolist(), frame.partition.tolist(), frame.fields, strict=True):
+            seen[op].add((offset, partition))
+            record.merge(op, [offset, partition], fields, now)
+    state.update((record.stored(),))
+    row = {"target_table": target, "record": name, "topic": topic} | record.update() | {k: len(v) for k, v in seen.items()}
+    yield pd.DataFrame([row]).reindex(columns=_COLUMNS)
+
+
+def record_updates(stream: DataFrame) -> DataFrame:
+    """Rows of UPDATE for each micro-batch of a change log."""
+    parsed = ch.parse_envelopes(ch.with_routes(stream, stream.sparkSession))
+    messages = ch.decoded_messages(parsed).withColumn("error_type", F.when(F.col("target_table").isNull(), "unrouted").when(
+        F.col("refused_column").isNotNull(), "refused_insert").otherwise(F.col("error_type")))
+    applied = F.col("error_type").isNull()
+    place = F.concat_ws("/", "topic", "partition", "offset")
+    op = F.when(applied | (F.col("error_type") == "refused_insert"), F.col("op"))
+    keyed = messages.select(
+        F.when(applied, F.col("target_table")).otherwise("").alias("target"), F.when(applied, F.col("key_value")).otherwise(place).alias("name"),
+        "topic", "partition", "offset", op.alias("op"), "fields", "error_type", "refused_column", F.when(~applied, F.col("value")).alias("value"))
+    return keyed.groupBy("target", "name").applyInPandasWithState(merge_messages, UPDATE, "record string", "update", "NoTimeout")
 
 
 class LandingSink:
-    """foreachBatch target holding the versioned landing tables under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, start_state: dict[str, DataFrame],
-                 clock=None):
-        self.root = root.rstrip("/")
-        self.start_state = start_state
-        self.clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        self.tables = {
-            f: VersionedTable(spark, self.root, f, ["objectTable"] if ch.LANDINGS[f].group else None)
-            for f in FAMILIES
-        }
-        self.applied = VersionedTable(spark, self.root, "_applied_messages")
-        self.changes = {f: VersionedTable(spark, self.root, f"_changes_{f}") for f in FAMILIES}
-
-    def _state(self, family: str, batch_id: int) -> DataFrame:
-        t = self.tables[family]
-        v = t.latest_before(batch_id)
-        if v is None:
-            return self.start_state[family]
-        return t.read(v).select(*ch.LANDINGS[family].schema.fieldNames())
-
-    def _earlier(self, table: VersionedTable, batch_id: int) -> DataFrame | None:
-        """What all batches before this one have stored."""
-        older = [table.version_path(v) for v in committed_versions(table.spark, table.dir) if v < batch_id]
-        return table.spark.read.parquet(*older) if older else None
-
-    def _new_state(self, family: str, batch_id: int, loaded_at: dt.datetime) -> DataFrame:
-        landing, table = ch.LANDINGS[family], self.changes[family]
-        log, earlier = table.read(batch_id), self._earlier(table, batch_id)
-        if earlier is None:
-            return ch.apply_changes(self.start_state[family], log, landing, loaded_at=loaded_at)
-        touched = log.select(*landing.keys).distinct()
-        log = earlier.unionByName(log).join(touched, landing.keys, "left_semi")
-        start = self.start_state[family].join(touched, landing.keys, "left_semi")
-        names = landing.schema.fieldNames()
-        rest = self._state(family, batch_id).join(touched, landing.keys, "left_anti").select(*names)
-        return rest.unionByName(ch.apply_changes(start, log, landing, loaded_at=loaded_at))
+    """foreachBatch target; keeps its files under ``root``."""
+
+    def __init__(self, root: str, start_state: dict[str, DataFrame]):
+        self.root, self.start_state = root.rstrip("/"), start_state
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        loaded_at = self.clock()
-        message = ["topic", "partition", "offset"]
-        fresh, applied = ch.distinct_messages(batch), self._earlier(self.applied, batch_id)
-        if applied is not None:
-            fresh = fresh.join(applied, message, "left_anti")
-        fresh = fresh.persist()
-        msgs = ch.with_routes(fresh, spark)
-        parsed = ch.parse_envelopes(msgs.where(F.col("target_table").isNotNull())).persist()
-
-        touched = {r.landing for r in parsed.where(F.col("error_type").isNull()).select("landing").distinct().collect()}
-        dead = ch.dead_letters(parsed)
-        for family in sorted(touched):
-            self.changes[family].write(ch.typed_changes(parsed, ch.LANDINGS[family]), batch_id)
-            refused = ch.refused_inserts(self.changes[family].read(batch_id), ch.LANDINGS[family])
-            dead = dead.unionByName(refused.join(fresh.select(*message, F.col("value").alias("message_value")), message).withColumnRenamed(
-                "topic", "original_topic"), allowMissingColumns=True)
-        (dead.withColumn("failed_at", F.lit(loaded_at).cast("timestamp_ntz"))
-         .write.mode("overwrite").json(f"{self.root}/dead_letters/batch={batch_id:012d}"))
-        (ch.change_stats(msgs, parsed)
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{self.root}/change_counts/batch={batch_id:012d}"))
-
-        for family in sorted(touched):
-            self.tables[family].write(self._new_state(family, batch_id, loaded_at), batch_id)
-        self.applied.write(fresh.select(*message), batch_id)
-        parsed.unpersist()
-        fresh.unpersist()
+        batch = batch.persist()
+        mine = lambda kind: f"{self.root}/{kind}/batch={batch_id}"
+        applied = batch.where(F.col("error_type").isNull())
+        applied.select("target_table", "record", "deleted", "created", "loaded_ms", "patch", "own").write.mode("overwrite").parquet(mine("updates"))
+        dead = batch.where(F.col("error_type") != "unrouted").select(
+            F.col("topic").alias("original_topic"), "partition", "offset", "error_type", "refused_column", F.col("value").alias("message_value"))
+        dead.withColumn("failed_at", F.current_timestamp()).write.mode("overwrite").json(mine("dead_letters"))
+        count = lambda kind: F.coalesce(F.sum(kind), F.lit(0)).alias
+        unrouted, refused = F.col("error_type") == "unrouted", F.col("error_type") == "refused_insert"
+        errors, none = F.count_if(~unrouted & ~refused), F.count_if(unrouted)
+        batch.groupBy("topic").agg(count("c")("inserts"), count("u")("updates"), count("d")("deletes"), count("r")("snapshots"), errors.alias("errors"),
+                                   none.alias("unrouted")).coalesce(1).write.mode("overwrite").parquet(mine("change_counts"))
+        batch.unpersist()
 
     def current(self, family: str) -> DataFrame:
-        latest = self.tables[family].read_latest()
-        if latest is None:
-            return self.start_state[family]
-        return latest.select(*ch.LANDINGS[family].schema.fieldNames())
+        """The landing tables of a family with all changes so far."""
+        landing, start = ch.LANDINGS[family], self.start_state[family]
+        spark = start.sparkSession
+        routes = [r for r in ch.ROUTES if r.landing == family]
+        of_table = F.create_map(*[F.lit(x) for r in routes for x in (r.target_table, r.object_table or "")])
+        value = F.struct("deleted", "created", "loaded_ms", "patch", "own")
+        updates = spark.read.parquet(f"{self.root}/updates").where(F.col("target_table").isin([r.target_table for r in routes]))
+        newest = updates.groupBy("target_table", "record").agg(F.max_by(value, "batch").alias("new"))
+        names = ", ".join(f"`{f}` string" for f in landing.fields)
+        group = [of_table[F.col("target_table")].alias(landing.group)] if landing.group else []
+        newest = newest.select(F.col("record").alias(landing.key), *group, "new.deleted", "new.created", "new.loaded_ms",
+                               F.from_json("new.patch", names).alias("patch"), F.from_json("new.own", names).alias("own"))
+        stored = start.select(*landing.keys, F.struct(*[c for c in start.columns if c not in landing.keys]).alias("old"))
+        both = stored.join(newest, landing.keys, "full")
+        kept = F.col("old").isNotNull() & ~F.coalesce("deleted", F.lit(False))
+        out = []
+        for name in landing.schema.fieldNames():
+            if name in landing.keys:
+                out.append(F.col(name))
+            elif name == "modifiedDate":
+                loaded = F.timestamp_millis("loaded_ms").cast("timestamp_ntz")
+                out.append(F.coalesce(loaded, F.when(kept, F.col("old.modifiedDate"))).alias(name))
+            else:
+                new = lambda part, f=name: F.col(f"{part}.{f}").cast(landing.schema[f].dataType)
+                out.append(F.when(kept, F.coalesce(new("patch"), F.col(f"old.{name}"))).otherwise(ch.with_default(new("own"), name, landing)).alias(name))
+        return both.where(kept | F.coalesce("created", F.lit(False))).select(*out)
+
+    def store_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """Write the nine landing tables, those of a family side by side, in a new folder for the newest batch."""
+        newest = spark.read.parquet(f"{self.root}/updates").agg(F.max("batch")).first()[0]
+        out = {}
+        for family in FAMILIES:
+            path, group = f"{self.root}/tables/batch={newest}/{family}.parquet", ch.LANDINGS[family].group
+            writer = self.current(family).write.mode("overwrite")
+            (writer.partitionBy(group) if group else writer).parquet(path)
+            out[family] = spark.read.parquet(path).select(*ch.LANDINGS[family].schema.fieldNames())
+        return out
+
+    def change_counts(self, spark: SparkSession) -> DataFrame:
+        """Messages per topic and outcome, summed over all batches. A message that two batches read counts twice, unless it had no effect."""
+        kinds = ["inserts", "updates", "deletes", "snapshots", "errors", "unrouted"]
+        counts = spark.read.parquet(f"{self.root}/change_counts").groupBy("topic").agg(*[F.sum(k).alias(k) for k in kinds])
+        return counts.select("topic", sum((F.col(k) for k in kinds[1:]), F.col(kinds[0])).alias("messages"), *kinds)
 
     def dead_letter_store(self, spark: SparkSession) -> DataFrame:
         return spark.read.json(f"{self.root}/dead_letters")
@@ -129,10 +196,10 @@ def read_change_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def run_change_stream(spark: SparkSession, stream: DataFrame, sink: LandingSink, checkpoint: str,
+def run_change_stream(stream: DataFrame, sink: LandingSink, checkpoint: str,
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the apply query; with ``available_now`` it stops once the log is drained."""
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = record_updates(stream).writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

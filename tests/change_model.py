@@ -102,7 +102,7 @@ def unwrap(value):
     return op, image
 
 
-def apply_log(state: dict, events: list, key: str, schema: dict, required: tuple, excluded=()):
+def apply_log(state: dict, events: list, key: str, schema: dict, required: tuple, excluded=(), defaults=()):
     """state: key -> row dict; events: (offset, value) in log order."""
     for _, value in events:
         got = unwrap(value)
@@ -126,4 +126,5 @@ def apply_log(state: dict, events: list, key: str, schema: dict, required: tuple
                 state[k].update({f: v for f, v in row.items() if v is not None})
             else:
                 state[k] = {f: row.get(f) for f in schema}
+                state[k].update({f: v for f, v in defaults if row.get(f) is None})
     return state

@@ -48,6 +48,6 @@ def test_apply_matches_model_on_random_logs(spark):
         rows = [(TOPIC, 0, o, None, None, v) for o, v in log + repeats]
         events = spark.createDataFrame(rows, tb.CHANGE_EVENTS)
         got = sync.apply_family(spark, events, spark.createDataFrame([], tb.CLAIMS), "claims")
-        want = model.apply_log({}, log, landing.key, kinds, landing.required)
+        want = model.apply_log({}, log, landing.key, kinds, landing.required, defaults=landing.defaults)
         want_rows = rows_of([dict(v, **{landing.key: k}) for k, v in want.items()], cols)
         assert rows_of([r.asDict() for r in got.select(*cols).collect()], cols) == want_rows, seed

@@ -1,3 +1,5 @@
+import json
+import random
 import tempfile
 
 import pyarrow.parquet as pq
@@ -40,23 +42,28 @@ def test_stream_restart_and_replay_equal_batch_apply(spark, base_dir):
             if not os.path.exists(path):
                 pq.write_table(piece, path)
                 time.sleep(0.05)
-        sink = cs.LandingSink(spark, root, start)
-        q = cs.run_change_stream(spark, cs.read_change_stream(spark, src, max_files_per_trigger=1), sink,
+        sink = cs.LandingSink(root, start)
+        q = cs.run_change_stream(cs.read_change_stream(spark, src, max_files_per_trigger=1), sink,
                                  f"{root}/_checkpoint")
         q.awaitTermination()
         return sink
 
-    run(2)
+    sink = run(2)
+    # a batch writes only the records that it names
+    read = spark.read.parquet(pieces[1][0])
+    named = ch.parse_envelopes(ch.with_routes(read, spark)).where("error_type is null and target_table is not null").select("target_table", "key_value").distinct().count()
+    assert 0 < spark.read.parquet(f"{root}/updates/batch=1").count() <= named
     # a replayed read: the first part again, under a new file name
     pq.write_table(pieces[0][1], f"{src}/replay.parquet")
     sink = run(3)
 
-    landing = ch.LANDINGS["contract_headers"]
-    cols = [c for c in landing.schema.fieldNames() if c != "modifiedDate"]
-    batch = sync.apply_family(spark, t.change_events, t.contract_headers, "contract_headers")
-    got = rows_of([r.asDict() for r in sink.current("contract_headers").select(*cols).collect()], cols)
-    want = rows_of([r.asDict() for r in batch.select(*cols).collect()], cols)
-    assert got == want
+    stored = sink.store_tables(spark)
+    for family, landing in ch.LANDINGS.items():
+        cols = [c for c in landing.schema.fieldNames() if c != "modifiedDate"]
+        batch = sync.apply_family(spark, t.change_events, start[family], family)
+        got = rows_of([r.asDict() for r in stored[family].select(*cols).collect()], cols)
+        want = rows_of([r.asDict() for r in batch.select(*cols).collect()], cols)
+        assert got == want
     # dead letters were appended as JSON lines
     dl = sink.dead_letter_store(spark)
     assert dl.count() > 0 and "error_type" in dl.columns
@@ -66,3 +73,32 @@ def test_stream_restart_and_replay_equal_batch_apply(spark, base_dir):
              for x in ch.LANDINGS.values()]
     assert refused.count() == sum(x.where("refused").count() for x in typed) > 0
     assert refused.where("refused_column is null").count() == 0
+
+
+def test_counts_of_a_run_equal_those_of_the_log(spark, base_dir):
+    t, root = tb.Tables(spark, base_dir), tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    sink = cs.LandingSink(root, {f: getattr(t, f) for f in cs.FAMILIES})
+    cs.run_change_stream(cs.read_change_stream(spark, f"{base_dir}/change_events*.parquet"), sink, f"{root}/_checkpoint").awaitTermination()
+    msgs = ch.with_routes(ch.distinct_messages(t.change_events), spark)
+    want = ch.change_stats(msgs, ch.parse_envelopes(msgs.where("target_table is not null")))
+    got = sink.change_counts(spark)
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_records_merge_the_same_in_any_order():
+    rng = random.Random(7)
+    for _ in range(300):
+        log = [(rng.choice("ccruuud"), [k, 0], json.dumps({f: f"{k}{f}" for f in "abc" if rng.random() < 0.5}), 1) for k in range(rng.randint(1, 9))]
+        row = None  # the plain rules, one message after the other
+        for op, _, fields, _ in log:
+            if op == "d":
+                row = None
+            elif row is not None or op in "cr":
+                row = (row or {}) | json.loads(fields)
+        shuffled = rng.sample(log * 2, len(log) * 2)
+        record = cs.Record(None)
+        for message in shuffled:
+            record.merge(*message)
+            record = cs.Record(record.stored())
+        new = record.update()
+        assert (json.loads(new["own"]) if new["created"] else None) == row

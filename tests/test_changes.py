@@ -26,7 +26,7 @@ def _brute_force(base_dir, family, topic_filter, object_table=None):
         seen.add((e["partition"], e["offset"]))
         log.append((e["offset"], e["value"]))
     excluded = dict(landing.excluded).get(object_table, ())
-    model.apply_log(state, log, landing.key, _schema_kinds(landing), landing.required, excluded)
+    model.apply_log(state, log, landing.key, _schema_kinds(landing), landing.required, excluded, landing.defaults)
     return state
 
 
