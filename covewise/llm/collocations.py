@@ -43,6 +43,7 @@ NO_GROUP = "und"
 BITMAP_BITS = 26
 MAX_KEY_TRIES = 5
 COUNTED_BYTES = 1 << 20  # of text, counted at once
+ROWS_AT_ONCE = 512
 RUN_WORDS = 256  # at least, in a stored row; a row ends with a piece
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -149,10 +150,11 @@ def frequent_words(texts: DataFrame, words: DataFrame, lane: int) -> DataFrame:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Positions and word keys of the occurrences in every batch."""
+    """Positions and word keys of the occurrences in a few hundred stored rows at a time."""
     for batch in batches:
-        step, *words = (c.flatten().to_numpy() for c in batch.columns)
-        yield np.cumsum(step, dtype=np.int64), words
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            step, *words = (c.flatten().to_numpy() for c in batch.slice(at, ROWS_AT_ONCE).columns)
+            yield np.cumsum(step, dtype=np.int64), words
 
 
 def _adjacent(position: np.ndarray, words: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -19,7 +19,7 @@ import os
 import re
 from array import array
 
-CACHED_BYTES = 12 << 20  # of each generation, with Python's own overhead
+CACHED_BYTES = 64 << 20  # of each generation, with Python's own overhead
 ENTRY_BYTES = 200  # overhead of a cached word
 PART_CHARS = 1 << 16  # long texts are encoded part by part
 GROUP_WORDS = 1 << 10  # new words handed to the library at once
