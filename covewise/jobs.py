@@ -20,6 +20,7 @@ from covewise.operators import reports
 from covewise.operators import staging
 from covewise.sources.tables import Tables
 from covewise.operators import changes as ch
+from covewise.operators.history import row_versions
 from covewise.plans import sync
 from covewise.session import ensure_checkpoint_dir, new_run_dir
 from covewise.sources.tables import table_path
@@ -281,6 +282,15 @@ def plain_object_landing_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(spark, sync.apply_family(spark, t.change_events, t.plain_objects, "plain_objects"), "plain_objects")
 
 
+def contract_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every contract header, with the messages that opened and closed it."""
+    t, landing = Tables(spark, base_dir), ch.LANDINGS["contract_headers"]
+    topic = next(r.topic for r in ch.ROUTES if r.landing == landing.name)
+    ensure_checkpoint_dir(spark)
+    parsed = sync.parse_log(spark, ch.distinct_messages(t.change_events.where(F.col("topic") == topic)))
+    return row_versions(t.contract_headers, ch.typed_changes(parsed, landing, ("timestamp",)).checkpoint(), landing)
+
+
 # -- streaming ----------------------------------------------------------------------
 
 

@@ -258,18 +258,19 @@ def decode_field(v: Column, dtype: T.DataType, lead: Column | None = None) -> Co
     return F.try_variant_get(v, "$", dtype.simpleString())
 
 
-def typed_changes(parsed: DataFrame, landing: Landing) -> DataFrame:
+def typed_changes(parsed: DataFrame, landing: Landing, extra: tuple[str, ...] = ()) -> DataFrame:
     """Usable messages of one landing family decoded to its column types.
 
     Adds ``seq`` (log order), ``refused`` (an insert lacking a required value)
-    and, per field, ``_bad_<field>`` when a present value does not decode.
+    and, per field, ``_bad_<field>`` when a present value does not decode;
+    ``extra`` names further columns of the message to keep.
     """
     usable = parsed.where(F.col("error_type").isNull() & (F.col("landing") == landing.name))
     img = F.col("image")
     base = [
         F.col("topic"), F.col("partition"), F.col("offset"), F.col("op"),
         F.struct(F.col("offset"), F.col("partition")).alias("seq"),
-        F.col("key_value").alias(landing.key),
+        F.col("key_value").alias(landing.key), *extra,
     ]
     if landing.group:
         base.append(F.col("object_table").alias(landing.group))
@@ -288,7 +289,7 @@ def typed_changes(parsed: DataFrame, landing: Landing) -> DataFrame:
              if isinstance(landing.schema[f].dataType, (T.TimestampNTZType, T.DateType))]
     staged = staged.select("*", *[json_lead(F.col(f"_r_{f}")).alias(f"_l_{f}") for f in times])
     # stage 3: typed values and decode failures
-    cols = [F.col(c) for c in ["topic", "partition", "offset", "op", "seq", landing.key] + ([landing.group] if landing.group else [])]
+    cols = [F.col(c) for c in ["topic", "partition", "offset", "op", "seq", landing.key, *extra] + ([landing.group] if landing.group else [])]
     for f in landing.fields:
         dtype = landing.schema[f].dataType
         raw = F.col(f"_r_{f}")
