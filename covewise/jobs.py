@@ -202,15 +202,6 @@ def _parsed_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.parse_envelopes(msgs.where(F.col("target_table").isNotNull()))
 
 
-def _append_dead_letters(spark: SparkSession, parsed: DataFrame, families: list[str]) -> None:
-    """Write unusable messages and refused inserts as JSON lines to the shared storage."""
-    dead = ch.dead_letters(parsed)
-    for family in families:
-        refused = ch.refused_inserts(ch.typed_changes(parsed, ch.LANDINGS[family]), ch.LANDINGS[family])
-        dead = dead.unionByName(refused.withColumnRenamed("topic", "original_topic"), allowMissingColumns=True)
-    dead.write.json(f"{new_run_dir(spark, 'dead-letters')}/messages")
-
-
 def unwrap_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every usable routed message as one operation with key and image."""
     return ch.unwrap_envelopes(_parsed_distinct(spark, base_dir))
@@ -219,7 +210,7 @@ def unwrap_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
 def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routed messages that cannot be applied, with the reason."""
     parsed = _parsed_distinct(spark, base_dir)
-    _append_dead_letters(spark, parsed, [])
+    ch.dead_letters(parsed).write.json(f"{new_run_dir(spark, 'dead-letters')}/messages")
     return ch.dead_letters(parsed)
 
 
@@ -266,8 +257,9 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def claim_landing_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     """The claim landing table after applying every claim change message."""
     t = Tables(spark, base_dir)
-    _append_dead_letters(spark, _parsed_distinct(spark, base_dir).where(F.col("landing") == "claims"), ["claims"])
-    return _stored(spark, sync.apply_family(spark, t.change_events, t.claims, "claims"), "claims")
+    changes, rejected = sync.read_changes(spark, t.change_events, "claims")
+    rejected.write.json(f"{new_run_dir(spark, 'dead-letters')}/messages")
+    return _stored(spark, ch.apply_changes(t.claims, changes, ch.LANDINGS["claims"]), "claims")
 
 
 def object_landing_sync(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -347,6 +339,12 @@ def warehouse_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.full_refresh(spark, landing_tables(spark, base_dir), new_run_dir(spark, "warehouse"))
 
 
+def sync_to_contract_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the whole change log to the landing tables, rebuild the warehouse on them, and return the contract fact."""
+    events = Tables(spark, base_dir).change_events
+    return wh.refresh_from_log(spark, landing_tables(spark, base_dir), events, new_run_dir(spark, "warehouse"))
+
+
 def run_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the warehouse, then run the declared check suite over it."""
     root = new_run_dir(spark, "warehouse")

@@ -22,21 +22,30 @@ def parse_log(spark: SparkSession, events: DataFrame) -> DataFrame:
     return ch.parse_envelopes(routed)
 
 
-def apply_family(spark: SparkSession, events: DataFrame, state: DataFrame, family: str,
-                 loaded_at: dt.datetime | None = None, object_tables: list[str] | None = None) -> DataFrame:
-    """Apply the log's messages for one landing family to ``state``.
+def read_changes(spark: SparkSession, events: DataFrame, family: str,
+                 object_tables: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """A landing family's typed changes, and its messages that cannot be applied, from one reading of the log.
 
     ``object_tables`` restricts an object family to some of its member tables.
     """
     landing = ch.LANDINGS[family]
     topics = [r.topic for r in ch.ROUTES if r.landing == family
               and (object_tables is None or r.object_table in object_tables)]
-    # the topic filter reaches the Parquet scan, so other tables' messages are never parsed
-    parsed = parse_log(spark, events.where(F.col("topic").isin(*topics)))
-    if object_tables is not None:
-        parsed = parsed.where(F.col("object_table").isin(*object_tables))
-        state = state.where(F.col(landing.group).isin(*object_tables))
-    # decoded once and read by both passes of the apply (last delete, then values)
     ensure_checkpoint_dir(spark)
-    typed = ch.typed_changes(parsed, landing).checkpoint(eager=True)
-    return ch.apply_changes(state, typed, landing, loaded_at=loaded_at)
+    # the topic filter reaches the Parquet scan, so other tables' messages are never parsed;
+    # both results are checkpointed, since each is read more than once
+    parsed = parse_log(spark, events.where(F.col("topic").isin(*topics))).checkpoint()
+    typed = ch.typed_changes(parsed, landing).checkpoint()
+    place = ["topic", "partition", "offset"]
+    refused = ch.refused_inserts(typed, landing).join(parsed.select(*place, F.col("value").alias("message_value")), place)
+    rejected = ch.dead_letters(parsed).unionByName(refused.withColumnRenamed("topic", "original_topic"), allowMissingColumns=True)
+    return typed, rejected.dropDuplicates(["original_topic", "partition", "offset"])
+
+
+def apply_family(spark: SparkSession, events: DataFrame, state: DataFrame, family: str,
+                 loaded_at: dt.datetime | None = None, object_tables: list[str] | None = None) -> DataFrame:
+    """Apply the log's messages for one landing family to ``state``."""
+    typed, _ = read_changes(spark, events, family, object_tables)
+    if object_tables is not None:
+        state = state.where(F.col(ch.LANDINGS[family].group).isin(*object_tables))
+    return ch.apply_changes(state, typed, ch.LANDINGS[family], loaded_at=loaded_at)

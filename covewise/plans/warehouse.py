@@ -10,12 +10,17 @@
   differ from a fresh computation, so the contract fact equals a full rebuild
   whatever state it started from.
 
-Nothing is overwritten in place: every run writes a new folder.
+* :func:`refresh_from_log` first applies a change log to the landing tables.
+
+Nothing is overwritten in place: every run writes a new folder. A run that was stopped
+can be started again with the same folder; it goes on after the tables that are finished.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -26,6 +31,8 @@ from covewise.operators import checks as chk
 from covewise.operators import dedup as dd
 from covewise.operators import dimensions as dims
 from covewise.operators import facts, marts, staging
+from covewise.operators.changes import LANDINGS, apply_changes
+from covewise.plans import sync
 
 LAYERS = {
     "stg_contracts": "staging", "stg_claims": "staging", "stg_objects": "staging",
@@ -36,6 +43,7 @@ LAYERS = {
     "dm_contract_summary": "mart", "dm_profiling_analysis": "mart",
 }
 TABLE_ORDER = list(LAYERS)
+SYNCED = ["contract_headers", "person_objects", "plain_objects", "claims"]
 
 MERGE_KEYS = {
     "fct_contracts": ["source_type", "contract_object_id"],
@@ -65,21 +73,39 @@ def in_parallel(*thunks, threads: int = THREADS) -> list:
 
 
 class Warehouse:
-    """Tables of one refresh, laid out as ``<root>/<layer>/<table>``."""
+    """Tables of one refresh, laid out as ``<root>/<layer>/<table>/<attempt>``.
+
+    An attempt counts once Spark has marked it as complete, so what a stopped run
+    left behind is never read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{LAYERS.get(table, 'checks')}/{table}"
-
-    def write(self, table: str, df: DataFrame) -> DataFrame:
-        df.write.mode("errorifexists").parquet(self.path(table))
+        layer = "landing" if table in SYNCED or table.startswith("rejected_") else LAYERS.get(table, "checks")
+        return f"{self.root}/{layer}/{table}"
+
+    def finished(self, table: str) -> str | None:
+        """Folder of the table's complete attempt, if there is one."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        marks = hadoop.Path(f"{self.path(table)}/*/_SUCCESS")
+        found = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+        return min(str(f.getPath().getParent()) for f in found) if found else None
+
+    def write(self, table: str, df: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+        """Store a table unless an earlier run has; ``df`` may be a function, called only when needed."""
+        if not self.finished(table):
+            df = df if isinstance(df, DataFrame) else df()
+            df.write.parquet(f"{self.path(table)}/{uuid.uuid4().hex[:12]}")
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        path = self.finished(table)
+        if not path:
+            raise FileNotFoundError(f"no complete table under {self.path(table)}")
+        return self.spark.read.parquet(path)
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in TABLE_ORDER}
@@ -135,6 +161,25 @@ def full_refresh(spark: SparkSession, landing: dict[str, DataFrame], root: str,
     return row_counts(spark, tables)
 
 
+def refresh_from_log(spark: SparkSession, landing: dict[str, DataFrame], events: DataFrame, root: str,
+                     loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Apply a change log to the online landing tables and rebuild the warehouse on the result; returns the contract fact.
+
+    Messages that cannot be applied are stored as ``rejected_<table>`` beside the synced tables.
+    """
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    wh = Warehouse(spark, root)
+    synced = dict(landing)
+    for family in SYNCED:
+        if not (wh.finished(family) and wh.finished(f"rejected_{family}")):
+            changes, rejected = sync.read_changes(spark, events, family)
+            wh.write(f"rejected_{family}", rejected)
+            wh.write(family, apply_changes(landing[family], changes, LANDINGS[family], loaded_at=loaded_at))
+        synced[family] = wh.read(family)
+    full_refresh(spark, synced, root, loaded_at=loaded_at)
+    return wh.read("fct_contracts").select(*facts.FCT_CONTRACTS_COLUMNS)
+
+
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     counts = in_parallel(*[(lambda n=name: tables[n].count()) for name in TABLE_ORDER])
     rows = list(zip(TABLE_ORDER, counts))
