@@ -87,7 +87,7 @@ def row_errors(clean: DataFrame, vocab: Vocabulary) -> Column:
     rules.append(_err((F.col("layout") == M) & c("feeMainBenefit").isNull() & c("feeSideBenefit").isNull(), "feeMainBenefit",
                       "MISSING", "at least one part fee is required"))
     # vocabularies
-    pay_terms = list(vocab.payments.values())
+    pay_terms = vocab.payment_terms
     rules.append(_err(c("programCodeMiningChannel").isNotNull() & ~c("programCodeMiningChannel").isin(*vocab.channels),
                       "programCodeMiningChannel", "INVALID_VALUE", "channel is not listed", c("programCodeMiningChannel")))
     rules.append(_err(c("termsFeePaymentMethod").isNotNull() & ~c("termsFeePaymentMethod").isin(*pay_terms),

@@ -21,7 +21,8 @@ MAX_VOCABULARY_ROWS = 10_000
 @dataclass
 class Vocabulary:
     channels: list[str]
-    payments: dict[int, str]
+    payments: dict[int, str]  # by code
+    payment_terms: list[str]  # with those that have no code
     providers: dict[str, list[str]]
     programs: dict[str, list[str]]
     aliases: dict[str, dict[str, str]]
@@ -31,21 +32,22 @@ class Vocabulary:
         rows = vocab.limit(MAX_VOCABULARY_ROWS + 1).collect()
         if len(rows) > MAX_VOCABULARY_ROWS:
             raise ValueError(f"vocabulary has more than {MAX_VOCABULARY_ROWS} rows; match it with a join instead")
-        channels, payments, providers, programs, aliases = set(), {}, {}, {}, {}
+        channels, payments, payment_terms, providers, programs, aliases = set(), {}, set(), {}, {}, {}
         for r in rows:
             if r.field == "channel":
                 channels.add(r.term)
-            elif r.field == "payment_method" and r.code is not None:
-                payments[int(r.code)] = r.term
+            elif r.field == "payment_method":
+                payment_terms.add(r.term)
+                if r.code is not None:
+                    payments[int(r.code)] = r.term
             elif r.field == "provider":
                 providers.setdefault(r.layout, set()).add(r.term)
             elif r.field == "program":
                 if r.alias:
                     aliases.setdefault(r.layout, {})[r.alias.lower()] = r.term
-                else:
-                    programs.setdefault(r.layout, set()).add(r.term)
+                programs.setdefault(r.layout, set()).add(r.term)
         return cls(
-            sorted(channels), payments,
+            sorted(channels), payments, sorted(payment_terms),
             {k: sorted(v) for k, v in providers.items()}, {k: sorted(v) for k, v in programs.items()}, aliases,
         )
 
@@ -64,7 +66,7 @@ class Vocabulary:
         lt = F.lower(t)
         code = F.regexp_extract(t, r"^([1-6])(\.0)?$", 1)
         by_code = F.try_element_at(literal_map({str(k): v for k, v in sorted(self.payments.items())}), code)
-        terms = literal_array(sorted(self.payments.values()))
+        terms = literal_array(self.payment_terms)
         same = F.try_element_at(F.filter(terms, lambda x: F.lower(x) == lt), F.lit(1))
         return (
             F.when(t == "", None)
