@@ -19,7 +19,7 @@ import os
 import re
 from array import array
 
-CACHED_BYTES = 64 << 20  # of each generation, with Python's own overhead
+CACHED_BYTES = 112 << 20  # of each generation, with Python's own overhead
 ENTRY_BYTES = 200  # overhead of a cached word
 PART_CHARS = 1 << 16  # long texts are encoded part by part
 GROUP_WORDS = 1 << 10  # new words handed to the library at once
@@ -88,7 +88,7 @@ class TokenEncoder:
                 cache[word] = ids + self._merge(word[len(stem) :])
         if others:
             cache.update(zip(others, self._encode([" " + w for w in others]), strict=True))
-        self.held_bytes += sum(ENTRY_BYTES + 6 * len(w) for w in words)
+        self.held_bytes += ENTRY_BYTES * len(words) + 6 * sum(map(len, words))
 
     def _encode_part(self, text: str) -> bytes:
         if _RUN_OF_SPACE.search(text):
