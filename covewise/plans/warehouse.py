@@ -6,10 +6,6 @@
 * :func:`incremental_refresh` takes rows modified after each table's
   high-water mark and replaces them by key (calendar, product and channel are
   always rebuilt).
-* :func:`reconciling_refresh` rewrites every contract id whose fact rows
-  differ from a fresh computation, so the contract fact equals a full rebuild
-  whatever state it started from.
-
 * :func:`refresh_from_log` first applies a change log to the landing tables.
 
 Nothing is overwritten in place: every run writes a new folder. A run that was stopped
@@ -203,8 +199,8 @@ def incremental_refresh(spark: SparkSession, landing: dict[str, DataFrame], prev
 
     Returns one row per table with its mode, high-water mark, rows taken in
     and resulting row count. Known limits of the high-water rule (late or equal
-    timestamps, deletes, header-only changes) are handled by
-    :func:`reconciling_refresh`.
+    timestamps, deletes, header-only changes) do not apply to the contract fact
+    of :mod:`covewise.plans.contract_fact`.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     prev = Warehouse(spark, previous_root)
@@ -255,45 +251,3 @@ def incremental_refresh(spark: SparkSession, landing: dict[str, DataFrame], prev
     counts = dict(zip(names, in_parallel(*[(lambda n=n: written[n].count()) for n in names])))
     rows = [(t, mode, hw, counts.get(t)) for t, mode, hw in report]
     return spark.createDataFrame(rows, "table_name string, mode string, high_water timestamp_ntz, row_count long")
-
-
-def fingerprint(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Order-independent digest of each key's rows: row count and two hash sums.
-
-    Sums combine map-side, so a contract with many objects costs no more than
-    any other.
-    """
-    row = F.struct(*[F.col(c) for c in columns])
-    return df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.xxhash64(row).cast("decimal(38,0)")).alias("_h1"),
-        F.sum(F.xxhash64(F.lit("salt"), row).cast("decimal(38,0)")).alias("_h2"),
-    )
-
-
-def reconciling_refresh(spark: SparkSession, landing: dict[str, DataFrame], previous_fact: DataFrame,
-                        root: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Rewrite the contract fact for every contract id whose rows changed.
-
-    Changed ids are those whose stored rows differ from a fresh computation
-    (compared by fingerprint), which covers late timestamps, deletes and
-    header-only changes. Returns the new contract fact (without the load stamp).
-    """
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stg_c = staging.stg_contracts(landing["contract_headers"])
-    stg_o = staging.stg_objects(landing["person_objects"], landing["plain_objects"], landing["offline_objects"])
-    fresh = facts.fct_contracts(dd.dedup_objects(stg_o), stg_c)
-    cols = facts.FCT_CONTRACTS_COLUMNS
-    old = previous_fact.select(*cols)
-    a = fingerprint(old, "contract_id", cols)
-    b = fingerprint(fresh, "contract_id", cols)
-    j = a.join(b, a["contract_id"].eqNullSafe(b["contract_id"]), "full")
-    same = (a["_n"] == b["_n"]) & (a["_h1"] == b["_h1"]) & (a["_h2"] == b["_h2"])
-    changed = j.where(~F.coalesce(same, F.lit(False))).select(
-        F.coalesce(a["contract_id"], b["contract_id"]).alias("_cid"))
-    keep = old.join(changed, old["contract_id"].eqNullSafe(changed["_cid"]), "left_anti")
-    rebuilt = fresh.join(changed, fresh["contract_id"].eqNullSafe(changed["_cid"]), "left_semi")
-    out = keep.unionByName(rebuilt.select(*cols))
-    path = f"{root.rstrip('/')}/warehouse/fct_contracts"
-    stamp(out, loaded_at).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(*cols)
