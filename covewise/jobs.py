@@ -39,6 +39,7 @@ from covewise.operators import ingest
 from covewise.operators.cleaning import CLEAN_COLUMNS
 from covewise.operators.validation import validation_errors
 from covewise.plans import workbook as wb
+from covewise.plans.offline_table import OfflineTable
 from covewise.operators import analytics, models
 
 
@@ -603,7 +604,7 @@ def gate_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _decided(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return wb.decide(wb.prepare(t.sheet_rows, _vocab(spark, base_dir)), t.offline_objects)
+    return wb.decide(wb.prepare(t.sheet_rows, _vocab(spark, base_dir)), ingest.key_index(t.offline_objects))
 
 
 def flag_existing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -618,26 +619,39 @@ def flag_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return d.select("upload_id", "sheet_row", "bk.*", F.when(F.col("repeat"), "duplicate").otherwise("new").alias("flag"))
 
 
+def _ingest(spark: SparkSession, base_dir: str, uploads: str = "sheet_rows") -> tuple[OfflineTable, wb.IngestResult]:
+    t = Tables(spark, base_dir)
+    table = OfflineTable(spark, new_run_dir(spark, "offline"), t.offline_objects)
+    return table, wb.ingest_workbooks(getattr(t, uploads), table, _vocab(spark, base_dir))
+
+
 def append_offline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted rows appended to the offline table with serial ids after the stored maximum."""
-    t = Tables(spark, base_dir)
-    target = new_run_dir(spark, "offline-append")
-    wb.ingest_workbooks(t.sheet_rows, t.offline_objects, _vocab(spark, base_dir), append_to=target)
-    return spark.read.parquet(target)
+    return _ingest(spark, base_dir)[1].appended
 
 
 def workbook_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole spreadsheet flow; returns the per-file summary."""
-    t = Tables(spark, base_dir)
-    res = wb.ingest_workbooks(t.sheet_rows, t.offline_objects, _vocab(spark, base_dir),
-                              append_to=new_run_dir(spark, "offline-append"))
-    return res.summary
+    return _ingest(spark, base_dir)[1].summary
 
 
 def upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: valid, invalid, new, duplicate and inserted rows, rates and status."""
-    t = Tables(spark, base_dir)
-    return wb.ingest_workbooks(t.sheet_rows, t.offline_objects, _vocab(spark, base_dir)).summary
+    return _ingest(spark, base_dir)[1].summary
+
+
+def upload_rows_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per partner upload and outcome (invalid, duplicate, inserted and so on), the number of rows."""
+    return _ingest(spark, base_dir, "partner_uploads")[1].by_status
+
+
+def uploads_to_contract_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append partner uploads to the offline table, rebuild the warehouse on it, and return the contract fact."""
+    table, _ = _ingest(spark, base_dir, "partner_uploads")
+    landing = dict(landing_tables(spark, base_dir), offline_objects=table.records())
+    root = new_run_dir(spark, "warehouse")
+    wh.full_refresh(spark, landing, root)
+    return wh.Warehouse(spark, root).read("fct_contracts").select(*facts.FCT_CONTRACTS_COLUMNS)
 
 
 def errors_by_field(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, StructType
 from pyspark.sql.window import Window
 
 from covewise.functions.text import strip_all
@@ -51,7 +52,16 @@ def upload_keys(validated: DataFrame) -> DataFrame:
                         c("startDateJourney"), c("contractObjectStartDate"), c("contractStartDate"),
                         c("endDateJourney"), c("contractObjectEndDate"), c("contractEndDate"), c("feeInsurance"))
     keyed = validated.select("*", F.struct(*parts).alias("bk"))
-    return keyed.withColumn("bkey", F.sha2(F.to_json(F.col("bk"), {"ignoreNullFields": "false"}), 256))
+    return keyed.withColumn("bkey", key_hash(F.col("bk")))
+
+
+def key_hash(key: Column) -> Column:
+    return F.sha2(F.to_json(key, {"ignoreNullFields": "false"}), 256)
+
+
+def key_index(offline: DataFrame) -> DataFrame:
+    """``business_key, offline_id``: the hashed key of every stored record."""
+    return business_keys(offline).select(key_hash(F.struct(*KEY_PARTS)).alias("business_key"), "offline_id")
 
 
 def gate_files(validated: DataFrame) -> DataFrame:
@@ -62,14 +72,11 @@ def gate_files(validated: DataFrame) -> DataFrame:
         "file_accepted", F.coalesce(F.col("_bad_rows"), F.lit(0)) == 0).drop("_bad_rows")
 
 
-def flag_existing(keyed: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """``existing`` when a valid row's business key is already stored."""
-    stored = stored_keys.select(
-        F.sha2(F.to_json(F.struct(*[F.col(p) for p in KEY_PARTS]), {"ignoreNullFields": "false"}), 256).alias("_k")
-    ).distinct()
-    hit = keyed.join(stored, keyed["bkey"] == stored["_k"], "left_semi").select("upload_id", "sheet_row").withColumn("_hit", F.lit(True))
-    return keyed.join(hit, ["upload_id", "sheet_row"], "left").withColumn(
-        "existing", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
+def flag_existing(keyed: DataFrame, index: DataFrame) -> DataFrame:
+    """``existing`` when a row's business key is already stored (``index`` as of :func:`key_index`)."""
+    stored = index.select(F.col("business_key").alias("_stored")).distinct()
+    return keyed.join(stored, keyed["bkey"] == stored["_stored"], "left").withColumn(
+        "existing", F.col("_stored").isNotNull()).drop("_stored")
 
 
 def flag_repeats(keyed: DataFrame) -> DataFrame:
@@ -83,6 +90,49 @@ def flag_repeats(keyed: DataFrame) -> DataFrame:
         "repeat", F.col("sheet_row") != F.col("_first_row")).drop("_first_row")
 
 
+def first_upload_wins(decided: DataFrame) -> DataFrame:
+    """Of uploads taken in together, only the first inserts a business key; later rows count as ``existing``."""
+    first = decided.where("inserted").groupBy("bkey").agg(F.min("upload_id").alias("_first"))
+    late = F.coalesce(F.col("upload_id") > F.col("_first"), F.lit(False))
+    return decided.join(first, "bkey", "left").withColumns(
+        {"existing": F.col("existing") | late, "inserted": F.col("inserted") & ~late}).drop("_first")
+
+
+def insert_failures(rows: DataFrame, table: StructType, required: list[str], longest: dict[str, int]) -> Column:
+    """Errors, as validation writes them, for values that the table to insert into refuses."""
+    def failure(field: str, refused: Column, message: str) -> Column:
+        return F.when(refused, F.struct(
+            F.lit(field).alias("field"), F.lit(field).alias("excel_column"), F.lit("INSERT_FAILED").alias("error_type"),
+            F.lit(message).alias("message"), F.col(field).cast("string").alias("current_value")))
+
+    checks = [failure(f, F.col(f).isNull(), f"{f} must have a value") for f in required]
+    checks += [failure(f, F.length(f) > n, f"{f} is longer than {n} characters") for f, n in longest.items()]
+    checks += [failure(f.name, F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), f"{f.name} is out of range")
+               for f in table.fields if f.name in rows.columns and isinstance(f.dataType, (DecimalType, IntegerType))]
+    return F.array_compact(F.array(*checks))
+
+
+def rows_by_status(decided: DataFrame, rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Per upload and outcome, the number of its rows; the numbers add up to the rows of the file.
+
+    ``unsupported_file``: the file has no known layout; ``incomplete``: too few values to be a record;
+    ``invalid``: breaks a rule; ``refused_file``: valid, but another row of the file is not;
+    ``duplicate_stored`` and ``duplicate_in_upload``; ``insert_failed``: the table refused it; ``inserted``.
+    """
+    outcome = (
+        F.when(F.col("error_count") > 0, "invalid").when(~F.col("file_accepted"), "refused_file")
+        .when(F.col("existing"), "duplicate_stored").when(F.col("repeat"), "duplicate_in_upload")
+        .when(F.col("inserted"), "inserted").otherwise("insert_failed")
+    )
+    judged = decided.groupBy("upload_id", outcome.alias("status")).agg(F.count(F.lit(1)).alias("row_count"))
+    rest = rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_all")).join(
+        judged.groupBy("upload_id").agg(F.sum("row_count").alias("_judged")), "upload_id", "left").join(
+        files.select("upload_id", "error"), "upload_id").select(
+        "upload_id", F.when(F.col("error").isNotNull(), "unsupported_file").otherwise("incomplete").alias("status"),
+        (F.col("_all") - F.coalesce("_judged", F.lit(0))).alias("row_count")).where(F.col("row_count") > 0)
+    return files.select("upload_id", "file_name", "layout").join(judged.unionByName(rest), "upload_id")
+
+
 def assign_ids(new_rows: DataFrame, stored_max: int) -> DataFrame:
     """Serial ids after ``stored_max``: uploads in id order, rows in sheet order.
 

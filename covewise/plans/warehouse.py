@@ -29,6 +29,7 @@ from covewise.operators import dimensions as dims
 from covewise.operators import facts, marts, staging
 from covewise.operators.changes import LANDINGS, apply_changes
 from covewise.plans import sync
+from covewise.sources.folders import complete_folders
 
 LAYERS = {
     "stg_contracts": "staging", "stg_claims": "staging", "stg_objects": "staging",
@@ -85,10 +86,7 @@ class Warehouse:
 
     def finished(self, table: str) -> str | None:
         """Folder of the table's complete attempt, if there is one."""
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        marks = hadoop.Path(f"{self.path(table)}/*/_SUCCESS")
-        found = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
-        return min(str(f.getPath().getParent()) for f in found) if found else None
+        return next(iter(complete_folders(self.spark, self.path(table))), None)
 
     def write(self, table: str, df: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         """Store a table unless an earlier run has; ``df`` may be a function, called only when needed."""

@@ -13,8 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covewise.functions.literals import literal_map
@@ -23,9 +22,14 @@ from covewise.operators import sheets as sh
 from covewise.operators.cleaning import CLEAN_COLUMNS, clean_sheet
 from covewise.operators.validation import validate, validation_errors
 from covewise.operators.vocabulary import Vocabulary
+from covewise.plans.offline_table import OfflineTable
 from covewise.session import ensure_checkpoint_dir
 from covewise.sources.tables import OFFLINE_OBJECTS
 
+# What the offline table demands of a record beyond its column types.
+REQUIRED_TO_INSERT = ["insuranceType", "contractId"]
+LONGEST = {"insuranceType": 50, "peoplePhone": 15, "payerPhone": 15}
+
 
 def prepare(rows: DataFrame, vocab: Vocabulary, raw: DataFrame | None = None) -> DataFrame:
     """Cleaned and validated rows of every supported file (persisted: several steps reuse it).
@@ -59,61 +63,65 @@ def file_table(rows: DataFrame, raw: DataFrame | None = None) -> DataFrame:
 
 @dataclass
 class IngestResult:
-    validated: DataFrame
+    rows: DataFrame
+    files: DataFrame
     decided: DataFrame
     appended: DataFrame
-    summary: DataFrame
 
     @property
     def errors(self) -> DataFrame:
-        return validation_errors(self.validated)
+        """Every error of every row, with those of inserts that the table refused."""
+        refused = self.decided.where(accepted() & (F.size("failures") > 0)).withColumns(
+            {"errors": F.col("failures"), "error_count": F.size("failures")})
+        return validation_errors(self.decided).unionByName(validation_errors(refused))
+
+    @property
+    def summary(self) -> DataFrame:
+        return ingest.upload_summary(self.decided, self.files)
+
+    @property
+    def by_status(self) -> DataFrame:
+        return ingest.rows_by_status(self.decided, self.rows, self.files)
+
 
+def accepted() -> Column:
+    """Valid rows of accepted files that nothing stored or earlier in the upload repeats."""
+    return (F.col("error_count") == 0) & F.col("file_accepted") & ~F.col("existing") & ~F.col("repeat")
 
-def decide(validated: DataFrame, offline: DataFrame) -> DataFrame:
+
+def decide(validated: DataFrame, index: DataFrame) -> DataFrame:
+    """Gate files, look business keys up in ``index`` and mark the rows to insert."""
     keyed = ingest.upload_keys(ingest.gate_files(validated))
-    flagged = ingest.flag_repeats(ingest.flag_existing(keyed, ingest.business_keys(offline)))
-    accept = (F.col("error_count") == 0) & F.col("file_accepted") & ~F.col("existing") & ~F.col("repeat")
-    return flagged.withColumn("inserted", accept)
+    flagged = ingest.flag_repeats(ingest.flag_existing(keyed, index))
+    failures = ingest.insert_failures(flagged, OFFLINE_OBJECTS, REQUIRED_TO_INSERT, LONGEST)
+    return flagged.withColumn("failures", failures).withColumn("inserted", accepted() & (F.size("failures") == 0))
 
 
 def offline_rows(decided: DataFrame, stored_max: int, created_by: str = "upload") -> DataFrame:
-    """Accepted rows in the offline table's shape, with serial ids after ``stored_max``."""
+    """Accepted rows in the offline table's shape, with serial ids after ``stored_max``, their key and origin."""
     new = ingest.assign_ids(decided.where(F.col("inserted")), stored_max)
-    cols = []
-    for f in OFFLINE_OBJECTS.fields:
-        if f.name == "offline_id":
-            cols.append(F.col("offline_id").cast("long"))
-        elif f.name == "createdAt":
-            cols.append(F.col("uploaded_at").cast("timestamp_ntz").alias("createdAt"))
-        elif f.name == "createdBy":
-            cols.append(F.coalesce(F.col("uploaded_by"), F.lit(created_by)).alias("createdBy"))
-        elif f.name == "modifiedDate":
-            cols.append(F.col("uploaded_at").cast("timestamp_ntz").alias("modifiedDate"))
-        elif f.name == "licensePlates":
-            cols.append(F.coalesce(F.col("licensePlates"), F.col("licensePlate")).alias("licensePlates"))
-        elif f.name in new.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return new.select(*cols)
-
-
-def stored_max_id(offline: DataFrame) -> int:
-    value = offline.agg(F.max("offline_id")).first()[0]
-    return int(value) if value is not None else 0
-
-
-def ingest_workbooks(rows: DataFrame, offline: DataFrame, vocab: Vocabulary,
-                     append_to: str | None = None) -> IngestResult:
-    """Run the whole flow; with ``append_to``, accepted rows are appended there as Parquet."""
+    given = {
+        "createdAt": F.col("uploaded_at"),
+        "createdBy": F.coalesce(F.col("uploaded_by"), F.lit(created_by)),
+        "modifiedDate": F.col("uploaded_at"),
+        "licensePlates": F.coalesce(F.col("licensePlates"), F.col("licensePlate")),
+    }
+    cols = [(given[f.name] if f.name in given else F.col(f.name) if f.name in new.columns else F.lit(None))
+            .cast(f.dataType).alias(f.name) for f in OFFLINE_OBJECTS.fields]
+    return new.select(*cols, F.col("bkey").alias("business_key"), "upload_id", "sheet_row")
+
+
+def ingest_workbooks(rows: DataFrame, table: OfflineTable, vocab: Vocabulary) -> IngestResult:
+    """Run the whole flow and append the accepted rows to the offline table.
+
+    Rows of one upload with the same sheet row are copies and count once. Taking an upload in again inserts nothing.
+    """
+    rows = rows.dropDuplicates(["upload_id", "sheet_row"])
     raw = _cut(sh.map_headers(rows))
-    validated = prepare(rows, vocab, raw)
-    decided = decide(validated, offline).persist(StorageLevel.MEMORY_AND_DISK)
-    appended = offline_rows(decided, stored_max_id(offline))
-    if append_to:
-        appended.write.mode("append").parquet(append_to)
-    summary = ingest.upload_summary(decided, file_table(rows, raw))
-    return IngestResult(validated, decided, appended, summary)
+    index = table.index()
+    decided = _cut(ingest.first_upload_wins(decide(prepare(rows, vocab, raw), index)))
+    last = index.agg(F.max("offline_id")).first()[0] or 0
+    return IngestResult(rows, file_table(rows, raw), decided, table.append(offline_rows(decided, last)))
 
 
 # -- user-defined layouts ------------------------------------------------------------------

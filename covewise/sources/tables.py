@@ -99,6 +99,7 @@ SCHEMAS = {
     "offset_samples": OFFSET_SAMPLES,
     "vocab_terms": VOCAB_TERMS,
     "sheet_rows": SHEET_ROWS,
+    "partner_uploads": SHEET_ROWS,
 }
 
 

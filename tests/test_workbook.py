@@ -1,9 +1,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from covewise.operators.vocabulary import Vocabulary
 from covewise.plans import workbook as wb
+from covewise.plans.offline_table import OfflineTable
+from covewise.session import new_run_dir
 from covewise.sources.tables import OFFLINE_OBJECTS, SHEET_ROWS, read_table
 
 
@@ -32,7 +35,7 @@ def upload(spark, file_name, rows, upload_id):
 
 
 def empty_offline(spark):
-    return spark.createDataFrame([], OFFLINE_OBJECTS)
+    return OfflineTable(spark, new_run_dir(spark, "offline"), spark.createDataFrame([], OFFLINE_OBJECTS))
 
 
 def test_one_bad_row_rejects_the_whole_file(spark, vocab):
@@ -53,14 +56,46 @@ def test_repeats_in_upload_are_duplicates(spark, vocab):
     assert ids == list(range(1, 86))
 
 
-def test_stored_keys_are_not_inserted_again(spark, vocab):
+def test_taking_an_upload_in_again_inserts_nothing_and_ids_continue(spark, vocab):
+    table = empty_offline(spark)
     rows = [moto_row(i) for i in range(10)]
-    first = wb.ingest_workbooks(upload(spark, "moto_c.xlsx", rows, 3), empty_offline(spark), vocab)
-    stored = first.appended.cache()
-    assert stored.count() == 10
-    again = wb.ingest_workbooks(upload(spark, "moto_c.xlsx", rows, 4), stored, vocab)
+    assert wb.ingest_workbooks(upload(spark, "moto_c.xlsx", rows, 3), table, vocab).appended.count() == 10
+    again = wb.ingest_workbooks(upload(spark, "moto_c.xlsx", rows, 3), table, vocab)
     s = again.summary.collect()[0]
     assert (s.valid, s.duplicate, s.inserted) == (10, 10, 0)
+    # two more uploads together: both hold row 10, the first of them inserts it
+    both = upload(spark, "moto_d.xlsx", [moto_row(10), moto_row(11)], 5).unionByName(
+        upload(spark, "moto_e.xlsx", [moto_row(12), moto_row(10), moto_row(0)], 6))
+    res = wb.ingest_workbooks(both.unionByName(both), table, vocab)  # every row twice
+    assert {(r.upload_id, r.status): r.row_count for r in res.by_status.collect()} == {
+        (5, "inserted"): 2, (6, "inserted"): 1, (6, "duplicate_stored"): 2}
+    assert sorted(r.offline_id for r in table.records().collect()) == list(range(1, 14))
+
+
+def test_rows_that_the_table_refuses_are_reported_and_left_out(spark, vocab):
+    rows = upload(spark, "moto_f.xlsx", [moto_row(1), moto_row(2)], 7)
+    # a made-up phone that no rule looks at but the table has no room for
+    validated = wb.prepare(rows, vocab).withColumn("peoplePhone", F.when(F.col("sheet_row") == 3, "0" * 16))
+    table = empty_offline(spark)
+    decided = wb.decide(validated, table.index())
+    res = wb.IngestResult(rows, wb.file_table(rows), decided, table.append(wb.offline_rows(decided, 0)))
+    assert [(r.sheet_row, r.field, r.error_type) for r in res.errors.collect()] == [(3, "peoplePhone", "INSERT_FAILED")]
+    assert {r.status: r.row_count for r in res.by_status.collect()} == {"inserted": 1, "insert_failed": 1}
+    assert [r.sheet_row for r in res.appended.collect()] == [2]
+
+
+def test_partner_uploads_of_all_layouts_end_in_the_table(spark, base_dir, vocab):
+    rows, first = read_table(spark, base_dir, "partner_uploads"), read_table(spark, base_dir, "offline_objects")
+    table = OfflineTable(spark, new_run_dir(spark, "offline"), first)
+    res = wb.ingest_workbooks(rows, table, vocab)
+    status = res.by_status.toPandas()
+    per_file = {r.upload_id: r["count"] for r in rows.groupBy("upload_id").count().collect()}
+    assert status.groupby("upload_id").row_count.sum().to_dict() == per_file
+    inserted = status[status.status == "inserted"]
+    assert set(inserted.layout) == {"HEALTH", "TRAVEL", "MOTO", "VEHICLE", "MEDICAL_SOCIAL"}
+    last = max(r.offline_id for r in first.select("offline_id").collect())
+    assert sorted(r.offline_id for r in res.appended.select("offline_id").collect()) == list(
+        range(last + 1, last + 1 + inserted.row_count.sum()))
 
 
 def test_end_equal_to_start_is_valid_for_moto(spark, vocab):
