@@ -680,32 +680,32 @@ def business_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def custom_layout_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The flow with a user-defined layout: a short motorbike sheet with its own rules and hooks."""
-    rows = sh.with_layout(Tables(spark, base_dir).sheet_rows).where(F.col("layout") == "MOTO")
-    return wb.ingest_custom_layout(rows, short_moto_layout())
+    """The whole flow with a user-defined layout, a short motorbike sheet with its own rules and hooks; returns the summary per file."""
+    t = Tables(spark, base_dir)
+    table = OfflineTable(spark, new_run_dir(spark, "offline"), t.offline_objects)
+    return wb.ingest_custom_layout(t.sheet_rows, short_moto_layout(), table, _vocab(spark, base_dir)).summary
 
 
-def short_moto_layout() -> "wb.CustomLayout":
+def short_moto_layout() -> wb.CustomLayout:
     """A user layout: contract number, customer, plate and total fee only.
 
-    Its before hook drops rows without any mapped value; its rule requires a
-    plate of at least five letters and digits; its after hook tags each row
-    with the file's base name.
+    Its before hook drops rows without a plate; its rule requires a plate of at
+    least five letters and digits; its after hook marks the sale as a partner's own.
     """
-    headers = {"Số hợp đồng": "contract", "TÊN KHÁCH HÀNG": "customer", "BIỂN SỐ XE": "plate",
-               "TỔNG PHÍ BẢO HIỂM": "fee"}
+    headers = {"Số hợp đồng": "contractId", "TÊN KHÁCH HÀNG": "payerName", "BIỂN SỐ XE": "licensePlates",
+               "TỔNG PHÍ BẢO HIỂM": "feeInsurance"}
 
     def before(df: DataFrame) -> DataFrame:
-        return df.where(F.coalesce("f_contract", "f_customer", "f_plate", "f_fee").isNotNull())
+        return df.where(F.col("licensePlates").isNotNull())
 
     def after(df: DataFrame) -> DataFrame:
-        return df.withColumn("source_file", F.regexp_replace("file_name", r"\.[^.]*$", ""))
+        return df.withColumn("saleId", F.coalesce("saleId", F.lit("PARTNER")))
 
     def short_plate():
-        return F.length(F.regexp_replace(F.col("f_plate"), "[^A-Za-z0-9]", "")) < 5
+        return F.length(F.regexp_replace("licensePlates", "[^A-Za-z0-9]", "")) < 5
 
-    return wb.CustomLayout("SHORT_MOTO", headers, ["contract", "customer", "fee"],
-                           [("plate", short_plate, "INVALID_VALUE", "plate is too short")], before, after)
+    return wb.CustomLayout("SHORT_MOTO", "MOTO", headers, ["contractId", "payerName", "feeInsurance"],
+                           [("licensePlates", short_plate, "INVALID_VALUE", "plate is too short")], before, after)
 
 
 # -- analytics --------------------------------------------------------------------------

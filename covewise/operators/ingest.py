@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 
 from covewise.functions.text import strip_all
 from covewise.operators.ordered import first_n, positions
+from covewise.operators.validation import preview
 
 KEY_PARTS = ["contract_id", "people_name", "major_name", "provider", "start_date", "end_date", "fee"]
 
@@ -184,6 +185,12 @@ def upload_summary(decided: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def readable(field: Column) -> Column:
+    """A field's name in words: ``contractStartDate`` reads ``Contract start date``."""
+    words = F.lower(F.regexp_replace(F.regexp_replace(field, "([a-z0-9])([A-Z])", "$1 $2"), "_", " "))
+    return F.concat(F.upper(F.substring(words, 1, 1)), F.substring(words, 2, 1 << 30))
+
+
 def errors_by_field(errors: DataFrame) -> DataFrame:
     """Per file and field: error count, the sheet's header and the first five rows in error.
 
@@ -195,7 +202,7 @@ def errors_by_field(errors: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("sheet_row")).alias("first_rows"), F.min("excel_column").alias("excel_column"))
     counts = errors.groupBy("upload_id", "field").agg(F.count(F.lit(1)).alias("error_count"))
     return counts.join(first5, ["upload_id", "field"]).select(
-        "upload_id", "field", F.col("field").alias("display_name"), "excel_column", "error_count", "first_rows")
+        "upload_id", "field", readable(F.col("field")).alias("display_name"), "excel_column", "error_count", "first_rows")
 
 
 def first_errors(validated: DataFrame, n: int = 10) -> DataFrame:
@@ -204,7 +211,8 @@ def first_errors(validated: DataFrame, n: int = 10) -> DataFrame:
     totals = bad.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_invalid"))
     ranked = first_n(bad, ["upload_id"], "sheet_row", n)
     return ranked.join(totals, "upload_id").select(
-        "upload_id", "sheet_row", "rank", "error_count", "errors", (F.col("_invalid") > n).alias("has_more"))
+        "upload_id", "sheet_row", "rank", "error_count", "errors", (F.col("_invalid") > n).alias("has_more"),
+        preview().alias("record"))
 
 
 def page_report(validated: DataFrame, page: int = 1, size: int = 50, term: str | None = None) -> DataFrame:
@@ -215,7 +223,7 @@ def page_report(validated: DataFrame, page: int = 1, size: int = 50, term: str |
     ranked = positions(bad, "upload_id", "sheet_row")
     lo, hi = (page - 1) * size + 1, page * size
     return ranked.where(F.col("position").between(lo, hi)).select(
-        "upload_id", "sheet_row", "position", F.lit(page).alias("page"), "error_count", "errors")
+        "upload_id", "sheet_row", "position", F.lit(page).alias("page"), "error_count", "errors", preview().alias("record"))
 
 
 def search_condition(term: str) -> Column:

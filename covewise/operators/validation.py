@@ -164,8 +164,9 @@ def validate(clean: DataFrame, vocab: Vocabulary) -> DataFrame:
     return clean.withColumn("errors", row_errors(clean, vocab)).withColumn("error_count", F.size("errors"))
 
 
-def preview(df: DataFrame) -> Column:
-    return F.struct("contractId", "peopleName", "majorName", "programName")
+def preview() -> Column:
+    """The few values by which a reader of an error report recognises the record."""
+    return F.struct("contractId", "peopleName", "majorName", "programName", "companyProviderName")
 
 
 def validation_errors(validated: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ files are told apart by ``upload_id``, never processed one by one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ from covewise.functions.literals import literal_map
 from covewise.operators import ingest
 from covewise.operators import sheets as sh
 from covewise.operators.cleaning import CLEAN_COLUMNS, clean_sheet
+from covewise.operators.layouts import HEADER_MAPS
 from covewise.operators.validation import validate, validation_errors
 from covewise.operators.vocabulary import Vocabulary
 from covewise.plans.offline_table import OfflineTable
@@ -31,7 +32,7 @@ REQUIRED_TO_INSERT = ["insuranceType", "contractId"]
 LONGEST = {"insuranceType": 50, "peoplePhone": 15, "payerPhone": 15}
 
 
-def prepare(rows: DataFrame, vocab: Vocabulary, raw: DataFrame | None = None) -> DataFrame:
+def prepare(rows: DataFrame, vocab: Vocabulary, raw: DataFrame | None = None, custom: CustomLayout | None = None) -> DataFrame:
     """Cleaned and validated rows of every supported file (persisted: several steps reuse it).
 
     ``raw`` may pass the already mapped rows (:func:`sheets.map_headers`).
@@ -39,8 +40,10 @@ def prepare(rows: DataFrame, vocab: Vocabulary, raw: DataFrame | None = None) ->
     raw = raw if raw is not None else sh.map_headers(rows)
     raw = raw.where(F.col("layout").isNotNull() & F.col("layout_error").isNull())
     filled = sh.fill_merged_cells(raw)
-    complete = filled.where(sh.is_complete(filled))
-    return _cut(validate(clean_sheet(complete, vocab), vocab))
+    complete = filled if custom else filled.where(sh.is_complete(filled))
+    clean = clean_sheet(complete, vocab)
+    validated = custom.validate(clean) if custom else validate(clean, vocab)
+    return _cut(custom.after(validated) if custom and custom.after else validated)
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -111,15 +114,16 @@ def offline_rows(decided: DataFrame, stored_max: int, created_by: str = "upload"
     return new.select(*cols, F.col("bkey").alias("business_key"), "upload_id", "sheet_row")
 
 
-def ingest_workbooks(rows: DataFrame, table: OfflineTable, vocab: Vocabulary) -> IngestResult:
+def ingest_workbooks(rows: DataFrame, table: OfflineTable, vocab: Vocabulary, custom: CustomLayout | None = None) -> IngestResult:
     """Run the whole flow and append the accepted rows to the offline table.
 
     Rows of one upload with the same sheet row are copies and count once. Taking an upload in again inserts nothing.
     """
     rows = rows.dropDuplicates(["upload_id", "sheet_row"])
-    raw = _cut(sh.map_headers(rows))
+    raw = sh.map_headers(rows)
+    raw = _cut(custom.before(raw) if custom and custom.before else raw)
     index = table.index()
-    decided = _cut(ingest.first_upload_wins(decide(prepare(rows, vocab, raw), index)))
+    decided = _cut(ingest.first_upload_wins(decide(prepare(rows, vocab, raw, custom), index)))
     last = index.agg(F.max("offline_id")).first()[0] or 0
     return IngestResult(rows, file_table(rows, raw), decided, table.append(offline_rows(decided, last)))
 
@@ -129,49 +133,61 @@ def ingest_workbooks(rows: DataFrame, table: OfflineTable, vocab: Vocabulary) ->
 
 @dataclass
 class CustomLayout:
-    """A layout supplied by a user: headers, required fields, rules and hooks.
+    """A user's own sheet, told as data.
 
-    ``rules`` are ``(field, failing_condition, error_type, message)`` with
-    conditions written as Columns over the mapped raw texts (``f_<field>``);
-    ``before`` runs on the mapped rows, ``after`` on the validated rows.
+    ``headers`` maps its headers to fields of ``like``, the built-in layout whose cleaning it shares;
+    ``required`` fields must hold a readable value. ``rules`` are ``(field, failing condition, error type,
+    message)`` over the cleaned columns and stand in place of the built-in rules. ``before`` changes or
+    drops mapped rows, whose fields are the cells; ``after`` changes validated rows.
     """
 
     name: str
+    like: str
     headers: dict[str, str]
     required: list[str]
-    rules: list[tuple[str, Callable[[], F.Column], str, str]]
+    rules: list[tuple[str, Callable[[], Column], str, str]]
     before: Callable[[DataFrame], DataFrame] | None = None
     after: Callable[[DataFrame], DataFrame] | None = None
 
-
-def ingest_custom_layout(rows: DataFrame, layout: CustomLayout) -> DataFrame:
-    """Map the user's headers, run the hooks and rules, and report errors per row."""
-    hmap = literal_map(layout.headers)
-    fields = list(dict.fromkeys(layout.headers.values()))
-    tagged = rows.withColumn("_cells", F.transform(
-        "cells", lambda c: F.struct(F.try_element_at(hmap, c["header"]).alias("field"), c["text"].alias("text"))))
-    mapped = tagged.select(
-        "upload_id", "file_name", "sheet_row",
-        *[F.try_element_at(F.filter("_cells", _is_field(f)), F.lit(1))["text"].alias(f"f_{f}") for f in fields],
-    )
-    if layout.before:
-        mapped = layout.before(mapped)
-    checks = [
-        F.when(F.col(f"f_{f}").isNull() | (F.trim(F.col(f"f_{f}")) == ""),
-               F.struct(F.lit(f).alias("field"), F.lit("MISSING").alias("error_type"), F.lit(f"{f} is required").alias("message")))
-        for f in layout.required
-    ] + [
-        F.when(F.coalesce(cond(), F.lit(False)),
-               F.struct(F.lit(f).alias("field"), F.lit(kind).alias("error_type"), F.lit(msg).alias("message")))
-        for f, cond, kind, msg in layout.rules
-    ]
-    validated = mapped.withColumn("errors", F.array_compact(F.array(*checks))).withColumn(
-        "error_count", F.size("errors")).withColumn("layout", F.lit(layout.name))
-    return layout.after(validated) if layout.after else validated
-
-
-def _is_field(name: str):
-    return lambda x: x["field"] == F.lit(name)
+    def take(self, rows: DataFrame) -> DataFrame:
+        """Rows of the uploads that have a column for every required field, under the built-in layout's headers.
+
+        Rows without any of the user's columns are left out.
+        """
+        builtin = {field: header for header, field in reversed(HEADER_MAPS[self.like].items())}
+        unknown = sorted(set(self.headers.values()) - set(builtin))
+        if unknown:
+            raise ValueError(f"{self.like} sheets have no {', '.join(unknown)}")
+        fields = literal_map(self.headers)
+        found = rows.select("upload_id", F.explode("cells.header").alias("header")).select(
+            "upload_id", F.try_element_at(fields, F.col("header")).alias("field")).where(F.col("field").isin(*self.required))
+        complete = found.distinct().groupBy("upload_id").count().where(F.col("count") == len(set(self.required)))
+        renamed = literal_map({header: builtin[field] for header, field in self.headers.items()})
+        cells = F.transform("cells", lambda c: F.struct(
+            F.try_element_at(renamed, c["header"]).alias("header"), c["kind"].alias("kind"), c["text"].alias("text")))
+        taken = rows.join(complete, "upload_id", "left_semi").withColumns({
+            "cells": F.filter(cells, lambda c: c["header"].isNotNull()), "layout_override": F.lit(self.like)})
+        return _cut(taken.where(F.size("cells") > 0))
+
+    def validate(self, clean: DataFrame) -> DataFrame:
+        header = {field: h for h, field in reversed(self.headers.items())}
+
+        def error(field: str, failed: Column, kind: str, message: str) -> Column:
+            return F.when(F.coalesce(failed, F.lit(False)), F.struct(
+                F.lit(field).alias("field"), F.lit(header.get(field, field)).alias("excel_column"),
+                F.lit(kind).alias("error_type"), F.lit(message).alias("message"),
+                F.col(field).cast("string").alias("current_value")))
+
+        checks = [error(f, F.col(f).isNull(), "MISSING", f"{header[f]} is required") for f in self.required]
+        checks += [error(f, failed(), kind, message) for f, failed, kind, message in self.rules]
+        return clean.withColumn("errors", F.array_compact(F.array(*checks))).withColumn("error_count", F.size("errors"))
+
+
+def ingest_custom_layout(rows: DataFrame, layout: CustomLayout, table: OfflineTable, vocab: Vocabulary) -> IngestResult:
+    """The whole flow, from mapping to append, for every upload that has the user's headers."""
+    result = ingest_workbooks(layout.take(rows), table, vocab, layout)
+    return replace(result, files=result.files.withColumns(
+        {"layout": F.lit(layout.name), "kept": F.col("rows"), "dropped": F.lit(0)}))
 
 
 __all__ = ["prepare", "decide", "ingest_workbooks", "IngestResult", "CustomLayout", "ingest_custom_layout",

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from covewise.operators import ingest
 from covewise.operators.vocabulary import Vocabulary
 from covewise.plans import workbook as wb
 from covewise.plans.offline_table import OfflineTable
@@ -109,3 +110,29 @@ def test_reversed_moto_dates_are_swapped(spark, vocab):
     res = wb.ingest_workbooks(upload(spark, "moto_e.xlsx", rows, 6), empty_offline(spark), vocab)
     r = res.appended.collect()[0]
     assert r.contractObjectStartDate < r.contractObjectEndDate
+
+
+def test_custom_layout_runs_the_whole_flow_on_files_with_its_headers(spark, vocab):
+    def row(contract, plate, price="500000"):
+        return [("Policy", "text", contract), ("Client", "text", "Le Thi  Hoa"), ("Plate", "text", plate), ("Price", "text", price)]
+
+    layout = wb.CustomLayout(
+        "BIKES", "MOTO", {"Policy": "contractId", "Client": "payerName", "Plate": "licensePlates", "Price": "feeInsurance"},
+        ["contractId", "feeInsurance"],
+        [("feeInsurance", lambda: F.col("feeInsurance") > 900000, "TOO_HIGH", "price is too high")],
+        before=lambda df: df.where(F.col("licensePlates")["text"] != "skip"),
+        after=lambda df: df.withColumn("saleId", F.lit("S9")))
+    rows = (
+        upload(spark, "a.xlsx", [row("B1", "51A-11111"), row("B2", "51A-22222"), row("B1", "51A-11111"), row("B3", "skip", "")], 1)
+        .unionByName(upload(spark, "b.xlsx", [row("B4", "51A-44444"), row("B5", "51A-55555", "950000")], 2))
+        .unionByName(upload(spark, "moto_c.xlsx", [moto_row(1)], 3)))
+    table = empty_offline(spark)
+    res = wb.ingest_custom_layout(rows, layout, table, vocab)
+    assert {(r.upload_id, r.layout, r.valid, r.invalid, r.duplicate, r.inserted) for r in res.summary.collect()} == {
+        (1, "BIKES", 3, 0, 1, 2), (2, "BIKES", 1, 1, 0, 0)}
+    assert [(r.sheet_row, r.excel_column, r.error_type) for r in res.errors.collect()] == [(3, "Price", "TOO_HIGH")]
+    assert {(r.contractId, r.peopleName, r.saleId, r.offline_id) for r in table.records().collect()} == {
+        ("B1", "Le Thi Hoa", "S9", 1), ("B2", "Le Thi Hoa", "S9", 2)}
+    first = ingest.first_errors(res.decided).collect()[0]
+    assert (first.sheet_row, first.has_more, first.record.contractId) == (3, False, "B5")
+    assert [r.display_name for r in ingest.errors_by_field(res.errors).collect()] == ["Fee insurance"]
