@@ -37,7 +37,7 @@ def prepare(rows: DataFrame, vocab: Vocabulary, raw: DataFrame | None = None, cu
 
     ``raw`` may pass the already mapped rows (:func:`sheets.map_headers`).
     """
-    raw = raw if raw is not None else sh.map_headers(rows)
+    raw = raw if raw is not None else _cut(sh.map_headers(rows))
     raw = raw.where(F.col("layout").isNotNull() & F.col("layout_error").isNull())
     filled = sh.fill_merged_cells(raw)
     complete = filled if custom else filled.where(sh.is_complete(filled))
