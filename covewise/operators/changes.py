@@ -151,35 +151,35 @@ def parse_envelopes(routed: DataFrame) -> DataFrame:
     ``routed`` comes from :func:`with_routes` restricted to routed topics.
     """
     value = F.col("value")
+    v, op, img, img_json, key_value = F.col("_v"), F.col("op"), F.col("image"), F.col("_img_json"), F.col("key_value")
+    # in stages, so that nothing is parsed or read more than once
     parsed = routed.withColumn("_v", F.try_parse_json(value))
-    v = F.col("_v")
     is_object = v.isNotNull() & F.coalesce(value.rlike(r"^\s*\{"), F.lit(False))
-    payload = _field(v, "payload")
-    has_payload = payload.isNotNull()
-    op = F.when(has_payload, F.try_variant_get(v, "$.payload.op", "string")).otherwise(F.lit("r"))
+    parsed = parsed.select("*", is_object.alias("_is_object"), _field(v, "payload").isNotNull().alias("_has_payload"))
+    parsed = parsed.withColumn("op", F.when(F.col("_has_payload"), F.try_variant_get(v, "$.payload.op", "string")).otherwise(F.lit("r")))
     image = (
-        F.when(~has_payload, v)
+        F.when(~F.col("_has_payload"), v)
         .when(op.isin("c", "r", "u"), F.try_variant_get(v, "$.payload.after", "variant"))
         .when(op == "d", F.try_variant_get(v, "$.payload.before", "variant"))
     )
-    parsed = parsed.select("*", op.alias("op"), image.alias("image"), is_object.alias("_is_object"))
-    parsed = parsed.withColumn("_img_json", F.to_json("image"))
-    img = F.col("image")
-    img_json = F.col("_img_json")
-    empty_image = img_json.isNull() | ~img_json.startswith("{") | (img_json == "{}")
-    key_value = (
+    parsed = parsed.withColumn("image", image)
+    key = (
         F.when(F.col("key_column") == "contractId", F.try_variant_get(img, "$.contractId", "string"))
         .when(F.col("key_column") == "contractObjectId", F.try_variant_get(img, "$.contractObjectId", "string"))
         .when(F.col("key_column") == "id", F.try_variant_get(img, "$.id", "string"))
     )
+    parsed = parsed.select("*", F.to_json("image").alias("_img_json"), key.alias("key_value"))
+    empty_image = img_json.isNull() | ~img_json.startswith("{") | (img_json == "{}")
     reason = (
         F.when(value.isNull() | (value == ""), "empty_value")
         .when(~F.col("_is_object"), "malformed_json")
-        .when(~F.coalesce(F.col("op").isin("c", "r", "u", "d"), F.lit(False)), "unknown_op")
+        .when(~F.coalesce(op.isin("c", "r", "u", "d"), F.lit(False)), "unknown_op")
         .when(empty_image, "empty_image")
         .when(key_value.isNull() | (F.trim(key_value) == ""), "missing_key")
     )
-    return parsed.select("*", key_value.alias("key_value"), reason.alias("error_type")).drop("_img_json", "_v", "_is_object")
+    # an outer explode keeps a filter on the reason from repeating the parsing below
+    parsed = parsed.select("*", F.explode_outer(F.array(reason)).alias("error_type"))
+    return parsed.drop("_img_json", "_v", "_is_object", "_has_payload")
 
 
 def unwrap_envelopes(parsed: DataFrame) -> DataFrame:

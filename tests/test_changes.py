@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 
 from covewise import jobs
 from covewise.operators import changes as ch
+from covewise.plans import sync
 from covewise.sources import tables as tb
 from tests import change_model as model
 from tests.compare import rows_of
@@ -124,3 +125,10 @@ def test_time_decoding_cases(spark):
     assert ts[:4] == ["2024-01-01 00:00:00"] * 4
     assert ts[4] == "1970-01-02 03:46:40" and str(got[4].d) == "2243-10-17"
     assert [str(r.d) for r in got[5:]] == ["2024-01-05", "2024-01-05", "2024-01-05", "None", "None"]
+
+
+def test_dead_letters_parse_each_message_once(spark, base_dir):
+    events = tb.Tables(spark, base_dir).change_events
+    dead = ch.dead_letters(sync.parse_log(spark, events))
+    plan = dead._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.lower().count("parsejson") == 1
