@@ -300,7 +300,8 @@ def typed_changes(parsed: DataFrame, landing: Landing, extra: tuple[str, ...] =
     missing = F.lit(False)
     for f in landing.required:
         missing = missing | F.col(f).isNull()
-    return typed.withColumn("refused", F.col("op").isin("c", "r") & missing)
+    # an outer explode keeps a filter on this column from repeating the decoding below
+    return typed.select("*", F.explode_outer(F.array(F.col("op").isin("c", "r") & missing)).alias("refused"))
 
 
 def refused_inserts(typed: DataFrame, landing: Landing) -> DataFrame:
@@ -365,10 +366,19 @@ def apply_changes(state: DataFrame, changes: DataFrame, landing: Landing,
     for f in fields:
         order = F.when(live & F.col(f).isNotNull(), seq)
         aggs += [F.max(order).alias(f"_s_{f}"), F.max_by(F.col(f), order).alias(f"_v_{f}")]
-    per_key = ev.groupBy(*keys).agg(*aggs)
+    stamp = F.when(F.col("_last_cr").isNotNull(), F.lit(loaded_at if stamp_created else None).cast("timestamp_ntz"))
+    return lay_over(state, ev.groupBy(*keys).agg(*aggs).withColumn("_loaded", stamp), landing)
 
+
+def lay_over(state: DataFrame, per_key: DataFrame, landing: Landing) -> DataFrame:
+    """The landing table ``state`` with what the log says about each key.
+
+    ``per_key`` has the last delete, the first create after it, the load time to stamp and, per
+    field, the last value after that delete with its place in the log.
+    """
+    keys = landing.keys
     stored = state.select(
-        *keys, *[F.col(f).alias(f"_o_{f}") for f in fields + ["modifiedDate"]], F.lit(True).alias("_stored")
+        *keys, *[F.col(f).alias(f"_o_{f}") for f in landing.fields + ["modifiedDate"]], F.lit(True).alias("_stored")
     )
     merged = stored.join(per_key, keys, "full")
     alive = F.col("_stored").isNotNull() & F.col("_last_d").isNull()
@@ -378,12 +388,7 @@ def apply_changes(state: DataFrame, changes: DataFrame, landing: Landing,
         if name in keys:
             out.append(F.col(name))
         elif name == "modifiedDate":
-            stamp = F.lit(loaded_at).cast("timestamp_ntz") if (loaded_at and stamp_created) else F.lit(None).cast("timestamp_ntz")
-            out.append(
-                F.when(F.col("_last_cr").isNotNull() & F.lit(bool(loaded_at and stamp_created)), stamp)
-                .when(alive, F.col("_o_modifiedDate"))
-                .alias(name)
-            )
+            out.append(F.coalesce("_loaded", F.when(alive, F.col("_o_modifiedDate"))).alias(name))
         else:
             new_value = with_default(F.when(F.col(f"_s_{name}") >= F.col("_first_cr"), F.col(f"_v_{name}")), name, landing)
             out.append(
@@ -395,6 +400,41 @@ def apply_changes(state: DataFrame, changes: DataFrame, landing: Landing,
     return merged.where(alive | created).select(*out)
 
 
+def record_updates(changes: DataFrame, landing: Landing) -> DataFrame:
+    """What typed changes amount to, one row per record; :func:`merge_updates` joins such rows of several parts of a log.
+
+    Keeps the last delete, the places of the creates after it and each field's last value with
+    its place. All are aggregates that Spark combines before the shuffle.
+    """
+    seq, op = F.col("seq"), F.col("op")
+    last = [F.max(F.when(F.col(f).isNotNull(), F.struct(seq.alias("seq"), F.col(f).alias("value")))).alias(f) for f in landing.fields]
+    per_key = changes.where(~F.col("refused")).groupBy(*landing.keys).agg(
+        F.max(F.when(op == "d", seq)).alias("_last_d"), F.collect_set(F.when(op.isin("c", "r"), seq)).alias("_creates"), *last)
+    return per_key.withColumn("_creates", _after("_creates", "_last_d"))
+
+
+def _after(places: str, delete: str) -> Column:
+    return F.when(F.col(delete).isNull(), F.col(places)).otherwise(F.filter(places, lambda at: at > F.col(delete)))
+
+
+def merge_updates(updates: DataFrame, landing: Landing) -> DataFrame:
+    """Rows for :func:`lay_over` from :func:`record_updates` of several parts of a log, in any order and also repeated.
+
+    ``loaded`` is the time at which a part was read; a record gets that of its last part with a create.
+    """
+    parts = F.collect_list(F.when(F.size("_creates") > 0, F.struct("loaded", F.array_max("_creates").alias("last"), F.col("_creates").alias("all"))))
+    merged = updates.groupBy(*landing.keys).agg(F.max("_last_d").alias("_last_d"), parts.alias("_parts"), *[F.max(f).alias(f) for f in landing.fields])
+    deleted = F.col("_last_d")
+    live = F.filter("_parts", lambda part: deleted.isNull() | (part["last"] > deleted))
+    merged = merged.withColumn("_parts", live).withColumn("_creates", F.flatten("_parts.all"))
+    values = []
+    for f in landing.fields:
+        kept = deleted.isNull() | (F.col(f"{f}.seq") > deleted)
+        values += [F.when(kept, F.col(f"{f}.seq")).alias(f"_s_{f}"), F.when(kept, F.col(f"{f}.value")).alias(f"_v_{f}")]
+    return merged.select(*landing.keys, "_last_d", F.array_min(_after("_creates", "_last_d")).alias("_first_cr"),
+                         F.array_max("_parts.loaded").alias("_loaded"), *values)
+
+
 def refusal_reasons(typed: DataFrame, landing: Landing, max_length: dict[str, int]) -> DataFrame:
     """Check typed images against NOT NULL, type and length rules.
 
@@ -415,32 +455,3 @@ def refusal_reasons(typed: DataFrame, landing: Landing, max_length: dict[str, in
             fails = fails | (is_insert & (F.length(f) > max_length[f]))
         reason = F.when(F.coalesce(fails, F.lit(False)), F.lit(f)).otherwise(reason)
     return typed.select("*", reason.alias("reason"))
-
-
-def decoded_messages(parsed: DataFrame) -> DataFrame:
-    """Every message with its decoded fields as one JSON text, for all landing tables in one pass.
-
-    ``fields`` leaves out what is missing, NULL or does not decode. ``refused_column`` is the
-    first required column that an insert or snapshot lacks.
-    """
-    kinds = {f: landing.schema[f].dataType for landing in LANDINGS.values() for f in landing.fields}
-    times = [f for f, kind in kinds.items() if isinstance(kind, (T.TimestampNTZType, T.DateType))]
-    lacking = {}
-    for landing in LANDINGS.values():
-        for table, names in landing.excluded:
-            for f in names:
-                lacking.setdefault(f, []).append(table)
-    message = ["topic", "partition", "offset", "op", "landing", "target_table", "key_value", "error_type", "value"]
-
-    def raw(f: str) -> Column:
-        read = _field(F.col("image"), f)
-        return F.when(~F.coalesce(F.col("object_table").isin(*lacking[f]), F.lit(False)), read) if f in lacking else read
-
-    # in stages, so that no field is read or decoded more than once
-    staged = parsed.select(*message, *[raw(f).alias(f"_r_{f}") for f in kinds])
-    led = staged.select("*", *[json_lead(F.col(f"_r_{f}")).alias(f"_l_{f}") for f in times])
-    decoded = led.select(*message, *[decode_field(F.col(f"_r_{f}"), kind, F.col(f"_l_{f}") if f in times else None).cast("string").alias(f)
-                                     for f, kind in kinds.items()])
-    missing = F.coalesce(*[F.when(F.col("landing") == x.name, F.coalesce(*[F.when(F.col(f).isNull(), F.lit(f)) for f in x.required])) for x in LANDINGS.values()])
-    return decoded.select(*message, F.to_json(F.struct(*kinds)).alias("fields"),
-                          F.when(F.col("error_type").isNull() & F.col("op").isin("c", "r"), missing).alias("refused_column"))

@@ -1,43 +1,41 @@
 """Continuous, restartable application of the change log (Structured Streaming).
 
 ``readStream`` over the change log (Kafka in production, or files with the same
-columns) is parsed and decoded once. Spark's state store keeps, for each record, what
-its messages so far amount to: the last delete, the creates after it, and each column's
-last value with its place in the log. Merging a message into that gives the same result
-in any order and any number of times, so files may arrive shuffled and be read again.
-
-A micro-batch touches only the records that it names. It writes their new values, the
-messages that cannot be applied (as JSON lines) and counts per topic under its own number;
-a retried batch overwrites its own output with the same content. Its cost does not depend
-on how long the stream has been running. ``store_tables`` lays the newest values of all
-records over the tables the stream started from.
-
-All messages of a record in one micro-batch go to one task, which reads them in pieces;
-the trigger's limit on a micro-batch bounds them.
+columns) is parsed once per micro-batch. A micro-batch writes, under its own number,
+what its messages amount to for each record that they name: the last delete, the
+creates after it, and each column's last value with its place in the log. It also writes
+the messages that cannot be applied (as JSON lines) and counts per topic. A retried batch
+overwrites its own output with the same content, and its cost does not depend on how
+long the stream has been running.
+
+``store_tables`` merges these rows and lays them over the tables the stream started from.
+Merging gives the same result in any order and any number of times, so files may arrive
+shuffled and be read again. Everything is an aggregate that Spark combines before the
+shuffle: a record with a large share of all messages is no task of its own.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-from collections.abc import Iterator
 
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from covewise.operators import changes as ch
 from covewise.sources.tables import CHANGE_EVENTS
 
 FAMILIES = ["contract_headers", "person_objects", "plain_objects", "claims"]
-UPDATE = ("target_table string, record string, deleted boolean, created boolean, loaded_ms long, patch string, own string, "
-          "topic string, c long, r long, u long, d long, partition int, offset long, error_type string, refused_column string, value string")
-_COLUMNS = [c.split()[0] for c in UPDATE.split(", ")]
+PLACE = ["topic", "partition", "offset"]
 
 
 class Record:
-    """What the messages of one record amount to. Places in the log are ``[offset, partition]``."""
+    """The rules for a single record, one message after the other. Places in the log are ``[offset, partition]``.
+
+    The stream gets the same from aggregates over all records (``record_updates`` and ``merge_updates``).
+    """
 
     def __init__(self, stored: str | None):
         self.deleted, self.creates, self.values, self.loaded_ms = json.loads(stored) if stored else (None, [], {}, None)
@@ -70,43 +68,6 @@ class Record:
                 "patch": json.dumps(patch), "own": json.dumps(own)}
 
 
-def merge_messages(key: tuple[str, str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The state function: a record's new values, or a message without effect when it is read for the first time."""
-    target, name = key
-    if not target:
-        first = next(frames)[:1]
-        for _ in frames:
-            pass
-        if not state.exists:
-            state.update(("",))
-            op = first.op.iloc[0]
-            yield first.assign(target_table=None, **{k: int(op == k) for k in "crud"}).reindex(columns=_COLUMNS)
-        return
-    record, seen, now = Record(state.get[0] if state.exists else None), {k: set() for k in "crud"}, state.getCurrentProcessingTimeMs()
-    for frame in frames:
-        topic = frame.topic.iloc[0]
-        for op, offset, partition, fields in zip(frame.op, frame.offset.tolist(), frame.partition.tolist(), frame.fields, strict=True):
-            seen[op].add((offset, partition))
-            record.merge(op, [offset, partition], fields, now)
-    state.update((record.stored(),))
-    row = {"target_table": target, "record": name, "topic": topic} | record.update() | {k: len(v) for k, v in seen.items()}
-    yield pd.DataFrame([row]).reindex(columns=_COLUMNS)
-
-
-def record_updates(stream: DataFrame) -> DataFrame:
-    """Rows of UPDATE for each micro-batch of a change log."""
-    parsed = ch.parse_envelopes(ch.with_routes(stream, stream.sparkSession))
-    messages = ch.decoded_messages(parsed).withColumn("error_type", F.when(F.col("target_table").isNull(), "unrouted").when(
-        F.col("refused_column").isNotNull(), "refused_insert").otherwise(F.col("error_type")))
-    applied = F.col("error_type").isNull()
-    place = F.concat_ws("/", "topic", "partition", "offset")
-    op = F.when(applied | (F.col("error_type") == "refused_insert"), F.col("op"))
-    keyed = messages.select(
-        F.when(applied, F.col("target_table")).otherwise("").alias("target"), F.when(applied, F.col("key_value")).otherwise(place).alias("name"),
-        "topic", "partition", "offset", op.alias("op"), "fields", "error_type", "refused_column", F.when(~applied, F.col("value")).alias("value"))
-    return keyed.groupBy("target", "name").applyInPandasWithState(merge_messages, UPDATE, "record string", "update", "NoTimeout")
-
-
 class LandingSink:
     """foreachBatch target; keeps its files under ``root``."""
 
@@ -114,51 +75,33 @@ class LandingSink:
         self.root, self.start_state = root.rstrip("/"), start_state
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         mine = lambda kind: f"{self.root}/{kind}/batch={batch_id}"
-        applied = batch.where(F.col("error_type").isNull())
-        applied.select("target_table", "record", "deleted", "created", "loaded_ms", "patch", "own").write.mode("overwrite").parquet(mine("updates"))
-        dead = batch.where(F.col("error_type") != "unrouted").select(
-            F.col("topic").alias("original_topic"), "partition", "offset", "error_type", "refused_column", F.col("value").alias("message_value"))
-        dead.withColumn("failed_at", F.current_timestamp()).write.mode("overwrite").json(mine("dead_letters"))
-        count = lambda kind: F.coalesce(F.sum(kind), F.lit(0)).alias
-        unrouted, refused = F.col("error_type") == "unrouted", F.col("error_type") == "refused_insert"
-        errors, none = F.count_if(~unrouted & ~refused), F.count_if(unrouted)
-        batch.groupBy("topic").agg(count("c")("inserts"), count("u")("updates"), count("d")("deletes"), count("r")("snapshots"), errors.alias("errors"),
-                                   none.alias("unrouted")).coalesce(1).write.mode("overwrite").parquet(mine("change_counts"))
-        batch.unpersist()
+        loaded = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+        # parsed once for everything below; a large batch would crowd the memory
+        parsed = ch.parse_envelopes(ch.with_routes(batch, batch.sparkSession)).persist(StorageLevel.DISK_ONLY)
+        for family in FAMILIES:
+            landing = ch.LANDINGS[family]
+            updates = ch.record_updates(ch.typed_changes(parsed, landing), landing)
+            updates.withColumn("loaded", loaded).write.mode("overwrite").parquet(f"{mine('updates')}/family={family}")
+        refused = ch.refused_messages(parsed).select("original_topic", "partition", "offset", F.lit("refused_insert").alias("error_type"),
+                                                     F.col("missing_column").alias("refused_column"), "message_value")
+        dead = ch.dead_letters(parsed.where(F.col("target_table").isNotNull())).unionByName(refused, allowMissingColumns=True)
+        dead = dead.dropDuplicates(["original_topic", "partition", "offset"]).withColumn("failed_at", F.current_timestamp())
+        dead.write.mode("overwrite").json(mine("dead_letters"))
+        parsed.select(*PLACE, "op", "error_type", "target_table").write.mode("overwrite").parquet(mine("outcomes"))
+        parsed.unpersist()
+        counts = _counts(batch.sparkSession.read.parquet(mine("outcomes")))
+        counts.coalesce(1).write.mode("overwrite").parquet(mine("change_counts"))
 
     def current(self, family: str) -> DataFrame:
         """The landing tables of a family with all changes so far."""
         landing, start = ch.LANDINGS[family], self.start_state[family]
-        spark = start.sparkSession
-        routes = [r for r in ch.ROUTES if r.landing == family]
-        of_table = F.create_map(*[F.lit(x) for r in routes for x in (r.target_table, r.object_table or "")])
-        value = F.struct("deleted", "created", "loaded_ms", "patch", "own")
-        updates = spark.read.parquet(f"{self.root}/updates").where(F.col("target_table").isin([r.target_table for r in routes]))
-        newest = updates.groupBy("target_table", "record").agg(F.max_by(value, "batch").alias("new"))
-        names = ", ".join(f"`{f}` string" for f in landing.fields)
-        group = [of_table[F.col("target_table")].alias(landing.group)] if landing.group else []
-        newest = newest.select(F.col("record").alias(landing.key), *group, "new.deleted", "new.created", "new.loaded_ms",
-                               F.from_json("new.patch", names).alias("patch"), F.from_json("new.own", names).alias("own"))
-        stored = start.select(*landing.keys, F.struct(*[c for c in start.columns if c not in landing.keys]).alias("old"))
-        both = stored.join(newest, landing.keys, "full")
-        kept = F.col("old").isNotNull() & ~F.coalesce("deleted", F.lit(False))
-        out = []
-        for name in landing.schema.fieldNames():
-            if name in landing.keys:
-                out.append(F.col(name))
-            elif name == "modifiedDate":
-                loaded = F.timestamp_millis("loaded_ms").cast("timestamp_ntz")
-                out.append(F.coalesce(loaded, F.when(kept, F.col("old.modifiedDate"))).alias(name))
-            else:
-                new = lambda part, f=name: F.col(f"{part}.{f}").cast(landing.schema[f].dataType)
-                out.append(F.when(kept, F.coalesce(new("patch"), F.col(f"old.{name}"))).otherwise(ch.with_default(new("own"), name, landing)).alias(name))
-        return both.where(kept | F.coalesce("created", F.lit(False))).select(*out)
+        updates = start.sparkSession.read.parquet(f"{self.root}/updates/batch=*/family={family}")
+        return ch.lay_over(start, ch.merge_updates(updates, landing), landing)
 
     def store_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """Write the nine landing tables, those of a family side by side, in a new folder for the newest batch."""
-        newest = spark.read.parquet(f"{self.root}/updates").agg(F.max("batch")).first()[0]
+        newest = spark.read.parquet(f"{self.root}/change_counts").agg(F.max("batch")).first()[0]
         out = {}
         for family in FAMILIES:
             path, group = f"{self.root}/tables/batch={newest}/{family}.parquet", ch.LANDINGS[family].group
@@ -168,13 +111,17 @@ class LandingSink:
         return out
 
     def change_counts(self, spark: SparkSession) -> DataFrame:
-        """Messages per topic and outcome, summed over all batches. A message that two batches read counts twice, unless it had no effect."""
-        kinds = ["inserts", "updates", "deletes", "snapshots", "errors", "unrouted"]
-        counts = spark.read.parquet(f"{self.root}/change_counts").groupBy("topic").agg(*[F.sum(k).alias(k) for k in kinds])
-        return counts.select("topic", sum((F.col(k) for k in kinds[1:]), F.col(kinds[0])).alias("messages"), *kinds)
+        """Messages per topic and outcome over all batches; one that several batches read counts once."""
+        return _counts(spark.read.parquet(f"{self.root}/outcomes"))
 
     def dead_letter_store(self, spark: SparkSession) -> DataFrame:
-        return spark.read.json(f"{self.root}/dead_letters")
+        """The messages that cannot be applied, once each."""
+        return spark.read.json(f"{self.root}/dead_letters").dropDuplicates(["original_topic", "partition", "offset"])
+
+
+def _counts(outcomes: DataFrame) -> DataFrame:
+    messages = outcomes.dropDuplicates(PLACE)
+    return ch.change_stats(messages, messages.where(F.col("target_table").isNotNull()))
 
 
 def read_change_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -199,7 +146,7 @@ def read_change_stream(spark: SparkSession, source: str, max_files_per_trigger:
 def run_change_stream(stream: DataFrame, sink: LandingSink, checkpoint: str,
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the apply query; with ``available_now`` it stops once the log is drained."""
-    writer = record_updates(stream).writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

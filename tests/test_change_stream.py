@@ -102,3 +102,24 @@ def test_records_merge_the_same_in_any_order():
             record = cs.Record(record.stored())
         new = record.update()
         assert (json.loads(new["own"]) if new["created"] else None) == row
+
+
+def test_parts_of_a_log_merge_to_what_each_record_amounts_to(spark):
+    """Random messages made up for the test, read in three parts that overlap and come in any order."""
+    rng, landing = random.Random(11), ch.LANDINGS["contract_headers"]
+    kinds = {f: landing.schema[f].dataType.simpleString() for f in landing.fields}
+    columns = ", ".join(["contractId string", "op string", "seq struct<offset: bigint, partition: int>", "refused boolean", *[f"`{f}` {k}" for f, k in kinds.items()]])
+    names, rows, records = ("name", "phone", "email"), [], {}
+    for offset in range(600):
+        key, op = f"K{rng.randrange(60)}", rng.choice("ccruuud")
+        fields = {f: f"{offset}{f}" for f in names if rng.random() < 0.5}
+        rows.append((key, op, (offset, 0), False, *[fields.get(f) for f in kinds]))
+        records.setdefault(key, cs.Record(None)).merge(op, [offset, 0], json.dumps(fields), 1)
+    rng.shuffle(rows)
+    parts = [rows[:250], rows[200:450], rows[400:]]
+    updates = [ch.record_updates(spark.createDataFrame(p, columns), landing).selectExpr("*", f"timestamp_ntz '2024-01-0{i + 1}' AS loaded") for i, p in enumerate(parts)]
+    merged = ch.merge_updates(updates[2].unionByName(updates[0]).unionByName(updates[1]), landing)
+    none = spark.createDataFrame([], landing.schema)
+    got = {r.contractId: {f: r[f] for f in names if r[f] is not None} for r in ch.lay_over(none, merged, landing).collect()}
+    want = {k: json.loads(new["own"]) for k, new in ((k, r.update()) for k, r in records.items()) if new["created"]}
+    assert got == want
