@@ -46,3 +46,31 @@ def test_run_checks_finds_planted_duplicate(spark):
     res = {r.check_name: (r.failures, r.status) for r in run_checks(spark, {"t": df}, suite).collect()}
     assert res == {"unique_t_k": (1, "fail"), "not_null_t_k": (0, "pass"),
                    "not_null_t_n": (1, "fail"), "accepted_t_n": (1, "fail")}
+
+
+def test_parts_of_a_table_are_checked_in_two_readings(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from covewise.operators.checks import Part, Suite, run_checks
+
+    # made-up rows for the test: 'a' repeats in part x only, nulls are no repeats, 'n' lies in no part, part z is empty
+    rows = [("x", "a"), ("x", "a"), ("x", None), ("y", "a"), ("y", None), ("y", None), (None, "n"), (None, "n")]
+    spark.createDataFrame(rows, "p string, k string").write.parquet(f"{tmp_path}/t")
+    tables = {"t": spark.read.parquet(f"{tmp_path}/t")} | {f"t_{p}": Part("t", F.col("p") == p) for p in "xyz"}
+    suite = Suite()
+    for p in "xyz":
+        suite.unique_not_null(f"t_{p}", "k").accepted(f"t_{p}", "k", ["b"])
+    checked = run_checks(spark, tables, suite)
+    assert {r.check_name: r.failures for r in checked.collect()} == {
+        "unique_t_x_k": 1, "not_null_t_x_k": 1, "accepted_t_x_k": 2, "unique_t_y_k": 0, "not_null_t_y_k": 2, "accepted_t_y_k": 1,
+        "unique_t_z_k": 0, "not_null_t_z_k": 0, "accepted_t_z_k": 0}
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 2
+
+
+def test_refresh_counts_rows_only_when_they_are_read(spark, base_dir):
+    from covewise.plans.warehouse import TABLE_ORDER, row_counts
+
+    claims = spark.read.parquet(f"{base_dir}/claims.parquet")
+    counts = row_counts({name: claims.where("id is null") if name == "dim_date" else claims for name in TABLE_ORDER})
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("parquet") == len(TABLE_ORDER)  # not counted yet
+    assert [(r.table_name, r.row_count) for r in counts.collect()] == [(n, 0 if n == "dim_date" else claims.count()) for n in TABLE_ORDER]
