contract_history: cut only very long records into stretches

Symptom: The history of contract headers used about 1,000 CPU seconds per GB of log, most of it after the messages were decoded.
Evidence: Every contract was summed up per stretch of the log, so that one with a huge number of messages is not one task. Most contracts have a few messages, so the summaries were larger than the messages and were sorted and shuffled several times.
Fix: Messages are counted per contract first. Only contracts with more than 50,000 messages are cut into stretches; all others are shuffled once and run through in order. Columns that only tell decoding failures are no longer stored with the decoded log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 901 -> 625 s, shuffle 1.18 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.47 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 283 -> 281 MB; at 6 GB of input CPU 2526 -> 1564 s, shuffle 7.08 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.83 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 789 -> 923 MB; with hot keys, at 1 GB of input CPU 836 -> 536 s, shuffle 1.18 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.47 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 283 -> 281 MB.

@@ -284,7 +284,8 @@ def contract_history(spark: SparkSession, base_dir: str) -> DataFrame:
     topic = next(r.topic for r in ch.ROUTES if r.landing == landing.name)
     ensure_checkpoint_dir(spark)
     parsed = sync.parse_log(spark, ch.distinct_messages(t.change_events.where(F.col("topic") == topic)))
-    return row_versions(t.contract_headers, ch.typed_changes(parsed, landing, ("timestamp",)).checkpoint(), landing)
+    typed = ch.typed_changes(parsed, landing, ("timestamp",)).drop(*[f"_bad_{f}" for f in landing.fields])
+    return row_versions(t.contract_headers, typed.checkpoint(), landing)
 
 
 # -- streaming ----------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Versions of landing rows over time, folded from an ordered change log.
 
-A record's messages are cut into stretches of the log. What each stretch does to a row
+Most records have few messages, which are run through in order at once. The messages of a
+record with very many are cut into stretches of the log. What each stretch does to a row
 is summed up in at most three changes: a delete, a patch and a create. Run through in
 order, these few give the row at the start of every stretch, and the stretches are then
 worked through side by side. So a record with a large share of all messages is never
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from covewise.operators.changes import Landing, with_default
 
-STRETCH = 50_000  # offsets
+STRETCH = 50_000  # offsets, and the most messages of a record that are run through at once
 STORED = "_stored"  # marks a row that is older than the log, which gets no defaults
 
 
@@ -56,6 +57,22 @@ def _before_stretches(changes: DataFrame, keys: list[str], fields: list[str]) ->
     return ends.withColumn("end", before).where("end.alive").select(*keys, "stretch", "end.row")
 
 
+def _openings(changes: DataFrame, by: list[str], fields: list[str], landing: Landing) -> tuple[DataFrame, DataFrame]:
+    """The changes that open or close a version, and those that open one with its number ``_k`` and ``_to``, the next edge.
+
+    Changes marked as ``_carried`` only bring along the row's values.
+    """
+    run = _run(changes, by, fields)
+    values = F.struct(*[F.when(F.col(f"row.{STORED}"), F.col(f"row.{f}")).otherwise(with_default(F.col(f"row.{f}"), f, landing)).alias(f) for f in landing.fields])
+    here = Window.partitionBy(*by).orderBy("at")
+    was = F.coalesce(F.lag("alive").over(here), F.lit(False))
+    steps = run.withColumn("row", values).select("*", was.alias("_was"), F.lag("row").over(here).alias("_old"))
+    opens = F.col("alive") & (~F.col("_was") | ~F.col("row").eqNullSafe(F.col("_old")))
+    edges = steps.withColumn("_opens", opens).where(~F.col("_carried") & (F.col("_opens") | (F.col("_was") & ~F.col("alive"))))
+    number = F.count_if("_opens").over(here.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return edges, edges.select("*", number.alias("_k"), F.lead(F.struct("at", "timestamp")).over(here).alias("_to")).where("_opens")
+
+
 def row_versions(state: DataFrame, changes: DataFrame, landing: Landing, stretch: int = STRETCH) -> DataFrame:
     """One row per version of every record: its values, and the messages that opened and closed it.
 
@@ -67,30 +84,27 @@ def row_versions(state: DataFrame, changes: DataFrame, landing: Landing, stretch
     fields = [*own, STORED]
     none = F.lit(None)
     log = changes.where(~F.col("refused")).select(
-        *keys, F.floor(F.col("offset") / stretch).alias("stretch"), F.col("offset").alias("at"), "op", "timestamp", *own, none.cast("boolean").alias(STORED))
-    first = state.select(*keys, F.lit(-1).cast("long").alias("stretch"), F.lit(-1).cast("long").alias("at"), F.lit("s").alias("op"),
-                         none.cast("timestamp").alias("timestamp"), *own, F.lit(True).alias(STORED))
+        *keys, F.col("offset").alias("at"), "op", "timestamp", *own, none.cast("boolean").alias(STORED), F.lit(False).alias("_carried"))
+    first = state.dropna(subset=keys).select(*keys, F.lit(-1).cast("long").alias("at"), F.lit("s").alias("op"), none.cast("timestamp").alias("timestamp"),
+                                             *own, F.lit(True).alias(STORED), F.lit(False).alias("_carried"))
     changes = first.unionByName(log)
-    carried = _before_stretches(changes, keys, fields).select(
-        *keys, "stretch", (F.col("stretch") * stretch - 1).alias("at"), F.lit("s").alias("op"), none.cast("timestamp").alias("timestamp"), "row.*")
-    run = _run(changes.withColumn("_carried", F.lit(False)).unionByName(carried.withColumn("_carried", F.lit(True))), [*keys, "stretch"], fields)
-    values = F.struct(*[F.when(F.col(f"row.{STORED}"), F.col(f"row.{f}")).otherwise(with_default(F.col(f"row.{f}"), f, landing)).alias(f) for f in own])
+    # one record for every ``stretch`` messages at most
+    long = F.broadcast(log.groupBy(*keys).count().where(F.col("count") > stretch).select(*keys))
 
-    here = Window.partitionBy(*keys, "stretch").orderBy("at")
-    was = F.coalesce(F.lag("alive").over(here), F.lit(False))
-    steps = run.withColumn("row", values).select("*", was.alias("_was"), F.lag("row").over(here).alias("_old"))
-    opens = F.col("alive") & (~F.col("_was") | ~F.col("row").eqNullSafe(F.col("_old")))
-    edges = steps.withColumn("_opens", opens).where(~F.col("_carried") & (F.col("_opens") | (F.col("_was") & ~F.col("alive"))))
-
-    # number versions and find the next edge within stretches, and let one row per stretch carry both on
-    edge = F.struct("at", "timestamp")
+    _, opened = _openings(changes.join(long, keys, "left_anti"), keys, fields, landing)
+    versions = lambda opened, number, to: opened.select(
+        *keys, number.cast("int").alias("version"), F.when(F.col("at") >= 0, F.col("at")).alias("from_offset"),
+        F.col("timestamp").alias("from_time"), to["at"].alias("to_offset"), to["timestamp"].alias("to_time"), "row.*")
+    of_short = versions(opened, F.col("_k"), F.col("_to"))
+
+    cut = changes.join(long, keys).withColumn("stretch", F.floor(F.col("at") / stretch))
+    carried = _before_stretches(cut, keys, fields).select(
+        *keys, "stretch", (F.col("stretch") * stretch - 1).alias("at"), F.lit("s").alias("op"), none.cast("timestamp").alias("timestamp"), "row.*",
+        F.lit(True).alias("_carried"))
+    edges, opened = _openings(cut.unionByName(carried), [*keys, "stretch"], fields, landing)
+    # versions are numbered and the next edge is found within stretches; one row per stretch carries both on
     later = Window.partitionBy(*keys).orderBy("stretch")
-    ends = edges.groupBy(*keys, "stretch").agg(F.count_if("_opens").alias("_n"), F.min(edge).alias("_first")).select(
+    ends = edges.groupBy(*keys, "stretch").agg(F.count_if("_opens").alias("_n"), F.min(F.struct("at", "timestamp")).alias("_first")).select(
         *keys, "stretch", F.coalesce(F.sum("_n").over(later.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.lead("_first").over(later).alias("_next"))
-    numbered = edges.select("*", F.count_if("_opens").over(here.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_k"),
-                            F.lead(edge).over(here).alias("_to")).where("_opens").join(ends, [*keys, "stretch"])
-    to = F.coalesce("_to", "_next")
-    return numbered.select(
-        *keys, (F.col("_before") + F.col("_k")).cast("int").alias("version"), F.when(F.col("at") >= 0, F.col("at")).alias("from_offset"),
-        F.col("timestamp").alias("from_time"), to["at"].alias("to_offset"), to["timestamp"].alias("to_time"), "row.*")
+    return of_short.unionByName(versions(opened.join(ends, [*keys, "stretch"]), F.col("_before") + F.col("_k"), F.coalesce("_to", "_next")))

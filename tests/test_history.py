@@ -73,3 +73,19 @@ def test_open_versions_are_the_synced_table(spark, base_dir):
     got = history.where("to_offset is null")
     assert rows_of([r.asDict() for r in got.select(*cols).collect()], cols) == rows_of([r.asDict() for r in want.select(*cols).collect()], cols)
     assert history.where("version = 1").count() == history.select(LANDING.key).distinct().count() < history.count()
+
+
+def test_stored_row_without_a_key_has_no_version_and_a_repeated_one_has_one(spark):
+    # made-up rows for the test; the empty log has no message for them
+    row = {f: None for f in LANDING.fields} | NEEDED
+    stored = spark.createDataFrame([row | {LANDING.key: k} for k in ("A", "A", None)], tb.CONTRACT_HEADERS)
+    typed = ch.typed_changes(sync.parse_log(spark, spark.createDataFrame([], tb.CHANGE_EVENTS)), LANDING, ("timestamp",))
+    got = row_versions(stored, typed, LANDING).collect()
+    assert [(r.contractId, r.version, r.from_offset, r.to_offset) for r in got] == [("A", 1, None, None)]
+
+
+def test_records_with_few_messages_are_shuffled_once(spark, base_dir):
+    history = jobs.contract_history(spark, base_dir)
+    history.collect()
+    executed = history._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert executed.count("Exchange hashpartitioning") == 1
