@@ -197,18 +197,18 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
     )
 
 
-def change_stats(messages: DataFrame, parsed: DataFrame) -> DataFrame:
+def change_stats(messages: DataFrame | None, parsed: DataFrame) -> DataFrame:
     """Per topic: messages, usable inserts/updates/deletes/snapshots, errors, unrouted.
 
     ``messages`` are the distinct messages with route columns attached;
-    ``parsed`` is :func:`parse_envelopes` over the routed ones.
+    ``parsed`` is :func:`parse_envelopes` over the routed ones, or over all: then ``messages`` is None.
     """
-    outcome = parsed.select(
+    allm = parsed.select(
         "topic",
-        F.when(F.col("error_type").isNotNull(), "error").otherwise(F.col("op")).alias("outcome"),
+        F.when(F.col("target_table").isNull(), "unrouted").when(F.col("error_type").isNotNull(), "error").otherwise(F.col("op")).alias("outcome"),
     )
-    unrouted = messages.where(F.col("target_table").isNull()).select("topic", F.lit("unrouted").alias("outcome"))
-    allm = outcome.unionByName(unrouted)
+    if messages is not None:
+        allm = allm.unionByName(messages.where(F.col("target_table").isNull()).select("topic", F.lit("unrouted").alias("outcome")))
     o = F.col("outcome")
     return allm.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),

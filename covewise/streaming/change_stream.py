@@ -120,8 +120,7 @@ class LandingSink:
 
 
 def _counts(outcomes: DataFrame) -> DataFrame:
-    messages = outcomes.dropDuplicates(PLACE)
-    return ch.change_stats(messages, messages.where(F.col("target_table").isNotNull()))
+    return ch.change_stats(None, outcomes.dropDuplicates(PLACE))
 
 
 def read_change_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,

@@ -123,3 +123,13 @@ def test_parts_of_a_log_merge_to_what_each_record_amounts_to(spark):
     got = {r.contractId: {f: r[f] for f in names if r[f] is not None} for r in ch.lay_over(none, merged, landing).collect()}
     want = {k: json.loads(new["own"]) for k, new in ((k, r.update()) for k, r in records.items()) if new["created"]}
     assert got == want
+
+
+def test_message_counts_read_the_outcomes_once(spark, tmp_path):
+    # made-up outcomes for the test: offset 1 was read by two batches, topic z has no route
+    rows = [("a", 0, 1, "c", None, "t"), ("a", 0, 1, "c", None, "t"), ("a", 0, 2, "x", "unknown_op", "t"), ("a", 0, 3, None, "empty_value", "t"),
+            ("a", 0, 4, "d", None, "t"), ("z", 0, 1, "c", None, None), ("z", 0, 2, None, "malformed_json", None)]
+    spark.createDataFrame(rows, "topic string, partition int, offset long, op string, error_type string, target_table string").write.parquet(f"{tmp_path}/outcomes")
+    counts = cs.LandingSink(str(tmp_path), {}).change_counts(spark)
+    assert sorted(map(tuple, counts.collect())) == [("a", 4, 1, 0, 1, 0, 2, 0), ("z", 2, 0, 0, 0, 0, 0, 2)]
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
